@@ -1,0 +1,86 @@
+"""Compares a Spark result with DuckDB SQL over the same Parquet tables.
+
+Values are normalised before comparison: timestamps to epoch microseconds
+(so the session time zone does not matter), doubles to 9 decimals, and rows
+are compared as multisets.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, 9) + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        d = v - EPOCH
+        return ("ts", (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds)
+    if hasattr(v, "as_tuple"):  # Decimal
+        return round(float(v), 9)
+    return v
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cols.append(F.unix_micros(F.col(f.name).cast("timestamp")).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    out = []
+    for r in df.select(*cols).collect():
+        row = []
+        for f, v in zip(df.schema.fields, r):
+            if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) and v is not None:
+                row.append(("ts", v))
+            else:
+                row.append(_norm(v))
+        out.append(tuple(row))
+    return out
+
+
+def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    return names, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
+def compare(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> str | None:
+    """None when equal as multisets with the same column names, else a short description."""
+    names, expected = duckdb_rows(con, sql)
+    if names != df.columns:
+        return f"columns differ: spark {df.columns} vs sql {names}"
+    got = spark_rows(df)
+    a, b = Counter(got), Counter(expected)
+    if a == b:
+        return None
+    only_spark = list((a - b).elements())[:5]
+    only_sql = list((b - a).elements())[:5]
+    return f"rows differ: spark {len(got)} sql {len(expected)}; only in spark {only_spark}; only in sql {only_sql}"
