@@ -95,14 +95,26 @@ def silver_updates(bronze: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def merge_upsert(target: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
-    """Target rows after an upsert on ``key``.
+    """Target rows after an upsert on ``key``, as SQL MERGE with update-all and insert-all.
 
     Every target row whose key occurs in ``updates`` is replaced by that
-    update, keys new to the target are inserted, and nothing else changes
-    (target duplicates included). ``updates`` must be unique by key.
+    update (a key the target holds twice stays as two identical rows), keys
+    new to the target are inserted, and nothing else changes. A null key
+    never matches. ``updates`` must be unique by key. One full outer join:
+    each side is shuffled once on the key.
     """
-    kept = target.join(updates.select(key), key, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    others = [c for c in target.columns if c != key]
+    incoming = updates.select(
+        F.col(key), *[F.col(c).alias(f"_new_{c}") for c in others], F.lit(True).alias("_matched")
+    )
+    joined = target.join(incoming, key, "full_outer")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    return joined.select(
+        *[
+            F.col(key) if c == key else F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+            for c in target.columns
+        ]
+    )
 
 
 def touched_dates(

@@ -314,3 +314,31 @@ def daily_run(
     report += [("quality", name, 1.0 if ok else 0.0) for name, _, ok in checks]
     report += [("maintenance", f"{name} partitions compacted", float(n)) for name, n in compacted]
     return wh.spark.createDataFrame(report, "step string, item string, value double")
+
+
+def deliver_batches(routed: DataFrame, out_path: str) -> DataFrame:
+    """Loads routed batches into ``out_path`` partitioned by route, and returns what was loaded.
+
+    The high-value folder is the review queue: its rows carry needs_review.
+    """
+    routed.write.mode("overwrite").partitionBy("route").parquet(out_path)
+    return routed.sparkSession.read.parquet(out_path).select(*routed.columns)
+
+
+def report_failed_batches(failures: DataFrame, out_path: str) -> int:
+    """Writes one row per failed batch (with a bad record id and a message) and returns the count."""
+    failures.write.mode("overwrite").parquet(out_path)
+    written = failures.sparkSession.read.parquet(out_path)
+    count = written.count()
+    if count:
+        sample = [r["message"] for r in written.orderBy("batch_id").limit(5).collect()]
+        log.warning("%d batch(es) failed validation, e.g. %s", count, sample)
+    return count
+
+
+def describe_tables(wh: Warehouse) -> DataFrame:
+    """One row per lakehouse table: name, partition column, column count and row count."""
+    rows = [
+        (t.name, t.partition_column, len(t.schema.fields), wh.read(t).count()) for t in schemas.LAKEHOUSE_TABLES
+    ]
+    return wh.spark.createDataFrame(rows, "table_name string, partition_column string, column_count int, row_count bigint")

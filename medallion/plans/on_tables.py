@@ -54,7 +54,9 @@ ORDER_DATE_SQL = "CAST(timezone('UTC', order_ts) AS DATE)"
 # quantity x unit_price in decimal, rounded half up to cents.
 AMOUNT_SQL = "CAST(round(CAST(quantity AS DECIMAL(10,0)) * CAST(unit_price AS DECIMAL(20,8)), 2) AS DOUBLE)"
 
-NEWEST_VALID_VERSION_SQL = f"""
+def newest_valid_version_sql(where: str = "TRUE") -> str:
+    """The newest valid version of each order among bronze rows matching ``where``."""
+    return f"""
 SELECT order_id, customer_id, product_id, quantity, unit_price, status, order_ts, ingest_ds, _ingested_at, _source
 FROM (
   SELECT *, row_number() OVER (
@@ -62,13 +64,32 @@ FROM (
     ORDER BY ingest_ds DESC NULLS LAST, _ingested_at DESC NULLS LAST, order_ts DESC NULLS LAST,
              quantity DESC NULLS LAST, unit_price DESC NULLS LAST, status DESC NULLS LAST,
              product_id DESC NULLS LAST, customer_id DESC NULLS LAST, _source DESC NULLS LAST) AS rn
-  FROM bronze_orders WHERE {VALID_ORDER_SQL}
+  FROM bronze_orders WHERE {VALID_ORDER_SQL} AND ({where})
 ) WHERE rn = 1"""
 
-DERIVED_NEWEST_SQL = f"""
+
+def derived_newest_sql(where: str = "TRUE") -> str:
+    """Silver rows derived from the newest valid versions among bronze rows matching ``where``."""
+    return f"""
 SELECT order_id, customer_id, product_id, quantity, unit_price, {AMOUNT_SQL} AS amount, status, order_ts,
        {ORDER_DATE_SQL} AS order_date, {_RUN_TIME} AS updated_at
-FROM ({NEWEST_VALID_VERSION_SQL})"""
+FROM ({newest_valid_version_sql(where)})"""
+
+
+def upserted_silver_sql(where: str = "TRUE") -> str:
+    """silver_state after upserting the derived newest versions of bronze rows matching ``where``:
+    every silver row of an updated order is replaced, new orders are inserted."""
+    cols = ["customer_id", "product_id", "quantity", "unit_price", "amount", "status", "order_ts", "order_date", "updated_at"]
+    pick = ", ".join(f"CASE WHEN u.order_id IS NOT NULL THEN u.{c} ELSE s.{c} END AS {c}" for c in cols)
+    return f"""
+WITH u AS ({derived_newest_sql(where)})
+SELECT s.order_id, {pick} FROM silver_state s LEFT JOIN u ON s.order_id = u.order_id
+UNION ALL
+SELECT * FROM u WHERE order_id NOT IN (SELECT order_id FROM silver_state WHERE order_id IS NOT NULL)"""
+
+
+NEWEST_VALID_VERSION_SQL = newest_valid_version_sql()
+DERIVED_NEWEST_SQL = derived_newest_sql()
 
 
 def _sales_sql(source: str) -> str:
