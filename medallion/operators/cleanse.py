@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion import schemas
@@ -53,19 +53,14 @@ def quarantine_orders(
 def latest_per_key(df: DataFrame, key: str, order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """One row per ``key``: the row greatest in ``order`` (each column descending, nulls last).
 
-    Written as a ``max`` over a struct, so Spark reduces every key to one row
-    inside each map task before the shuffle; a key holding a large share of
-    all rows is collapsed map-side instead of landing whole in one task.
-    Rows tied on every ordering column are taken as copies.
+    A top-1 ``row_number`` filter. Spark plans it with a group limit on both
+    sides of the shuffle, so every map task keeps one row per key before
+    anything moves: a key holding a large share of all rows is collapsed
+    map-side instead of landing whole in one task. Rows tied on every
+    ordering column are taken as copies.
     """
-    others = [c for c in df.columns if c != key and c not in order]
-    version = F.struct(*[F.col(c) for c in list(order) + others])
-    return (
-        df.groupBy(key)
-        .agg(F.max(version).alias("_newest"))
-        .select(F.col(key), *[F.col(f"_newest.{c}").alias(c) for c in list(order) + others])
-        .select(*df.columns)
-    )
+    newest_first = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_order_version(bronze: DataFrame) -> DataFrame:

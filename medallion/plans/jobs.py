@@ -102,9 +102,9 @@ def build_silver_for(
     """
     wh.ensure_all()
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
-    bad = quarantine_orders(bronze, now, on_null)
+    bad = stage(quarantine_orders(bronze, now, on_null), "quarantine")
     wh.overwrite_partitions(schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates)
-    quarantined = wh.read(schemas.QUARANTINE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates)).count()
+    quarantined = bad.count()
     updates = stage(silver_updates(bronze, now), "silver-updates")
     touched = upsert_silver(wh, updates)
     upserted = updates.count()
@@ -177,24 +177,50 @@ def finished_dates(wh: Warehouse, run_name: str) -> list[dt.date]:
     return _dates(wh.spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(wh, run_name)), "ingest_ds")
 
 
+def plan_passes(row_counts: list[tuple[dt.date, int]], rows_per_pass: int | None) -> list[list[dt.date]]:
+    """Groups consecutive dates into passes of at most ``rows_per_pass`` rows (one date at least)."""
+    if not rows_per_pass:
+        return [[d for d, _ in row_counts]] if row_counts else []
+    passes: list[list[dt.date]] = []
+    current: list[dt.date] = []
+    size = 0
+    for day, rows in row_counts:
+        if current and size + rows > rows_per_pass:
+            passes.append(current)
+            current, size = [], 0
+        current.append(day)
+        size += rows
+    if current:
+        passes.append(current)
+    return passes
+
+
+# Bronze rows one backfill pass reads: about a week of a large daily load, and
+# the whole history of a small one.
+BACKFILL_ROWS_PER_PASS = 200_000_000
+
+
 def backfill_silver(
-    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", dates_per_pass: int | None = 7
+    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", rows_per_pass: int | None = BACKFILL_ROWS_PER_PASS
 ) -> list[dt.date]:
     """Applies the silver build to every bronze load date in ascending order; restartable.
 
-    Dates are processed in passes of ``dates_per_pass`` consecutive dates (all
-    at once when None); each finished pass is recorded in a progress table,
-    and a restart resumes after the last recorded date. Returns the dates
-    processed by this call.
+    Consecutive dates are grouped into passes of about ``rows_per_pass``
+    bronze rows (all dates in one pass when None); versions are ordered by
+    load date first, so a pass over several dates leaves silver as one
+    build per date would. Each finished pass is recorded in a progress
+    table, and a restart resumes after the last recorded date. Returns the
+    dates processed by this call.
     """
     wh.ensure_all()
     done = finished_dates(wh, run_name)
     last_done = done[-1] if done else None
-    dates = _dates(wh.read(schemas.BRONZE_ORDERS).select("ingest_ds"), "ingest_ds")
-    pending = [d for d in dates if last_done is None or d > last_done]
-    step = dates_per_pass or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        chunk = pending[start : start + step]
+    bronze = wh.read(schemas.BRONZE_ORDERS)
+    if last_done is not None:
+        bronze = bronze.where(F.col("ingest_ds") > F.lit(last_done))
+    counts = sorted((r[0], r[1]) for r in bronze.groupBy("ingest_ds").count().collect() if r[0] is not None)
+    pending = [d for d, _ in counts]
+    for chunk in plan_passes(counts, rows_per_pass):
         build_silver_for(wh, chunk, now)
         marks = wh.spark.createDataFrame([(d,) for d in chunk], "ingest_ds date").select(
             "ingest_ds", timestamp_literal(now).alias("finished_at")
@@ -214,7 +240,7 @@ def restate_history(
     wh.ensure_all()
     wh.replace_all(schemas.SILVER_ORDERS, spark.createDataFrame([], schemas.SILVER))
     wh.replace_all(schemas.QUARANTINE_ORDERS, spark.createDataFrame([], schemas.QUARANTINE))
-    backfill_silver(wh, now, run_name or f"restate-{now.strftime('%Y%m%dT%H%M%S')}", dates_per_pass=None)
+    backfill_silver(wh, now, run_name or f"restate-{now.strftime('%Y%m%dT%H%M%S')}")
     rebuild_gold(wh, now)
     return run_quality_gate(wh, ds) if ds is not None else None
 
