@@ -19,7 +19,7 @@ from medallion import schemas
 from medallion.functions.time import timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
-from medallion.operators.cleanse import merge_upsert, quarantine_orders, silver_updates, touched_dates
+from medallion.operators.cleanse import merge_upsert, quarantine_orders, silver_updates
 from medallion.operators.sales import changed_order_dates, daily_product_sales, with_extra_dates
 from medallion.sources.generate import generate_orders
 from medallion.sources.landing import parse_order_lines, read_landing_files
@@ -65,21 +65,40 @@ def ingest_bronze(
     return land_bronze(wh, ds, generate_orders(wh.spark, ds, generated_rows), now, SYNTHETIC_SOURCE)
 
 
-def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
-    """Upserts silver rows (unique by order_id) and returns every order date it touched.
+# Update keys broadcast to the scan of silver when at most this many (about
+# 40 bytes each); beyond it the join shuffles both sides on order_id.
+BROADCAST_KEYS_MAX = 5_000_000
+
 
-    Touched dates are those of the updates and of the rows they replace, so an
-    order that moved date clears it from its old partition. Only touched
-    partitions are read and rewritten; the merged rows are staged first, so
-    the table is never rewritten from a plan that still reads it.
+def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
+    """Upserts silver rows (unique by order_id, normally staged) and returns the order dates it touched.
+
+    One pass over silver's two key columns finds, per order date, whether an
+    update replaces any of its rows and whether any row stays; the update
+    keys are broadcast when their count is small enough, so silver is not
+    shuffled. Touched dates are those of the updates and of the rows they
+    replace, so an order that moved date leaves its old partition. Only the
+    touched partitions are then read, merged and rewritten, and a touched
+    date left without rows is cleared.
     """
     silver = wh.read(schemas.SILVER_ORDERS)
-    touched = _dates(touched_dates(silver, updates), "order_date")
+    keys = updates.select("order_id", F.lit(True).alias("_hit"))
+    if updates.count() <= BROADCAST_KEYS_MAX:
+        keys = F.broadcast(keys)
+    per_date = (
+        silver.select("order_id", "order_date")
+        .join(keys, "order_id", "left")
+        .groupBy("order_date")
+        .agg(F.max("_hit").alias("replaced"), F.count_if(F.col("_hit").isNull()).alias("kept"))
+        .collect()
+    )
+    incoming = set(_dates(updates, "order_date"))
+    touched = sorted(incoming | {r["order_date"] for r in per_date if r["replaced"]})
     if not touched:
         return []
-    affected = silver.where(F.col("order_date").isin(touched))
-    merged = stage(merge_upsert(affected, updates), "silver-upsert")
-    wh.overwrite_partitions(schemas.SILVER_ORDERS, merged, partitions=touched)
+    present = incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched}
+    merged = merge_upsert(wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(touched)), updates)
+    wh.overwrite_partitions(schemas.SILVER_ORDERS, merged, partitions=touched, present=present)
     return touched
 
 
@@ -103,8 +122,11 @@ def build_silver_for(
     wh.ensure_all()
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
     bad = stage(quarantine_orders(bronze, now, on_null), "quarantine")
-    wh.overwrite_partitions(schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates)
-    quarantined = bad.count()
+    per_date = bad.groupBy("ingest_ds").count().collect()
+    wh.overwrite_partitions(
+        schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates, present=[r[0] for r in per_date]
+    )
+    quarantined = sum(r[1] for r in per_date)
     updates = stage(silver_updates(bronze, now), "silver-updates")
     touched = upsert_silver(wh, updates)
     upserted = updates.count()
@@ -301,7 +323,7 @@ def compact_table(
     # ``_files`` files. The write replaces only the chosen partitions and
     # reads nothing it has already replaced (the commit happens at job end).
     laid_out = bucketed.repartition(F.col(part), F.col("_bucket")).drop("_files", "_bucket")
-    wh.overwrite_partitions(table, laid_out)
+    wh.overwrite_partitions(table, laid_out, rebalance=False)
     return dates
 
 

@@ -67,6 +67,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.inputs = dict(inputs or {})
+        self._ensured: set[str] = set()
 
     def path(self, table: TableSpec) -> str:
         if table.name in self.inputs:
@@ -83,10 +84,11 @@ class Warehouse:
         Appending an empty frame creates the folder and leaves any files there
         as they are, so the step can run before every job.
         """
-        if table.name in self.inputs:
+        if table.name in self.inputs or table.name in self._ensured:
             return
         empty = self.spark.createDataFrame([], table.schema)
         empty.write.mode("append").partitionBy(table.partition_column).parquet(self.path(table))
+        self._ensured.add(table.name)
 
     def ensure_all(self, tables: Iterable[TableSpec] = schemas.LAKEHOUSE_TABLES) -> None:
         for table in tables:
@@ -102,20 +104,33 @@ class Warehouse:
         return self.read(table).where(F.col(table.partition_column) == F.lit(value))
 
     def overwrite_partitions(
-        self, table: TableSpec, rows: DataFrame, partitions: Iterable[dt.date] | None = None
+        self,
+        table: TableSpec,
+        rows: DataFrame,
+        partitions: Iterable[dt.date] | None = None,
+        present: Iterable[dt.date] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replaces the partitions present in ``rows``; leaves every other partition alone.
 
         Dates named in ``partitions`` that receive no rows are cleared, so a
-        clean replay of a date removes what an earlier run left there.
+        clean replay of a date removes what an earlier run left there. A
+        caller that knows which dates ``rows`` holds passes them as
+        ``present`` and saves a pass over the rows; the list is bounded by
+        the calendar, not by the row count.
+
+        With ``rebalance`` the rows are grouped by partition before writing
+        (Spark's REBALANCE hint), so each date gets a few large files while
+        adaptive execution still splits a date too big for one task.
         """
         self._writable(table)
         out = rows.select(*schemas.column_names(table.schema))
         named = sorted(set(partitions or ()))
-        # Dates are read off the rows before writing (the rows are normally
-        # staged, so this is a one-column scan); the list is bounded by the
-        # calendar, not by the row count.
-        written = {r[0] for r in out.select(table.partition_column).distinct().collect()} if named else set()
+        if named and present is None:
+            present = [r[0] for r in out.select(table.partition_column).distinct().collect()]
+        written = set(present or ())
+        if rebalance:
+            out = out.hint("rebalance", table.partition_column)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -136,6 +151,5 @@ class Warehouse:
     def replace_all(self, table: TableSpec, rows: DataFrame) -> None:
         """Rewrites the whole table from ``rows``."""
         self._writable(table)
-        rows.select(*schemas.column_names(table.schema)).write.mode("overwrite").partitionBy(
-            table.partition_column
-        ).parquet(self.path(table))
+        out = rows.select(*schemas.column_names(table.schema)).hint("rebalance", table.partition_column)
+        out.write.mode("overwrite").partitionBy(table.partition_column).parquet(self.path(table))
