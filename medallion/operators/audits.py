@@ -148,36 +148,38 @@ def order_versions(bronze: DataFrame) -> DataFrame:
 def upsert_preview(updates: DataFrame, silver: DataFrame) -> DataFrame:
     """Classifies each update as an insert, a real update or unchanged against silver.
 
-    Silver rows are joined to the updates on order_id and folded per order in
-    the same partitioning, so only one shuffle of each side is needed.
+    Identical silver copies are first counted together (map-side, so an
+    order held in many copies does not load one task), then one left join
+    of the updates with those counts on order_id is folded per order in the
+    join's own partitioning: the updates are computed once.
     """
     u = updates.select("order_id", *[F.col(c).alias(f"_new_{c}") for c in COMPARED_COLUMNS])
+    s = (
+        silver.groupBy("order_id", *COMPARED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_in_silver", F.lit(True))
+    )
     same = None
     for c in COMPARED_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"_new_{c}"))
         same = eq if same is None else same & eq
-    matched = (
-        silver.join(u, "order_id")
+    matched = F.coalesce(F.col("_in_silver"), F.lit(False))
+    folded = (
+        u.join(s, "order_id", "left")
         .groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("silver_rows"),
-            F.count_if(~same).alias("_differing"),
+            F.coalesce(F.sum(F.when(matched, F.col("_copies"))), F.lit(0)).cast("bigint").alias("silver_rows"),
+            F.count_if(matched & ~same).alias("_differing"),
             F.min("order_date").alias("old_date"),
+            F.max("_new_order_date").alias("new_date"),
         )
     )
-    joined = u.join(matched, "order_id", "left")
     action = (
-        F.when(F.col("silver_rows").isNull(), F.lit("insert"))
+        F.when(F.col("silver_rows") == 0, F.lit("insert"))
         .when(F.col("_differing") > 0, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
-    return joined.select(
-        "order_id",
-        action.alias("action"),
-        F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint").alias("silver_rows"),
-        "old_date",
-        F.col("_new_order_date").alias("new_date"),
-    )
+    return folded.select("order_id", action.alias("action"), "silver_rows", "old_date", "new_date")
 
 
 def order_date_moves(newest: DataFrame, silver: DataFrame) -> DataFrame:
@@ -186,11 +188,8 @@ def order_date_moves(newest: DataFrame, silver: DataFrame) -> DataFrame:
     ``newest`` holds one derived row per order (silver shape, with order_date).
     """
     new = newest.select("order_id", F.col("order_date").alias("new_date"))
-    old = silver.select("order_id", F.col("order_date").alias("old_date"))
-    return (
-        old.join(new, "order_id")
-        .where(F.col("old_date") != F.col("new_date"))
-        .select("order_id", "old_date", "new_date")
-        .distinct()
+    old = silver.select("order_id", F.col("order_date").alias("old_date")).distinct()
+    return old.join(new, "order_id").where(F.col("old_date") != F.col("new_date")).select(
+        "order_id", "old_date", "new_date"
     )
 

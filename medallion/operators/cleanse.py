@@ -89,27 +89,43 @@ def silver_updates(bronze: DataFrame, now: dt.datetime) -> DataFrame:
     return derive_order_fields(latest_order_version(bronze), now)
 
 
-def merge_upsert(target: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
+# Updates are broadcast to the upsert join when at most this many rows
+# (a silver row is about 100 bytes); beyond it both sides are shuffled.
+BROADCAST_UPDATES_MAX = 1_000_000
+
+
+def merge_upsert(
+    target: DataFrame, updates: DataFrame, key: str = "order_id", updates_rows: int | None = None
+) -> DataFrame:
     """Target rows after an upsert on ``key``, as SQL MERGE with update-all and insert-all.
 
     Every target row whose key occurs in ``updates`` is replaced by that
     update (a key the target holds twice stays as two identical rows), keys
     new to the target are inserted, and nothing else changes. A null key
-    never matches. ``updates`` must be unique by key. One full outer join:
-    each side is shuffled once on the key.
+    never matches. ``updates`` must be unique by key.
+
+    Replacements are a left join of the target with the updates: the target
+    streams through, adaptive execution can split a key the target holds
+    many copies of, and the updates are broadcast when ``updates_rows``
+    shows they are small. Inserts are an anti join of the updates with the
+    target's distinct keys, which collapses copies map-side.
     """
     others = [c for c in target.columns if c != key]
     incoming = updates.select(
         F.col(key), *[F.col(c).alias(f"_new_{c}") for c in others], F.lit(True).alias("_matched")
     )
-    joined = target.join(incoming, key, "full_outer")
+    if updates_rows is not None and updates_rows <= BROADCAST_UPDATES_MAX:
+        incoming = F.broadcast(incoming)
     hit = F.coalesce(F.col("_matched"), F.lit(False))
-    return joined.select(
+    replaced = target.join(incoming, key, "left").select(
         *[
             F.col(key) if c == key else F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
             for c in target.columns
         ]
     )
+    existing = target.where(F.col(key).isNotNull()).select(key).distinct()
+    inserted = updates.join(existing, key, "left_anti").select(*target.columns)
+    return replaced.unionByName(inserted)
 
 
 def touched_dates(

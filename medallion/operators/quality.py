@@ -47,50 +47,84 @@ class QualityGateFailed(RuntimeError):
         self.failed = failed
 
 
-def _result(name: str, observed: Column, passed: Column) -> list[Column]:
-    return [
+def _check(name: str, observed: Column, passed: Column) -> Column:
+    """One check result as a struct, to be exploded with the others of the same scan."""
+    return F.struct(
         F.lit(name).alias("check_name"),
         observed.cast("double").alias("observed"),
         F.coalesce(passed, F.lit(False)).alias("passed"),
-    ]
+    )
+
+
+def _rows(aggregated: DataFrame, *checks: Column) -> DataFrame:
+    """Explodes check structs computed from one aggregated row into one row per check.
+
+    Every check of a table is computed from that table's single aggregate, so
+    the table is scanned once however many checks read it.
+    """
+    return aggregated.select(F.inline(F.array(*checks)))
+
+
+def _bronze_day(bronze: DataFrame, ds: dt.date) -> DataFrame:
+    return bronze.where(F.col("ingest_ds") == F.lit(ds)).agg(
+        F.count(F.lit(1)).alias("bronze"), F.count_if(~is_valid_order()).alias("bad")
+    )
+
+
+def _has_rows(n: Column, name: str = BRONZE_HAS_ROWS) -> Column:
+    return _check(name, n, n > 0)
+
+
+def _ratio(bronze_rows: Column, bad_rows: Column, limit: float) -> Column:
+    ratio = F.when(bronze_rows > 0, bad_rows.cast("double") / bronze_rows.cast("double"))
+    return _check(QUARANTINE_RATIO, ratio, (bronze_rows > 0) & (ratio < F.lit(limit)))
 
 
 def check_partition_has_rows(bronze: DataFrame, ds: dt.date, name: str = BRONZE_HAS_ROWS) -> DataFrame:
     """Rows of the run date, any validity; passes when there is at least one."""
-    n = F.count(F.lit(1))
-    return bronze.where(F.col("ingest_ds") == F.lit(ds)).agg(n.alias("n")).select(
-        *_result(name, F.col("n"), F.col("n") > 0)
+    counts = bronze.where(F.col("ingest_ds") == F.lit(ds)).agg(F.count(F.lit(1)).alias("n"))
+    return _rows(counts, _has_rows(F.col("n"), name))
+
+
+def _silver_totals(silver: DataFrame) -> DataFrame:
+    earning = F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
+    return silver.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("order_id").alias("ids"),
+        F.count_if(F.col("order_id").isNull() | F.col("customer_id").isNull()).alias("null_keys"),
+        F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("negative"),
+        F.coalesce(F.sum(F.when(earning, as_decimal("amount", AMOUNT_DECIMAL))), F.lit(0)).alias("silver_revenue"),
     )
 
 
+def _silver_checks() -> list[Column]:
+    rows, ids = F.col("rows"), F.col("ids")
+    return [
+        _check(SILVER_UNIQUE, rows - ids, rows == ids),
+        _check(SILVER_NO_NULL_KEYS, F.col("null_keys"), F.col("null_keys") == 0),
+        _check(SILVER_AMOUNT_NON_NEGATIVE, F.col("negative"), F.col("negative") == 0),
+    ]
+
+
 def silver_checks(silver: DataFrame) -> DataFrame:
     """Uniqueness of order_id, no null keys and no negative amount, in one scan of silver.
 
     Uniqueness is exact: rows minus distinct non-null ids, so a null id is a
     violation and ids differing only in blanks are distinct.
     """
-    counts = silver.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("order_id").alias("ids"),
-        F.count_if(F.col("order_id").isNull() | F.col("customer_id").isNull()).alias("null_keys"),
-        F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("negative"),
-    )
-    unique = counts.select(*_result(SILVER_UNIQUE, F.col("rows") - F.col("ids"), F.col("rows") == F.col("ids")))
-    keys = counts.select(*_result(SILVER_NO_NULL_KEYS, F.col("null_keys"), F.col("null_keys") == 0))
-    amounts = counts.select(*_result(SILVER_AMOUNT_NON_NEGATIVE, F.col("negative"), F.col("negative") == 0))
-    return unique.unionByName(keys).unionByName(amounts)
+    return _rows(_silver_totals(silver), *_silver_checks())
 
 
 def check_unique(silver: DataFrame) -> DataFrame:
-    return silver_checks(silver).where(F.col("check_name") == SILVER_UNIQUE)
+    return _rows(_silver_totals(silver), _silver_checks()[0])
 
 
 def check_not_null(silver: DataFrame) -> DataFrame:
-    return silver_checks(silver).where(F.col("check_name") == SILVER_NO_NULL_KEYS)
+    return _rows(_silver_totals(silver), _silver_checks()[1])
 
 
 def check_non_negative(silver: DataFrame) -> DataFrame:
-    return silver_checks(silver).where(F.col("check_name") == SILVER_AMOUNT_NON_NEGATIVE)
+    return _rows(_silver_totals(silver), _silver_checks()[2])
 
 
 def check_quarantine_ratio(
@@ -101,17 +135,28 @@ def check_quarantine_ratio(
     Without a quarantine table the quarantined rows are those of the date that
     fail validation, counted in the same scan as the bronze rows.
     """
-    day = F.col("ingest_ds") == F.lit(ds)
     if quarantine is None:
-        counts = bronze.where(day).agg(
-            F.count(F.lit(1)).alias("bronze"), F.count_if(~is_valid_order()).alias("bad")
-        )
+        counts = _bronze_day(bronze, ds)
     else:
+        day = F.col("ingest_ds") == F.lit(ds)
         b = bronze.where(day).agg(F.count(F.lit(1)).alias("bronze"))
-        q = quarantine.where(day).agg(F.count(F.lit(1)).alias("bad"))
-        counts = b.crossJoin(q)
-    ratio = F.when(F.col("bronze") > 0, F.col("bad").cast("double") / F.col("bronze").cast("double"))
-    return counts.select(*_result(QUARANTINE_RATIO, ratio, (F.col("bronze") > 0) & (ratio < F.lit(limit))))
+        counts = b.crossJoin(quarantine.where(day).agg(F.count(F.lit(1)).alias("bad")))
+    return _rows(counts, _ratio(F.col("bronze"), F.col("bad"), limit))
+
+
+def _gold_totals(gold: DataFrame) -> DataFrame:
+    return gold.agg(
+        F.count(F.lit(1)).alias("gold_rows"),
+        F.coalesce(F.sum(as_decimal("revenue", AMOUNT_DECIMAL)), F.lit(0)).alias("gold_revenue"),
+    )
+
+
+def _gold_checks(tolerance: float) -> list[Column]:
+    gap = F.abs(F.col("gold_revenue") - F.col("silver_revenue")).cast("double")
+    return [
+        _check(GOLD_NOT_EMPTY, F.col("gold_rows"), F.col("gold_rows") > 0),
+        _check(GOLD_RECONCILES, gap, gap < F.lit(tolerance)),
+    ]
 
 
 def gold_checks(gold: DataFrame, silver: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
@@ -119,19 +164,7 @@ def gold_checks(gold: DataFrame, silver: DataFrame, tolerance: float = RECONCILE
 
     Both sums are exact decimals (0 when empty); a gap equal to the tolerance fails.
     """
-    g = gold.agg(
-        F.count(F.lit(1)).alias("gold_rows"),
-        F.coalesce(F.sum(as_decimal("revenue", AMOUNT_DECIMAL)), F.lit(0)).alias("gold_revenue"),
-    )
-    earning = F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
-    s = silver.agg(
-        F.coalesce(F.sum(F.when(earning, as_decimal("amount", AMOUNT_DECIMAL))), F.lit(0)).alias("silver_revenue")
-    )
-    both = g.crossJoin(s)
-    gap = F.abs(F.col("gold_revenue") - F.col("silver_revenue")).cast("double")
-    not_empty = both.select(*_result(GOLD_NOT_EMPTY, F.col("gold_rows"), F.col("gold_rows") > 0))
-    reconciles = both.select(*_result(GOLD_RECONCILES, gap, gap < F.lit(tolerance)))
-    return not_empty.unionByName(reconciles)
+    return _rows(_gold_totals(gold).crossJoin(_silver_totals(silver)), *_gold_checks(tolerance))
 
 
 def quality_report(
@@ -143,14 +176,32 @@ def quality_report(
     limit: float = QUARANTINE_LIMIT,
     tolerance: float = RECONCILE_TOLERANCE,
 ) -> DataFrame:
-    """All seven gate checks as seven rows, in the gate's order."""
-    report = (
-        check_partition_has_rows(bronze, ds)
-        .unionByName(silver_checks(silver))
-        .unionByName(check_quarantine_ratio(bronze, ds, limit, quarantine))
-        .unionByName(gold_checks(gold, silver, tolerance))
-    )
-    return report.select(*schemas.column_names(schemas.CHECK_RESULT))
+    """All seven gate checks as seven rows, in the gate's order.
+
+    Each table is aggregated once into a single row (bronze for the run date,
+    silver, gold, and the quarantine when given); the one-row aggregates are
+    joined and exploded into the seven checks.
+    """
+    if quarantine is None:
+        day = _bronze_day(bronze, ds)
+    else:
+        on_day = F.col("ingest_ds") == F.lit(ds)
+        day = bronze.where(on_day).agg(F.count(F.lit(1)).alias("bronze")).crossJoin(
+            quarantine.where(on_day).agg(F.count(F.lit(1)).alias("bad"))
+        )
+    totals = day.crossJoin(_silver_totals(silver)).crossJoin(_gold_totals(gold))
+    silver_unique, silver_keys, silver_amounts = _silver_checks()
+    gold_not_empty, gold_reconciles = _gold_checks(tolerance)
+    return _rows(
+        totals,
+        _has_rows(F.col("bronze")),
+        silver_unique,
+        silver_keys,
+        silver_amounts,
+        _ratio(F.col("bronze"), F.col("bad"), limit),
+        gold_not_empty,
+        gold_reconciles,
+    ).select(*schemas.column_names(schemas.CHECK_RESULT))
 
 
 def enforce(report: DataFrame) -> list[tuple[str, float | None, bool]]:

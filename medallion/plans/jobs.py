@@ -82,8 +82,9 @@ def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
     date left without rows is cleared.
     """
     silver = wh.read(schemas.SILVER_ORDERS)
+    updates_rows = updates.count()
     keys = updates.select("order_id", F.lit(True).alias("_hit"))
-    if updates.count() <= BROADCAST_KEYS_MAX:
+    if updates_rows <= BROADCAST_KEYS_MAX:
         keys = F.broadcast(keys)
     per_date = (
         silver.select("order_id", "order_date")
@@ -97,7 +98,8 @@ def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
     if not touched:
         return []
     present = incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched}
-    merged = merge_upsert(wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(touched)), updates)
+    affected = wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(touched))
+    merged = merge_upsert(affected, updates, updates_rows=updates_rows)
     wh.overwrite_partitions(schemas.SILVER_ORDERS, merged, partitions=touched, present=present)
     return touched
 
