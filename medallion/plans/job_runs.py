@@ -43,6 +43,11 @@ def bronze_ingest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.scan_partition(schemas.BRONZE_ORDERS, RUN_DATE)
 
 
+BRONZE_INGEST_JSON_SQL = f"""SELECT order_id, customer_id, product_id, quantity, unit_price, status, order_ts,
+  dt AS ingest_ds, {on_tables._RUN_TIME} AS _ingested_at, 'landing_lines/dt={RUN_DATE.isoformat()}' AS _source
+FROM ({on_tables.parsed_lines_sql(f"dt = DATE '{RUN_DATE.isoformat()}'")})"""
+
+
 def gold_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshes gold for order dates silver changed since the refresh date; returns the gold table."""
     wh = fresh_warehouse(spark, tables_dir, "gold-refresh", silver="silver_state")

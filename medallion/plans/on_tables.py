@@ -312,16 +312,58 @@ def parse_landing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_order_lines(read_input(spark, tables_dir, "landing_lines"), keep=("line_id",))
 
 
+def parsed_lines_sql(where: str = "TRUE") -> str:
+    """Typed order fields of non-blank landing lines matching ``where``; a field is
+    read only when its JSON type is the declared one."""
+    ts = "j->>'$.order_ts'"
+    iso = r"\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?"
+    zone = r"([Zz]|[+-]\d{2}(:?\d{2})?)$"
+
+    def integer(name: str) -> str:
+        return (f"CASE WHEN json_type(j, '$.{name}') IN ('UBIGINT', 'BIGINT') "
+                f"THEN TRY_CAST(j->>'$.{name}' AS INTEGER) END AS {name}")
+
+    def text(name: str) -> str:
+        return f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' THEN j->>'$.{name}' END AS {name}"
+
+    return f"""
+SELECT line_id, dt, {text('order_id')}, {integer('customer_id')}, {integer('product_id')}, {integer('quantity')},
+  CASE WHEN json_type(j, '$.unit_price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(j->>'$.unit_price' AS DOUBLE) END AS unit_price,
+  {text('status')},
+  CASE WHEN json_type(j, '$.order_ts') = 'VARCHAR' AND regexp_full_match({ts}, '{iso}')
+       THEN TRY_CAST(CASE WHEN regexp_matches({ts}, '{zone}') THEN {ts} ELSE {ts} || 'Z' END AS TIMESTAMPTZ)
+  END AS order_ts
+FROM (SELECT *, CASE WHEN json_valid(line) AND starts_with(ltrim(line), '{{') THEN CAST(line AS JSON) END AS j
+      FROM landing_lines WHERE NOT regexp_full_match(line, '\\s*') AND ({where}))"""
+
+
+PARSE_LANDING_JSON_SQL = f"""SELECT line_id, order_id, customer_id, product_id, quantity, unit_price, status, order_ts
+FROM ({parsed_lines_sql()})"""
+
+
 def landing_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that are not one complete JSON object."""
     return landing.landing_bad_lines(read_input(spark, tables_dir, "landing_lines"))
 
 
+LANDING_BAD_LINES_SQL = """SELECT line_id, path, dt, line_no,
+  CASE WHEN regexp_full_match(line, '\\s*') THEN 'empty' ELSE 'malformed' END AS kind
+FROM landing_lines WHERE NOT coalesce(json_valid(line) AND starts_with(ltrim(line), '{'), false)"""
+
+
 def landing_extra_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level JSON fields beyond the declared order schema, per landing date."""
     return landing.landing_extra_fields(read_input(spark, tables_dir, "landing_lines"))
 
 
+LANDING_EXTRA_FIELDS_SQL = """SELECT dt, field_name, count(*) AS lines, count(DISTINCT path) AS files
+FROM (SELECT DISTINCT line_id, dt, path, unnest(json_keys(CAST(line AS JSON))) AS field_name
+      FROM (SELECT * FROM landing_lines WHERE json_valid(line) AND starts_with(ltrim(line), '{')))
+WHERE field_name NOT IN ('order_id', 'customer_id', 'product_id', 'quantity', 'unit_price', 'status', 'order_ts')
+GROUP BY dt, field_name"""
+
+
 # ---------------------------------------------------------------- batches
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,3 +28,17 @@ def test_query_matches_sql(spark, name, folder):
     df = getattr(on_tables, name)(spark, tables_dir)
     problem = compare(df, con, getattr(on_tables, name.upper() + "_SQL"))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["bronze_ingest_json", "gold_refresh_incremental", "gold_full_rebuild", "route_batches"])
+def test_writing_job_matches_sql(spark, name, folder):
+    import os
+
+    from medallion.plans import job_runs
+    from tests.conftest import tables_root
+
+    tables_dir = os.path.join(tables_root(), folder)
+    df = getattr(job_runs, name)(spark, tables_dir)
+    problem = compare(df, duckdb_over(tables_dir), getattr(job_runs, name.upper() + "_SQL"))
+    assert problem is None, problem
