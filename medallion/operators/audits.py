@@ -55,6 +55,34 @@ def quarantine_rate_per_ingest_date(bronze: DataFrame, limit: float = 0.05) -> D
     )
 
 
+def quarantine_reasons(bronze: DataFrame) -> DataFrame:
+    """Per load date and validation rule, how many rows fail that rule.
+
+    A row failing several rules counts under each, so a spike in quarantined
+    rows can be traced to the rule and the field behind it. Rules with no
+    failing row on a date are left out.
+    """
+    q, p = F.col("quantity"), F.col("unit_price")
+    rules = [
+        ("order_id missing", F.col("order_id").isNull()),
+        ("customer_id missing", F.col("customer_id").isNull()),
+        ("order_ts missing", F.col("order_ts").isNull()),
+        ("quantity missing", q.isNull()),
+        ("quantity not positive", q.isNotNull() & (q <= 0)),
+        ("unit_price missing", p.isNull()),
+        ("unit_price not a finite number", p.isNotNull() & (F.isnan(p) | (p == float("inf")))),
+        ("unit_price negative", p.isNotNull() & (p < 0)),
+    ]
+    failed = F.filter(
+        F.array(*[F.when(test, F.lit(name)) for name, test in rules]), lambda name: name.isNotNull()
+    )
+    return (
+        bronze.select("ingest_ds", F.explode(failed).alias("rule"))
+        .groupBy("ingest_ds", "rule")
+        .agg(F.count(F.lit(1)).alias("failed_rows"))
+    )
+
+
 def silver_rows_per_order_date(silver: DataFrame) -> DataFrame:
     """Rows and distinct order ids per silver order date; they differ where an id repeats."""
     return silver.groupBy("order_date").agg(

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medallion import schemas
 from medallion.functions.money import line_amount
@@ -30,6 +31,17 @@ VERSION_ORDER = (
 )
 
 
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The target's columns, by name and in its order, cast to its types; extra columns are dropped.
+
+    A missing column is an error rather than a silent null column.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns {missing}; present: {df.columns}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def valid_orders(bronze: DataFrame) -> DataFrame:
     """Bronze rows that pass every validation rule, unchanged; repeats stay repeated."""
     return bronze.where(is_valid_order())

@@ -90,16 +90,13 @@ RESTATE_HISTORY_SQL = on_tables.DAILY_PRODUCT_SALES_FROM_BRONZE_SQL
 def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled day from the run date's raw JSON lines; returns the step report.
 
-    A failed gate stops the run before maintenance; the report then holds the
-    gate's results and no maintenance rows.
+    A failed quality gate is reported with every check, and maintenance is
+    then skipped.
     """
     wh = fresh_warehouse(spark, tables_dir, "daily-run")
     lines = read_input(spark, tables_dir, "landing_lines").where(F.col("dt") == F.lit(RUN_DATE))
-    try:
-        return jobs.daily_run(wh, RUN_DATE, RUN_TIME, lines=lines, source=f"landing_lines/dt={RUN_DATE.isoformat()}")
-    except jobs.quality.QualityGateFailed:
-        rows = [("quality", r["check_name"], 1.0 if r["passed"] else 0.0) for r in jobs.gate_report(wh, RUN_DATE).collect()]
-        return spark.createDataFrame(rows, "step string, item string, value double")
+    source = f"landing_lines/dt={RUN_DATE.isoformat()}"
+    return jobs.daily_run(wh, RUN_DATE, RUN_TIME, lines=lines, source=source, raise_on_gate=False)
 
 
 def route_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from medallion import schemas
 from medallion.functions.time import timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
-from medallion.operators.cleanse import merge_upsert, quarantine_orders, silver_updates
+from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
 from medallion.operators.sales import changed_order_dates, daily_product_sales, with_extra_dates
 from medallion.sources.generate import generate_orders
 from medallion.sources.landing import parse_order_lines, read_landing_files
@@ -44,7 +44,8 @@ def stamp_lineage(rows: DataFrame, ds: dt.date, now: dt.datetime, source: str) -
 def land_bronze(wh: Warehouse, ds: dt.date, orders: DataFrame, now: dt.datetime, source: str) -> int:
     """Replaces the ``ds`` partition of bronze with ``orders`` and returns the landed row count."""
     wh.ensure_all()
-    wh.overwrite_partitions(schemas.BRONZE_ORDERS, stamp_lineage(orders, ds, now, source), partitions=[ds])
+    rows = conform_to_schema(stamp_lineage(orders, ds, now, source), schemas.BRONZE)
+    wh.overwrite_partitions(schemas.BRONZE_ORDERS, rows, partitions=[ds])
     landed = wh.scan_partition(schemas.BRONZE_ORDERS, ds).count()
     log.warning("bronze rows for %s: %d", ds, landed)
     return landed
@@ -337,11 +338,13 @@ def daily_run(
     lines: DataFrame | None = None,
     source: str | None = None,
     compact: bool = True,
+    raise_on_gate: bool = True,
 ) -> DataFrame:
     """One scheduled day: land, build silver, refresh gold, gate, then compact if the gate passed.
 
-    Returns a step report (step, item, value). A failed gate raises after
-    logging every check, and nothing after it runs.
+    Returns a step report (step, item, value). When a check fails, every
+    check is reported and maintenance does not run; with ``raise_on_gate``
+    the run then fails naming the failed checks.
     """
     if lines is not None:
         landed = ingest_bronze_lines(wh, ds, lines, now, source or "lines")
@@ -349,11 +352,6 @@ def daily_run(
         landed = ingest_bronze(wh, ds, now, source_path)
     built = build_silver(wh, ds, now)
     refreshed = refresh_gold(wh, ds, now, also=built.touched_dates)
-    checks = run_quality_gate(wh, ds)
-    compacted: list[tuple[str, int]] = []
-    if compact:
-        for table in schemas.LAKEHOUSE_TABLES:
-            compacted.append((table.name, len(compact_table(wh, table))))
     report = [
         ("bronze", "landed_rows", float(landed)),
         ("silver", "quarantined_rows", float(built.quarantined)),
@@ -361,8 +359,18 @@ def daily_run(
         ("silver", "touched_dates", float(len(built.touched_dates))),
         ("gold", "refreshed_dates", float(len(refreshed))),
     ]
-    report += [("quality", name, 1.0 if ok else 0.0) for name, _, ok in checks]
-    report += [("maintenance", f"{name} partitions compacted", float(n)) for name, n in compacted]
+    try:
+        checks = run_quality_gate(wh, ds)
+        report += [("quality", name, 1.0) for name, _, _ in checks]
+    except quality.QualityGateFailed:
+        if raise_on_gate:
+            raise
+        report += [("quality", r["check_name"], 1.0 if r["passed"] else 0.0) for r in gate_report(wh, ds).collect()]
+        report.append(("maintenance", "skipped: quality gate failed", 1.0))
+        return wh.spark.createDataFrame(report, "step string, item string, value double")
+    if compact:
+        for table in schemas.LAKEHOUSE_TABLES:
+            report.append(("maintenance", f"{table.name} partitions compacted", float(len(compact_table(wh, table)))))
     return wh.spark.createDataFrame(report, "step string, item string, value double")
 
 

@@ -247,6 +247,25 @@ FROM (SELECT ingest_ds, count(*) AS bronze_rows,
       FROM bronze_orders GROUP BY ingest_ds)"""
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each validation rule, per load date."""
+    return audits.quarantine_reasons(read_input(spark, tables_dir, "bronze_orders"))
+
+
+QUARANTINE_REASONS_SQL = """SELECT ingest_ds, rule, count(*) AS failed_rows FROM (
+  SELECT ingest_ds, unnest(list_filter([
+    CASE WHEN order_id IS NULL THEN 'order_id missing' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id missing' END,
+    CASE WHEN order_ts IS NULL THEN 'order_ts missing' END,
+    CASE WHEN quantity IS NULL THEN 'quantity missing' END,
+    CASE WHEN quantity <= 0 THEN 'quantity not positive' END,
+    CASE WHEN unit_price IS NULL THEN 'unit_price missing' END,
+    CASE WHEN isnan(unit_price) OR unit_price = 'Infinity'::DOUBLE THEN 'unit_price not a finite number' END,
+    CASE WHEN unit_price < 0 THEN 'unit_price negative' END], lambda x: x IS NOT NULL)) AS rule
+  FROM bronze_orders)
+GROUP BY ingest_ds, rule"""
+
+
 def silver_rows_per_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows and distinct orders per order date."""
     return audits.silver_rows_per_order_date(read_input(spark, tables_dir, "silver_state"))
