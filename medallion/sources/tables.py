@@ -137,9 +137,20 @@ class Warehouse:
             .partitionBy(table.partition_column)
             .parquet(self.path(table))
         )
-        for value in named:
-            if value not in written:
-                self.clear_partition(table, value)
+        missing = [value for value in named if value not in written]
+        for value in self.existing_partitions(table, missing):
+            self.clear_partition(table, value)
+
+    def existing_partitions(self, table: TableSpec, values: Iterable[dt.date]) -> list[dt.date]:
+        """Which of ``values`` have data files in the table, from a file listing (no file is read)."""
+        wanted = sorted(set(values))
+        if not wanted:
+            return []
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(table))
+        if table.partition_column not in listing.columns:
+            return []
+        found = listing.select(table.partition_column).where(F.col(table.partition_column).cast("date").isin(wanted)).distinct().collect()
+        return sorted(r[0] if isinstance(r[0], dt.date) else dt.date.fromisoformat(str(r[0])) for r in found)
 
     def clear_partition(self, table: TableSpec, value: dt.date) -> None:
         """Empties one partition by overwriting its folder with no rows."""
