@@ -48,6 +48,16 @@ BRONZE_INGEST_JSON_SQL = f"""SELECT order_id, customer_id, product_id, quantity,
 FROM ({on_tables.parsed_lines_sql(f"dt = DATE '{RUN_DATE.isoformat()}'")})"""
 
 
+def quarantine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantines the invalid rows of every bronze load date; returns the quarantine table."""
+    wh = fresh_warehouse(spark, tables_dir, "quarantine", bronze="bronze_orders")
+    jobs.quarantine_all(wh, RUN_TIME)
+    return wh.read(schemas.QUARANTINE_ORDERS)
+
+
+QUARANTINE_ORDERS_SQL = on_tables.QUARANTINE_ORDERS_SQL
+
+
 def gold_refresh_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refreshes gold for order dates silver changed since the refresh date; returns the gold table."""
     wh = fresh_warehouse(spark, tables_dir, "gold-refresh", silver="silver_state")

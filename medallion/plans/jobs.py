@@ -105,6 +105,30 @@ def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
     return touched
 
 
+def write_quarantine(
+    wh: Warehouse, bronze: DataFrame, ingest_dates: list[dt.date], now: dt.datetime, on_null: str = ON_NULL_QUARANTINE
+) -> int:
+    """Replaces the quarantine partitions of ``ingest_dates`` with the invalid rows of ``bronze``.
+
+    A processed date without invalid rows is cleared. Returns the number of
+    quarantined rows.
+    """
+    bad = stage(quarantine_orders(bronze, now, on_null), "quarantine")
+    per_date = bad.groupBy("ingest_ds").count().collect()
+    wh.overwrite_partitions(
+        schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates, present=[r[0] for r in per_date]
+    )
+    return sum(r[1] for r in per_date)
+
+
+def quarantine_all(wh: Warehouse, now: dt.datetime, on_null: str = ON_NULL_QUARANTINE) -> int:
+    """Quarantines the invalid rows of every bronze load date."""
+    wh.ensure_all()
+    bronze = wh.read(schemas.BRONZE_ORDERS)
+    dates = _dates(bronze.select("ingest_ds"), "ingest_ds")
+    return write_quarantine(wh, bronze, dates, now, on_null)
+
+
 @dataclass(frozen=True)
 class SilverBuild:
     """What a silver build did: quarantined rows, upserted orders and touched order dates."""
@@ -124,12 +148,7 @@ def build_silver_for(
     """
     wh.ensure_all()
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
-    bad = stage(quarantine_orders(bronze, now, on_null), "quarantine")
-    per_date = bad.groupBy("ingest_ds").count().collect()
-    wh.overwrite_partitions(
-        schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates, present=[r[0] for r in per_date]
-    )
-    quarantined = sum(r[1] for r in per_date)
+    quarantined = write_quarantine(wh, bronze, ingest_dates, now, on_null)
     updates = stage(silver_updates(bronze, now), "silver-updates")
     touched = upsert_silver(wh, updates)
     upserted = updates.count()

@@ -31,7 +31,9 @@ def test_query_matches_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["bronze_ingest_json", "gold_refresh_incremental", "gold_full_rebuild", "route_batches"])
+@pytest.mark.parametrize(
+    "name", ["bronze_ingest_json", "quarantine_orders", "gold_refresh_incremental", "gold_full_rebuild", "route_batches"]
+)
 def test_writing_job_matches_sql(spark, name, folder):
     import os
 
