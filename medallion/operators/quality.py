@@ -159,6 +159,21 @@ def _gold_checks(tolerance: float) -> list[Column]:
     ]
 
 
+def check_not_empty(gold: DataFrame) -> DataFrame:
+    """The gold table holds at least one row."""
+    counts = gold.agg(F.count(F.lit(1)).alias("gold_rows"))
+    return _rows(counts, _check(GOLD_NOT_EMPTY, F.col("gold_rows"), F.col("gold_rows") > 0))
+
+
+def check_reconciles(gold: DataFrame, silver: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
+    """Total gold revenue is within ``tolerance`` of non-cancelled silver amounts (strictly)."""
+    earning = F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
+    s = silver.agg(
+        F.coalesce(F.sum(F.when(earning, as_decimal("amount", AMOUNT_DECIMAL))), F.lit(0)).alias("silver_revenue")
+    )
+    return _rows(_gold_totals(gold).crossJoin(s), _gold_checks(tolerance)[1])
+
+
 def gold_checks(gold: DataFrame, silver: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """Gold is not empty, and its revenue agrees with non-cancelled silver amounts.
 

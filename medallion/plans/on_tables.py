@@ -563,8 +563,7 @@ def _gold_over_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_gold_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold table computed over silver holds at least one row."""
-    silver = _silver(spark, tables_dir)
-    return quality.gold_checks(_gold_over_silver(spark, tables_dir), silver).where("check_name = 'gold not empty'")
+    return quality.check_not_empty(_gold_over_silver(spark, tables_dir))
 
 
 CHECK_GOLD_NOT_EMPTY_SQL = """SELECT 'gold not empty' AS check_name, CAST(count(*) AS DOUBLE) AS observed,
@@ -573,10 +572,7 @@ CHECK_GOLD_NOT_EMPTY_SQL = """SELECT 'gold not empty' AS check_name, CAST(count(
 
 def check_gold_reconciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold revenue agrees with non-cancelled silver amounts within one unit."""
-    silver = _silver(spark, tables_dir)
-    return quality.gold_checks(_gold_over_silver(spark, tables_dir), silver).where(
-        "check_name = 'gold revenue reconciles with silver'"
-    )
+    return quality.check_reconciles(_gold_over_silver(spark, tables_dir), _silver(spark, tables_dir))
 
 
 CHECK_GOLD_RECONCILES_SQL = f"""SELECT 'gold revenue reconciles with silver' AS check_name,
