@@ -144,26 +144,41 @@ def approx_distinct_orders_per_date(bronze: DataFrame, relative_sd: float = 0.01
 def order_versions(bronze: DataFrame) -> DataFrame:
     """Each order's delivery history: versions, valid versions, load span, and what changed.
 
-    Whether the status or the order date changed is read off the minimum and
-    maximum over the valid rows, which needs no distinct aggregation.
+    Rows are first folded per (order, load), which collapses repeats within
+    a load map-side; the per-order fold then counts loads as rows. Whether
+    the status (null counted as a value) or the order date changed is read
+    off the minimum and maximum over the valid rows, with no distinct
+    aggregation.
     """
     valid = is_valid_order()
     status_value = F.when(valid, F.struct(F.col("status")))
     order_day = F.when(valid, utc_date("order_ts"))
-    grouped = bronze.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_if(valid).alias("valid_versions"),
+    per_load = (
+        bronze.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "ingest_ds", "_ingested_at")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(valid).alias("_valid"),
+            F.min(status_value).alias("_status_lo"),
+            F.max(status_value).alias("_status_hi"),
+            F.min(order_day).alias("_day_lo"),
+            F.max(order_day).alias("_day_hi"),
+        )
+    )
+    grouped = per_load.groupBy("order_id").agg(
+        F.sum("_rows").alias("versions"),
+        F.sum("_valid").alias("valid_versions"),
         F.min("ingest_ds").alias("first_ingest_ds"),
         F.max("ingest_ds").alias("last_ingest_ds"),
-        F.count_distinct(F.struct("ingest_ds", "_ingested_at")).alias("loads"),
-        F.min(status_value).alias("_status_lo"),
-        F.max(status_value).alias("_status_hi"),
-        F.min(order_day).alias("_day_lo"),
-        F.max(order_day).alias("_day_hi"),
+        F.count(F.lit(1)).alias("loads"),
+        F.min("_status_lo").alias("_status_lo"),
+        F.max("_status_hi").alias("_status_hi"),
+        F.min("_day_lo").alias("_day_lo"),
+        F.max("_day_hi").alias("_day_hi"),
     )
     return grouped.select(
         "order_id",
-        "versions",
+        F.col("versions").cast("bigint").alias("versions"),
         F.col("valid_versions").cast("bigint").alias("valid_versions"),
         "first_ingest_ds",
         "last_ingest_ds",
