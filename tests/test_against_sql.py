@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from medallion.plans import on_tables
-from tests.oracle import compare, duckdb_over
+from tests.sql_check import compare, duckdb_over
 
 NAMES = sorted(
     n
