@@ -78,3 +78,21 @@ def test_monitor_counts_every_row_once(spark, workdir, sf0001):
     monitor.start_monitor(bronze_stream(spark, inbox, max_files_per_trigger=1), out, ckpt).awaitTermination()
     got = ordered(monitor.read_monitor(spark, out).collect())
     assert got == ordered(audits.quarantine_rate_per_ingest_date(src).collect())
+
+
+def test_raw_json_files_land_with_their_folder_date_and_file(spark, workdir):
+    # Made-up landing files; the third line of the first file is deliberately not JSON.
+    files = {"2025-01-01": ['{"order_id": "A", "quantity": 1}', "", "not json"], "2025-01-02": ['{"order_id": "B"}']}
+    for d, text in files.items():
+        os.makedirs(os.path.join(workdir, "in", f"dt={d}"))
+        with open(os.path.join(workdir, "in", f"dt={d}", "part-0.json"), "w") as out:
+            out.write("\n".join(text) + "\n")
+    from medallion.streaming.sources import landing_files_stream
+
+    stream = landing_files_stream(spark, os.path.join(workdir, "in"))
+    landing.start_landing(stream, os.path.join(workdir, "bronze"), os.path.join(workdir, "ckpt")).awaitTermination()
+    got = sorted(
+        (r["order_id"] or "", str(r["ingest_ds"]), r["_source"].rsplit("/", 2)[-2])
+        for r in spark.read.parquet(os.path.join(workdir, "bronze")).collect()
+    )
+    assert got == [("", "2025-01-01", "dt=2025-01-01"), ("A", "2025-01-01", "dt=2025-01-01"), ("B", "2025-01-02", "dt=2025-01-02")]
