@@ -182,8 +182,7 @@ def refresh_gold(wh: Warehouse, ds: dt.date, now: dt.datetime, also: Iterable[dt
 def rebuild_gold(wh: Warehouse, now: dt.datetime) -> None:
     """Rewrites the whole gold table from all of silver."""
     wh.ensure_all()
-    rows = stage(daily_product_sales(wh.read(schemas.SILVER_ORDERS), now), "gold-rebuild")
-    wh.replace_all(schemas.GOLD_DAILY_PRODUCT_SALES, rows)
+    wh.replace_all(schemas.GOLD_DAILY_PRODUCT_SALES, daily_product_sales(wh.read(schemas.SILVER_ORDERS), now))
 
 
 def gate_report(wh: Warehouse, ds: dt.date) -> DataFrame:
