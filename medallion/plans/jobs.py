@@ -357,9 +357,13 @@ def daily_run(
     source: str | None = None,
     compact: bool = True,
     raise_on_gate: bool = True,
+    metadata: tuple[DataFrame, DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """One scheduled day: land, build silver, refresh gold, gate, then compact if the gate passed.
+    """One scheduled day: land, build silver, refresh gold, gate, then maintain if the gate passed.
 
+    Maintenance compacts each table's fragmented partitions and, when table
+    metadata (snapshots, data files, file references) is given, counts per
+    table the snapshots to expire and orphan files to remove, in that order.
     Returns a step report (step, item, value). When a check fails, every
     check is reported and maintenance does not run; with ``raise_on_gate``
     the run then fails naming the failed checks.
@@ -389,6 +393,13 @@ def daily_run(
     if compact:
         for table in schemas.LAKEHOUSE_TABLES:
             report.append(("maintenance", f"{table.name} partitions compacted", float(len(compact_table(wh, table)))))
+    if metadata is not None:
+        snapshots, data_files, file_refs = metadata
+        planned = maintenance.maintenance_report(snapshots, data_files, file_refs, ds).collect()
+        for r in sorted(planned, key=lambda r: r["table_name"]):
+            report.append(("maintenance", f"{r['table_name']} partitions to compact", float(r["partitions_to_compact"])))
+            report.append(("maintenance", f"{r['table_name']} snapshots to expire", float(r["snapshots_expired"])))
+            report.append(("maintenance", f"{r['table_name']} orphan files", float(r["orphan_files"])))
     return wh.spark.createDataFrame(report, "step string, item string, value double")
 
 
