@@ -26,6 +26,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def as_date(value: dt.date | str) -> dt.date:
+    """A run date given as a date or as ISO text (YYYY-MM-DD); anything else is an error."""
+    if isinstance(value, dt.datetime):
+        raise TypeError(f"a run date is a calendar date, not a time: {value!r}")
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value).strip())
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC."""
     micros = F.unix_micros(_col(ts))
@@ -34,11 +43,24 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_midnight(day: Column | str | dt.date) -> Column:
-    """Timestamp of 00:00:00 UTC on a date."""
-    d = F.lit(day) if isinstance(day, dt.date) else _col(day)
+    """Timestamp of 00:00:00 UTC on a date: a date, ISO date text, a date column or its name."""
+    if isinstance(day, Column):
+        d = day
+    elif isinstance(day, str) and not _is_iso_date(day):
+        d = F.col(day)
+    else:
+        d = F.lit(as_date(day))
     return F.timestamp_micros(F.unix_date(d).cast("bigint") * F.lit(MICROS_PER_DAY))
 
 
+def _is_iso_date(text: str) -> bool:
+    try:
+        dt.date.fromisoformat(text)
+    except ValueError:
+        return False
+    return True
+
+
 def to_utc(moment: dt.datetime) -> dt.datetime:
     """A timezone-aware UTC datetime; a naive one is read as UTC."""
     if moment.tzinfo is None:
@@ -56,8 +78,9 @@ def timestamp_literal(moment: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def date_minus_days(day: dt.date, days: int) -> Column:
+def date_minus_days(day: dt.date | str, days: int) -> Column:
     """Timestamp of ``day`` 00:00:00 UTC minus ``days`` days."""
+    day = as_date(day)
     return F.timestamp_micros(
         F.lit((day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY - days * MICROS_PER_DAY)
     )

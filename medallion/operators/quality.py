@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from medallion import schemas
 from medallion.functions.money import AMOUNT_DECIMAL, as_decimal
+from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
 from medallion.operators.sales import CANCELLED
 
@@ -66,7 +67,7 @@ def _rows(aggregated: DataFrame, *checks: Column) -> DataFrame:
 
 
 def _bronze_day(bronze: DataFrame, ds: dt.date) -> DataFrame:
-    return bronze.where(F.col("ingest_ds") == F.lit(ds)).agg(
+    return bronze.where(F.col("ingest_ds") == F.lit(as_date(ds))).agg(
         F.count(F.lit(1)).alias("bronze"), F.count_if(~is_valid_order()).alias("bad")
     )
 
@@ -82,7 +83,7 @@ def _ratio(bronze_rows: Column, bad_rows: Column, limit: float) -> Column:
 
 def check_partition_has_rows(bronze: DataFrame, ds: dt.date, name: str = BRONZE_HAS_ROWS) -> DataFrame:
     """Rows of the run date, any validity; passes when there is at least one."""
-    counts = bronze.where(F.col("ingest_ds") == F.lit(ds)).agg(F.count(F.lit(1)).alias("n"))
+    counts = bronze.where(F.col("ingest_ds") == F.lit(as_date(ds))).agg(F.count(F.lit(1)).alias("n"))
     return _rows(counts, _has_rows(F.col("n"), name))
 
 
@@ -138,7 +139,7 @@ def check_quarantine_ratio(
     if quarantine is None:
         counts = _bronze_day(bronze, ds)
     else:
-        day = F.col("ingest_ds") == F.lit(ds)
+        day = F.col("ingest_ds") == F.lit(as_date(ds))
         b = bronze.where(day).agg(F.count(F.lit(1)).alias("bronze"))
         counts = b.crossJoin(quarantine.where(day).agg(F.count(F.lit(1)).alias("bad")))
     return _rows(counts, _ratio(F.col("bronze"), F.col("bad"), limit))
@@ -200,7 +201,7 @@ def quality_report(
     if quarantine is None:
         day = _bronze_day(bronze, ds)
     else:
-        on_day = F.col("ingest_ds") == F.lit(ds)
+        on_day = F.col("ingest_ds") == F.lit(as_date(ds))
         day = bronze.where(on_day).agg(F.count(F.lit(1)).alias("bronze")).crossJoin(
             quarantine.where(on_day).agg(F.count(F.lit(1)).alias("bad"))
         )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.functions.time import timestamp_literal
+from medallion.functions.time import as_date, timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
 from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
@@ -43,6 +43,7 @@ def stamp_lineage(rows: DataFrame, ds: dt.date, now: dt.datetime, source: str) -
 
 def land_bronze(wh: Warehouse, ds: dt.date, orders: DataFrame, now: dt.datetime, source: str) -> int:
     """Replaces the ``ds`` partition of bronze with ``orders`` and returns the landed row count."""
+    ds = as_date(ds)
     wh.ensure_all()
     rows = conform_to_schema(stamp_lineage(orders, ds, now, source), schemas.BRONZE)
     wh.overwrite_partitions(schemas.BRONZE_ORDERS, rows, partitions=[ds])
@@ -60,6 +61,7 @@ def ingest_bronze(
     wh: Warehouse, ds: dt.date, now: dt.datetime, source_path: str | None = None, generated_rows: int = 10_000
 ) -> int:
     """Lands the JSON-lines files under ``source_path`` for ``ds``, or generated orders without a path."""
+    ds = as_date(ds)
     if source_path:
         lines = read_landing_files(wh.spark, source_path)
         return ingest_bronze_lines(wh, ds, lines, now, source_path)
@@ -158,6 +160,7 @@ def build_silver_for(
 
 def build_silver(wh: Warehouse, ds: dt.date, now: dt.datetime, on_null: str = ON_NULL_QUARANTINE) -> SilverBuild:
     """The daily silver build for load date ``ds``."""
+    ds = as_date(ds)
     return build_silver_for(wh, [ds], now, on_null)
 
 
@@ -167,6 +170,7 @@ def refresh_gold(wh: Warehouse, ds: dt.date, now: dt.datetime, also: Iterable[dt
     Each changed date is recomputed over all its silver rows, and a changed
     date left without silver rows has its gold partition cleared.
     """
+    ds = as_date(ds)
     wh.ensure_all()
     silver = wh.read(schemas.SILVER_ORDERS)
     dates = _dates(with_extra_dates(changed_order_dates(silver, ds), also), "order_date")
@@ -198,6 +202,7 @@ def gate_report(wh: Warehouse, ds: dt.date) -> DataFrame:
 
 def run_quality_gate(wh: Warehouse, ds: dt.date) -> list[tuple[str, float | None, bool]]:
     """Reports all seven checks, then raises naming every failed one."""
+    ds = as_date(ds)
     rows = [(r["check_name"], r["observed"], bool(r["passed"])) for r in gate_report(wh, ds).collect()]
     for name, observed, ok in rows:
         log.warning("DQ %-40s %s (%s)", name, "PASS" if ok else "FAIL", observed)
@@ -368,6 +373,7 @@ def daily_run(
     check is reported and maintenance does not run; with ``raise_on_gate``
     the run then fails naming the failed checks.
     """
+    ds = as_date(ds)
     if lines is not None:
         landed = ingest_bronze_lines(wh, ds, lines, now, source or "lines")
     else:

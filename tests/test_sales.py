@@ -55,3 +55,9 @@ def test_changed_dates_have_no_upper_bound(spark):
     assert dates(day("2025-01-04")) == [day("2025-01-03")]
     assert dates(day("2025-02-01")) == []
     assert sales.changed_date_rows(s, day("2025-01-04")).count() == 2
+
+
+def test_run_dates_may_be_given_as_text(spark):
+    s = silver(spark, [silver_row("A", order_date="2025-01-03", updated_at="2025-01-04 00:00:00")])
+    assert sales.changed_order_dates(s, "2025-01-04").count() == 1
+    assert sales.changed_order_dates(s, "2025-01-05").count() == 0
