@@ -43,9 +43,10 @@ RECONCILE_TOLERANCE = 1.0
 class QualityGateFailed(RuntimeError):
     """Raised after reporting, naming every failed check."""
 
-    def __init__(self, failed: list[str]):
+    def __init__(self, failed: list[str], results: list[tuple[str, float | None, bool]] | None = None):
         super().__init__(f"data quality failed: {failed}")
         self.failed = failed
+        self.results = results or []
 
 
 def _check(name: str, observed: Column, passed: Column) -> Column:
@@ -229,5 +230,5 @@ def enforce(report: DataFrame) -> list[tuple[str, float | None, bool]]:
     rows = [(r["check_name"], r["observed"], bool(r["passed"])) for r in report.collect()]
     failed = [name for name, _, ok in rows if not ok]
     if failed:
-        raise QualityGateFailed(failed)
+        raise QualityGateFailed(failed, rows)
     return rows

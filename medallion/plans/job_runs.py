@@ -106,7 +106,8 @@ def daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, tables_dir, "daily-run")
     lines = read_input(spark, tables_dir, "landing_lines").where(F.col("dt") == F.lit(RUN_DATE))
     source = f"landing_lines/dt={RUN_DATE.isoformat()}"
-    return jobs.daily_run(wh, RUN_DATE, RUN_TIME, lines=lines, source=source, raise_on_gate=False)
+    metadata = tuple(read_input(spark, tables_dir, t) for t in ("table_snapshots", "data_files", "file_refs"))
+    return jobs.daily_run(wh, RUN_DATE, RUN_TIME, lines=lines, source=source, raise_on_gate=False, metadata=metadata)
 
 
 def route_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

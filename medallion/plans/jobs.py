@@ -208,7 +208,7 @@ def run_quality_gate(wh: Warehouse, ds: dt.date) -> list[tuple[str, float | None
         log.warning("DQ %-40s %s (%s)", name, "PASS" if ok else "FAIL", observed)
     failed = [name for name, _, ok in rows if not ok]
     if failed:
-        raise quality.QualityGateFailed(failed)
+        raise quality.QualityGateFailed(failed, rows)
     return rows
 
 
@@ -390,10 +390,10 @@ def daily_run(
     try:
         checks = run_quality_gate(wh, ds)
         report += [("quality", name, 1.0) for name, _, _ in checks]
-    except quality.QualityGateFailed:
+    except quality.QualityGateFailed as failed:
         if raise_on_gate:
             raise
-        report += [("quality", r["check_name"], 1.0 if r["passed"] else 0.0) for r in gate_report(wh, ds).collect()]
+        report += [("quality", name, 1.0 if ok else 0.0) for name, _, ok in failed.results]
         report.append(("maintenance", "skipped: quality gate failed", 1.0))
         return wh.spark.createDataFrame(report, "step string, item string, value double")
     if compact:
