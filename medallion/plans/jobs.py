@@ -13,10 +13,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.functions.time import as_date, timestamp_literal
+from medallion.functions.time import as_date, epoch_micros, timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
 from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
@@ -75,18 +76,57 @@ def ingest_bronze(
 # 40 bytes each); beyond it the join shuffles both sides on order_id.
 BROADCAST_KEYS_MAX = 5_000_000
 
+MANIFEST_SCHEMA = "order_date date, keeps_rows boolean"
 
-def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
-    """Upserts silver rows (unique by order_id, normally staged) and returns the order dates it touched.
+
+@dataclass(frozen=True)
+class PendingUpsert:
+    """A computed upsert not yet swapped in: merged rows of the touched dates, and where its record is kept."""
+
+    rows: DataFrame
+    touched: list[dt.date]
+    present: list[dt.date]
+    folder: str | None = None
+    attempt: int = 0
+
+
+APPLIED_SCHEMA = "attempt int"
+
+
+def _read_or_none(wh: Warehouse, schema: str, path: str) -> list | None:
+    try:
+        return wh.spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException:
+        return None
+
+
+def prepare_upsert(wh: Warehouse, updates: DataFrame, run_key: str | None = None) -> PendingUpsert:
+    """Computes an upsert of silver rows (unique by order_id, normally staged).
 
     One pass over silver's two key columns finds, per order date, whether an
     update replaces any of its rows and whether any row stays; the update
     keys are broadcast when their count is small enough, so silver is not
     shuffled. Touched dates are those of the updates and of the rows they
     replace, so an order that moved date leaves its old partition. Only the
-    touched partitions are then read, merged and rewritten, and a touched
-    date left without rows is cleared.
+    touched partitions are read and merged.
+
+    With a ``run_key`` each attempt keeps its merged rows and a manifest of
+    the touched dates under the warehouse, and applied attempts are
+    recorded. An attempt that was prepared but never applied (the run
+    stopped while swapping partitions) is completed from that same result
+    instead of being recomputed from a half-rewritten table; otherwise a
+    fresh attempt is computed.
     """
+    base = f"{wh.root}/_pending/{schemas.SILVER_ORDERS.name}/{run_key}" if run_key else None
+    attempt = 0
+    if base:
+        attempt = len(_read_or_none(wh, APPLIED_SCHEMA, f"{base}/applied") or [])
+        manifest = _read_or_none(wh, MANIFEST_SCHEMA, f"{base}/{attempt}/manifest")
+        if manifest is not None:
+            rows = wh.spark.read.schema(schemas.SILVER).parquet(f"{base}/{attempt}/rows")
+            touched = sorted(r[0] for r in manifest)
+            present = sorted(r[0] for r in manifest if r[1])
+            return PendingUpsert(rows, touched, present, base, attempt)
     silver = wh.read(schemas.SILVER_ORDERS)
     updates_rows = updates.count()
     keys = updates.select("order_id", F.lit(True).alias("_hit"))
@@ -101,13 +141,34 @@ def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
     )
     incoming = set(_dates(updates, "order_date"))
     touched = sorted(incoming | {r["order_date"] for r in per_date if r["replaced"]})
-    if not touched:
-        return []
-    present = incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched}
-    affected = wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(touched))
+    present = sorted(incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched})
+    affected = silver.where(F.col("order_date").isin(touched))
     merged = merge_upsert(affected, updates, updates_rows=updates_rows)
-    wh.overwrite_partitions(schemas.SILVER_ORDERS, merged, partitions=touched, present=present)
-    return touched
+    if not base:
+        return PendingUpsert(merged, touched, present)
+    folder = f"{base}/{attempt}"
+    merged.write.mode("overwrite").parquet(f"{folder}/rows")
+    marks = [(d, d in present) for d in touched]
+    wh.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/manifest")
+    rows = wh.spark.read.schema(schemas.SILVER).parquet(f"{folder}/rows")
+    return PendingUpsert(rows, touched, present, base, attempt)
+
+
+def apply_upsert(wh: Warehouse, pending: PendingUpsert) -> list[dt.date]:
+    """Swaps the touched silver partitions for the merged rows; a date left without rows is cleared."""
+    if pending.touched:
+        wh.overwrite_partitions(
+            schemas.SILVER_ORDERS, pending.rows, partitions=pending.touched, present=pending.present
+        )
+    if pending.folder:
+        done = wh.spark.createDataFrame([(pending.attempt,)], APPLIED_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{pending.folder}/applied")
+    return pending.touched
+
+
+def upsert_silver(wh: Warehouse, updates: DataFrame, run_key: str | None = None) -> list[dt.date]:
+    """Upserts silver rows (unique by order_id) and returns every order date it touched."""
+    return apply_upsert(wh, prepare_upsert(wh, updates, run_key))
 
 
 def write_quarantine(
@@ -155,7 +216,8 @@ def build_silver_for(
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
     quarantined = write_quarantine(wh, bronze, ingest_dates, now, on_null)
     updates = stage(silver_updates(bronze, now), "silver-updates")
-    touched = upsert_silver(wh, updates)
+    run_key = f"{ingest_dates[0].isoformat()}_{ingest_dates[-1].isoformat()}_{epoch_micros(now)}" if ingest_dates else None
+    touched = upsert_silver(wh, updates, run_key)
     upserted = updates.count()
     log.warning("silver merged for %s; quarantined=%d", ingest_dates, quarantined)
     return SilverBuild(quarantined=quarantined, upserted=upserted, touched_dates=touched)

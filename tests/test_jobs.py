@@ -147,3 +147,38 @@ def test_ensure_keeps_rows_and_reads_empty_tables(spark, workdir):
     got = {r["table_name"]: (r["column_count"], r["row_count"]) for r in jobs.describe_tables(wh).collect()}
     assert got == {"bronze.orders": (10, 1), "silver.orders": (10, 0), "silver.orders_quarantine": (10, 0),
                    "gold.daily_product_sales": (8, 0)}
+
+
+def test_a_build_stopped_while_swapping_partitions_resumes_to_a_clean_result(spark, workdir):
+    from tests.helpers import silver as silver_rows
+    from tests.helpers import silver_row
+
+    def seeded(name):
+        wh = Warehouse(spark, os.path.join(workdir, name))
+        wh.replace_all(schemas.SILVER_ORDERS, silver_rows(spark, [
+            silver_row("X", order_date="2025-01-01", order_ts="2025-01-01 10:00:00"),
+            silver_row("X", order_date="2025-01-03", order_ts="2025-01-03 10:00:00"),
+            silver_row("Y", order_date="2025-01-03", order_ts="2025-01-03 11:00:00"),
+        ]))
+        land(wh, D2, [order("X", order_ts="2025-01-02 09:00:00", ingest_ds="2025-01-02", quantity=5)])
+        return wh
+
+    clean = seeded("clean")
+    jobs.build_silver(clean, D2, NOW)
+
+    stopped = seeded("stopped")
+    bronze_day = stopped.scan_partition(schemas.BRONZE_ORDERS, D2)
+    updates = jobs.stage(cleanse.silver_updates(bronze_day, NOW))
+    key = f"{D2.isoformat()}_{D2.isoformat()}_{jobs.epoch_micros(NOW)}"
+    pending = jobs.prepare_upsert(stopped, updates, key)
+    assert pending.touched == [D1, D2, D3]
+    first = pending.rows.where(F.col("order_date") == F.lit(D1))
+    stopped.overwrite_partitions(schemas.SILVER_ORDERS, first, partitions=[D1], present=[])
+    jobs.build_silver(stopped, D2, NOW)
+
+    cols = schemas.column_names(schemas.SILVER)
+    want = rows_of(clean.read(schemas.SILVER_ORDERS), *cols)
+    assert [(r[0], r[3], r[8]) for r in want] == [("X", 5, D2), ("X", 5, D2), ("Y", 1, D3)]
+    assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == want
+    jobs.build_silver(stopped, D2, NOW)
+    assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == want
