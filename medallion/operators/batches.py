@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from medallion.functions.money import decimal_literal, round_half_up
 
+# Record labels and the two loads a batch can be routed to.
 HIGH_VALUE = "HIGH_VALUE"
 NORMAL = "NORMAL"
 LOAD_HIGH_VALUE = "load_high_value"

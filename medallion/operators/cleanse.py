@@ -13,6 +13,7 @@ from medallion.functions.money import line_amount
 from medallion.functions.time import timestamp_literal, utc_date
 from medallion.functions.validity import ON_NULL_QUARANTINE, is_quarantined, is_valid_order
 
+# Reason recorded on every quarantined row.
 QUARANTINE_REASON = "failed validation"
 
 # Order in which versions of one order are compared: the later load wins, then

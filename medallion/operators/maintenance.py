@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from medallion.functions.time import date_minus_days
 
+# Maintenance defaults: 128 MiB target files, compaction from 5 small files,
+# snapshots kept 7 days and at least the newest 5 per table, orphan files
+# removed once older than 3 days; files under a metadata folder are never
+# orphan candidates.
 TARGET_FILE_BYTES = 134_217_728
 MIN_INPUT_FILES = 5
 RETAIN_DAYS = 7

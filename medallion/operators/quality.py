@@ -17,6 +17,7 @@ from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
 from medallion.operators.sales import CANCELLED
 
+# Check names as reported by the gate.
 BRONZE_HAS_ROWS = "bronze has rows for ds"
 SILVER_UNIQUE = "silver order_id unique"
 SILVER_NO_NULL_KEYS = "silver no null keys"
@@ -36,6 +37,8 @@ GATE_CHECKS = (
     GOLD_RECONCILES,
 )
 
+# The quarantined share must stay under 5%; gold and silver revenue must agree
+# within one currency unit.
 QUARANTINE_LIMIT = 0.05
 RECONCILE_TOLERANCE = 1.0
 
