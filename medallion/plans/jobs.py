@@ -88,6 +88,7 @@ class PendingUpsert:
     present: list[dt.date]
     folder: str | None = None
     attempt: int = 0
+    updates_rows: int | None = None
 
 
 APPLIED_SCHEMA = "attempt int"
@@ -128,7 +129,8 @@ def prepare_upsert(wh: Warehouse, updates: DataFrame, run_key: str | None = None
             present = sorted(r[0] for r in manifest if r[1])
             return PendingUpsert(rows, touched, present, base, attempt)
     silver = wh.read(schemas.SILVER_ORDERS)
-    updates_rows = updates.count()
+    incoming_counts = updates.groupBy("order_date").count().collect()
+    updates_rows = sum(r[1] for r in incoming_counts)
     keys = updates.select("order_id", F.lit(True).alias("_hit"))
     if updates_rows <= BROADCAST_KEYS_MAX:
         keys = F.broadcast(keys)
@@ -139,19 +141,19 @@ def prepare_upsert(wh: Warehouse, updates: DataFrame, run_key: str | None = None
         .agg(F.max("_hit").alias("replaced"), F.count_if(F.col("_hit").isNull()).alias("kept"))
         .collect()
     )
-    incoming = set(_dates(updates, "order_date"))
+    incoming = {r[0] for r in incoming_counts if r[0] is not None}
     touched = sorted(incoming | {r["order_date"] for r in per_date if r["replaced"]})
     present = sorted(incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched})
     affected = silver.where(F.col("order_date").isin(touched))
     merged = merge_upsert(affected, updates, updates_rows=updates_rows)
     if not base:
-        return PendingUpsert(merged, touched, present)
+        return PendingUpsert(merged, touched, present, updates_rows=updates_rows)
     folder = f"{base}/{attempt}"
     merged.write.mode("overwrite").parquet(f"{folder}/rows")
     marks = [(d, d in present) for d in touched]
     wh.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/manifest")
     rows = wh.spark.read.schema(schemas.SILVER).parquet(f"{folder}/rows")
-    return PendingUpsert(rows, touched, present, base, attempt)
+    return PendingUpsert(rows, touched, present, base, attempt, updates_rows)
 
 
 def apply_upsert(wh: Warehouse, pending: PendingUpsert) -> list[dt.date]:
@@ -217,8 +219,9 @@ def build_silver_for(
     quarantined = write_quarantine(wh, bronze, ingest_dates, now, on_null)
     updates = stage(silver_updates(bronze, now), "silver-updates")
     run_key = f"{ingest_dates[0].isoformat()}_{ingest_dates[-1].isoformat()}_{epoch_micros(now)}" if ingest_dates else None
-    touched = upsert_silver(wh, updates, run_key)
-    upserted = updates.count()
+    pending = prepare_upsert(wh, updates, run_key)
+    touched = apply_upsert(wh, pending)
+    upserted = pending.updates_rows if pending.updates_rows is not None else updates.count()
     log.warning("silver merged for %s; quarantined=%d", ingest_dates, quarantined)
     return SilverBuild(quarantined=quarantined, upserted=upserted, touched_dates=touched)
 
