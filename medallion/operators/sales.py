@@ -83,3 +83,37 @@ def refresh_daily_product_sales(
     """Gold rows of the changed dates, recomputed over all silver rows of those dates."""
     dates = with_extra_dates(changed_order_dates(silver, ds), also)
     return daily_product_sales(restrict_to_dates(silver, dates), now)
+
+
+def gold_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How gold figures change between two silver states, per (order_date, product_id).
+
+    ``before`` and ``after`` are gold tables (daily_product_sales). A group
+    present on one side only counts as zero orders and revenue on the other.
+    Only groups whose orders, units, revenue or cancellations changed are
+    kept. One full outer join on the group key; both sides are already one
+    row per key, so no key can be hot.
+    """
+    key = ["order_date", "product_id"]
+    measures = ["orders", "units", "revenue", "cancelled_orders"]
+    b = before.select(*key, *[F.col(m).alias(f"{m}_before") for m in measures])
+    a = after.select(*key, *[F.col(m).alias(f"{m}_after") for m in measures])
+    joined = b.join(a, [b[k].eqNullSafe(a[k]) for k in key], "full_outer").select(
+        *[F.coalesce(b[k], a[k]).alias(k) for k in key],
+        *[F.coalesce(F.col(f"{m}_{side}"), F.lit(0)).alias(f"{m}_{side}") for m in measures for side in ("before", "after")],
+    )
+    changed = None
+    for m in measures:
+        diff = F.col(f"{m}_before") != F.col(f"{m}_after")
+        changed = diff if changed is None else changed | diff
+    return joined.where(changed).select(
+        *key,
+        F.col("orders_before").cast("bigint").alias("orders_before"),
+        F.col("orders_after").cast("bigint").alias("orders_after"),
+        F.col("revenue_before").cast("double").alias("revenue_before"),
+        F.col("revenue_after").cast("double").alias("revenue_after"),
+        F.round(F.col("revenue_after").cast("decimal(20,2)") - F.col("revenue_before").cast("decimal(20,2)"), 2)
+        .cast("double")
+        .alias("revenue_change"),
+        (F.col("cancelled_orders_after") - F.col("cancelled_orders_before")).cast("bigint").alias("cancelled_change"),
+    )

@@ -173,6 +173,30 @@ def daily_product_sales_from_bronze(spark: SparkSession, tables_dir: str) -> Dat
 DAILY_PRODUCT_SALES_FROM_BRONZE_SQL = _sales_sql(DERIVED_NEWEST_SQL)
 
 
+def gold_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold figures that change when every landed bronze order is applied to silver."""
+    silver = read_input(spark, tables_dir, "silver_state")
+    updated = cleanse.merge_upsert(silver, cleanse.silver_updates(read_input(spark, tables_dir, "bronze_orders"), RUN_TIME))
+    return sales.gold_corrections(sales.daily_product_sales(silver, RUN_TIME), sales.daily_product_sales(updated, RUN_TIME))
+
+
+def _gold_corrections_sql() -> str:
+    before = _sales_sql("SELECT * FROM silver_state")
+    after = _sales_sql(upserted_silver_sql())
+    return f"""
+SELECT coalesce(b.order_date, a.order_date) AS order_date, coalesce(b.product_id, a.product_id) AS product_id,
+  CAST(coalesce(b.orders, 0) AS BIGINT) AS orders_before, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders_after,
+  CAST(coalesce(b.revenue, 0) AS DOUBLE) AS revenue_before, CAST(coalesce(a.revenue, 0) AS DOUBLE) AS revenue_after,
+  CAST(round(CAST(coalesce(a.revenue, 0) AS DECIMAL(20,2)) - CAST(coalesce(b.revenue, 0) AS DECIMAL(20,2)), 2) AS DOUBLE)
+    AS revenue_change,
+  CAST(coalesce(a.cancelled_orders, 0) - coalesce(b.cancelled_orders, 0) AS BIGINT) AS cancelled_change
+FROM ({before}) b FULL OUTER JOIN ({after}) a
+  ON b.order_date IS NOT DISTINCT FROM a.order_date AND b.product_id IS NOT DISTINCT FROM a.product_id
+WHERE coalesce(b.orders, 0) <> coalesce(a.orders, 0) OR coalesce(b.units, 0) <> coalesce(a.units, 0)
+   OR coalesce(b.revenue, 0) <> coalesce(a.revenue, 0)
+   OR coalesce(b.cancelled_orders, 0) <> coalesce(a.cancelled_orders, 0)"""
+
+
 def changed_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dates whose silver rows were written since the refresh date."""
     return sales.changed_order_dates(read_input(spark, tables_dir, "silver_state"), CHANGES_SINCE)
@@ -705,3 +729,6 @@ SELECT t.table_name, CAST(coalesce(c.n, 0) AS BIGINT) AS partitions_to_compact,
   CAST(coalesce(e.n, 0) AS BIGINT) AS snapshots_expired, CAST(coalesce(o.n, 0) AS BIGINT) AS orphan_files
 FROM t LEFT JOIN c ON t.table_name = c.table_name LEFT JOIN e ON t.table_name = e.table_name
   LEFT JOIN o ON t.table_name = o.table_name"""
+
+
+GOLD_CORRECTIONS_SQL = _gold_corrections_sql()
