@@ -31,12 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster session without it is an error, since a folder on one machine
     is not reachable from the executors.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="medallion-checkpoints-"))
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+        except Exception:
+            context = None
+        root = context.getCheckpointDir() if context is not None else None
+        if not root:
+            master = context.master if context is not None else spark.conf.get("spark.master", "")
+            if not master.startswith("local"):
+                raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder every executor can reach")
+            local = tempfile.mkdtemp(prefix="medallion-checkpoints-")
+            if context is not None:
+                context.setCheckpointDir(local)
+                root = context.getCheckpointDir()
+            else:
+                root = local
     return root.rstrip("/")
 
 
