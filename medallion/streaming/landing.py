@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medallion import schemas
 from medallion.functions.json import is_blank, order_fields
+from medallion.streaming.sources import with_trigger
 
 
 def landed_rows(lines: DataFrame) -> DataFrame:
@@ -24,7 +25,9 @@ def landed_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_landing(lines: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_landing(
+    lines: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
     """Appends landed rows to bronze, partitioned by load date, exactly once.
 
     The file sink commits each micro-batch in its log and the checkpoint
@@ -39,6 +42,4 @@ def start_landing(lines: DataFrame, bronze_path: str, checkpoint: str, available
         .partitionBy("ingest_ds")
         .outputMode("append")
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(bronze_path)
+    return with_trigger(writer, available_now, interval).start(bronze_path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from medallion.functions.validity import is_valid_order
 from medallion.operators.quality import QUARANTINE_LIMIT
+from medallion.streaming.sources import with_trigger
 
 MONITOR_SCHEMA = "ingest_ds date, bronze_rows bigint, quarantined_rows bigint"
 
@@ -25,7 +26,9 @@ def with_rate(counts: DataFrame, limit: float = QUARANTINE_LIMIT) -> DataFrame:
     return counts.select("ingest_ds", "bronze_rows", "quarantined_rows", ratio.alias("ratio"), (ratio < F.lit(limit)).alias("passed"))
 
 
-def start_monitor(bronze: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_monitor(
+    bronze: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
     """Keeps ``out_path`` holding the current counts of every load date seen so far.
 
     Each micro-batch rewrites the whole (date-sized) result, so replaying a
@@ -41,7 +44,7 @@ def start_monitor(bronze: DataFrame, out_path: str, checkpoint: str, available_n
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return with_trigger(writer, available_now, interval).start()
 
 
 def read_monitor(spark: SparkSession, out_path: str, limit: float = QUARANTINE_LIMIT) -> DataFrame:

@@ -23,7 +23,7 @@ from medallion.functions.validity import is_quarantined, is_valid_order
 from medallion.operators.cleanse import QUARANTINE_REASON, VERSION_ORDER, derive_order_fields
 from medallion.operators.sales import daily_product_sales
 from medallion.sources.tables import Warehouse, stage
-from medallion.streaming.sources import bronze_stream
+from medallion.streaming.sources import bronze_stream, with_trigger
 
 log = logging.getLogger("medallion")
 
@@ -72,6 +72,7 @@ def start_silver(
     quarantine: bool = True,
     refresh_gold: bool = False,
     available_now: bool = True,
+    interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Starts the quarantine and upsert queries over a bronze stream."""
     wh.ensure_all()
@@ -84,14 +85,14 @@ def start_silver(
             .partitionBy("ingest_ds")
             .outputMode("append")
         )
-        queries.append((q.trigger(availableNow=True) if available_now else q).start(wh.path(schemas.QUARANTINE_ORDERS)))
+        queries.append(with_trigger(q, available_now, interval).start(wh.path(schemas.QUARANTINE_ORDERS)))
     u = (
         newest_versions(bronze)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/upsert")
         .foreachBatch(_upsert_batch(wh, refresh_gold))
     )
-    queries.append((u.trigger(availableNow=True) if available_now else u).start())
+    queries.append(with_trigger(u, available_now, interval).start())
     return queries
 
 

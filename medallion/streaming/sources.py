@@ -42,3 +42,12 @@ def landing_files_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"), F.col("dt")
     )
+
+
+def with_trigger(writer, available_now: bool = True, interval: str | None = None):
+    """Runs to completion over what is there (``available_now``), or every ``interval`` ("1 minute")."""
+    if available_now:
+        return writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer
