@@ -182,3 +182,14 @@ def test_a_build_stopped_while_swapping_partitions_resumes_to_a_clean_result(spa
     assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == want
     jobs.build_silver(stopped, D2, NOW)
     assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == want
+
+
+def test_a_daily_run_that_passes_the_gate_maintains_the_tables(spark, workdir, sf0001):
+    wh = Warehouse(spark, workdir)
+    metadata = tuple(spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("table_snapshots", "data_files", "file_refs"))
+    report = {(r["step"], r["item"]): r["value"] for r in jobs.daily_run(wh, D1, NOW, metadata=metadata).collect()}
+    assert report[("bronze", "landed_rows")] == 10_000
+    assert report[("silver", "quarantined_rows")] == 0
+    assert all(v == 1.0 for (step, _), v in report.items() if step == "quality")
+    assert ("maintenance", "silver.orders partitions compacted") in report
+    assert any(item.endswith("snapshots to expire") for step, item in report if step == "maintenance")
