@@ -62,13 +62,21 @@ def ingest_bronze_lines(wh: Warehouse, ds: dt.date, lines: DataFrame, now: dt.da
 
 
 def ingest_bronze(
-    wh: Warehouse, ds: dt.date, now: dt.datetime, source_path: str | None = None, generated_rows: int = 10_000
+    wh: Warehouse,
+    ds: dt.date,
+    now: dt.datetime,
+    source_path: str | None = None,
+    generated_rows: int = 10_000,
+    source: str | None = None,
 ) -> int:
-    """Lands the JSON-lines files under ``source_path`` for ``ds``, or generated orders without a path."""
+    """Lands the JSON-lines files under ``source_path`` for ``ds``, or generated orders without a path.
+
+    ``_source`` records ``source`` when given, else the landing path.
+    """
     ds = as_date(ds)
     if source_path:
         lines = read_landing_files(wh.spark, source_path)
-        return ingest_bronze_lines(wh, ds, lines, now, source_path)
+        return ingest_bronze_lines(wh, ds, lines, now, source or source_path)
     return land_bronze(wh, ds, generate_orders(wh.spark, ds, generated_rows), now, SYNTHETIC_SOURCE)
 
 
