@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from medallion.plans import on_tables
+from medallion.plans import job_runs, on_tables, stream_runs
 from tests.sql_check import compare, duckdb_over
 
 NAMES = sorted(
@@ -30,17 +30,25 @@ def test_query_matches_sql(spark, name, folder):
     assert problem is None, problem
 
 
+def _with_sql(module):
+    return sorted(
+        n
+        for n, f in inspect.getmembers(module, inspect.isfunction)
+        if f.__module__ == module.__name__ and hasattr(module, n.upper() + "_SQL")
+    )
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
-    "name", ["bronze_ingest_json", "quarantine_orders", "gold_refresh_incremental", "gold_full_rebuild", "route_batches"]
+    "module, name",
+    [(job_runs, n) for n in _with_sql(job_runs)] + [(stream_runs, n) for n in _with_sql(stream_runs)],
 )
-def test_writing_job_matches_sql(spark, name, folder):
+def test_job_matches_sql(spark, module, name, folder):
     import os
 
-    from medallion.plans import job_runs
     from tests.conftest import tables_root
 
     tables_dir = os.path.join(tables_root(), folder)
-    df = getattr(job_runs, name)(spark, tables_dir)
-    problem = compare(df, duckdb_over(tables_dir), getattr(job_runs, name.upper() + "_SQL"))
+    df = getattr(module, name)(spark, tables_dir)
+    problem = compare(df, duckdb_over(tables_dir), getattr(module, name.upper() + "_SQL"))
     assert problem is None, problem
