@@ -15,6 +15,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,14 +154,28 @@ class Warehouse:
             self.clear_partition(table, value)
 
     def existing_partitions(self, table: TableSpec, values: Iterable[dt.date]) -> list[dt.date]:
-        """Which of ``values`` have data files in the table, from a file listing (no file is read)."""
+        """Which of ``values`` have data files in the table.
+
+        Only the named partition folders are listed (a glob over their
+        names), and no file is read.
+        """
         wanted = sorted(set(values))
         if not wanted:
             return []
-        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(table))
-        if table.partition_column not in listing.columns:
+        col = table.partition_column
+        pattern = f"{self.path(table)}/{col}={{{','.join(d.isoformat() for d in wanted)}}}"
+        try:
+            listing = (
+                self.spark.read.format("binaryFile")
+                .option("pathGlobFilter", "*.parquet")
+                .option("basePath", self.path(table))
+                .load(pattern)
+            )
+        except AnalysisException:
+            return []
+        if col not in listing.columns:
             return []
-        found = listing.select(table.partition_column).where(F.col(table.partition_column).cast("date").isin(wanted)).distinct().collect()
+        found = listing.select(col).distinct().collect()
         return sorted(r[0] if isinstance(r[0], dt.date) else dt.date.fromisoformat(str(r[0])) for r in found)
 
     def clear_partition(self, table: TableSpec, value: dt.date) -> None:
