@@ -30,6 +30,7 @@ IN_WORD = byte_table(lambda value: value not in b" \t\n\v\f\r")
 BAND_RATIO = 2.0
 PARTS_PER_GRAM = 0.33  # of the largest small set of a band
 SKETCH_WORDS = 16  # 64 bits each
+STAR_ROUNDS = 5
 BROADCAST_IDS = 4_000_000  # of 8 bytes; more are shuffled
 
 
@@ -150,17 +151,27 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (``node``, ``root``) of the sets that share signatures.
 
     ``members`` has ``signature`` and ``set_id``. A large group of near copies
-    has a great many links, of which few are needed. So each set is first
-    compared with one other of its signatures only. Then, for signatures whose
-    sets are still in several components, all pairs of sets across them are compared.
+    has a great many links, of which few are needed. So in each of a few rounds,
+    every signature names one of its sets at random, and each set is compared
+    with one such set of another component. Then, for signatures whose sets are
+    still in several components, all pairs of sets across them are compared.
     """
     facts = sets.select("set_id", F.struct("n", "sketch").alias("facts"))
     described = stage(members.join(facts, "set_id"), "members")
-    hubs = described.groupBy("signature").agg(F.min(F.struct("set_id", "facts")).alias("hub"))
-    possible = can_be_similar(F.col("facts"), F.col("hub.facts"), percent) & (F.col("set_id") != F.col("hub.set_id"))
-    stars = described.join(hubs, "signature").where(possible).groupBy("set_id").agg(F.min("hub.set_id").alias("b"))
-    links = stage(links_between(stars.withColumnRenamed("set_id", "a"), sets, percent), "star-links")
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    roots = described.select("set_id", F.col("set_id").alias("root")).limit(0)
+    links = described.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    for turn in range(STAR_ROUNDS):
+        placed = described.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        named = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "root", "facts")
+        hubs = placed.groupBy("signature").agg(F.min(named).alias("hub"))
+        possible = (F.col("root") != F.col("hub.root")) & can_be_similar(F.col("facts"), F.col("hub.facts"), percent)
+        stars = placed.join(hubs, "signature").where(possible).groupBy("set_id").agg(F.min(F.struct("hub.order", "hub.set_id")).alias("hub"))
+        pairs = stars.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
+        found = stage(links_between(pairs, sets, percent), "star-links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     placed = described.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
