@@ -17,7 +17,7 @@ from medallion.sources.tables import stage
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language: those that are null, empty or have no letters."""
     model = language_mix.learn_languages(docs)
-    judged = language_mix.identify_languages(docs.withColumn("judged_text", F.col("text")), model, "judged_text")
+    judged = language_mix.identify_languages(docs, model, keep=True)
     return judged.where(F.col("lang_pred") != language_mix.UNDETERMINED).select(*docs.columns)
 
 

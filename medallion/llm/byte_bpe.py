@@ -29,7 +29,7 @@ from medallion.llm.text_batches import map_texts
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The characters with Unicode's White_Space property.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 200_000
 REMEMBERED_PAIRS = 1 << 20  # a power of two
 NONE = -1
 

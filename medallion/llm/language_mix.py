@@ -75,7 +75,7 @@ class LanguageModel:
 
     def _fit(self, counts: np.ndarray, total: np.ndarray, shares: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
         for _ in range(steps):
-            mixed = shares @ self.chances
+            mixed = np.maximum(shares @ self.chances, 1e-30)
             shares = shares * ((counts / mixed) @ self.chances.T) / total
             shares = np.maximum(shares, 0) / np.maximum(shares.sum(axis=1, keepdims=True), 1e-30)
         return shares, (counts * np.log(np.maximum(shares @ self.chances, 1e-30))).sum(axis=1)
@@ -110,8 +110,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     return LanguageModel(languages, (chances / chances.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Replaces whole texts by ``lang_pred``, ``score`` and ``languages``.
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, text: str = "text", keep: bool = False
+) -> DataFrame:
+    """Replaces whole texts by ``lang_pred``, ``score`` and ``languages``; ``keep`` keeps the texts, too.
 
     ``lang_pred`` is the language with the largest share and ``score`` that share; ``languages``
     lists the selected set, largest share first. A text that is null or has no letters is
@@ -147,4 +149,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
 
         return identify
 
-    return map_texts(documents, text, results, start)
+    return map_texts(documents, text, results, start, keep)

@@ -23,7 +23,7 @@ from medallion.llm.text_batches import map_texts
 
 SPACE_MARK = "▁"  # stands for a space inside pieces
 NORMAL, USER_DEFINED, UNUSED = 1, 4, 5  # piece types of the model format
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 LONG_WORD = 100
 NO_RANK = np.iinfo(np.int32).max
 CODE_POINTS = 0x110000

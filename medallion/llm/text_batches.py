@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, text_index: int) -> Iterator[pa.RecordBatch]:
@@ -35,8 +35,9 @@ def map_texts(
     text: str,
     results: StructType,
     start: Callable[[], Callable[[list[str]], Iterable[pa.Array]]],
+    keep: bool = False,
 ) -> DataFrame:
-    """Replaces the column ``text`` by the columns ``results`` computed from it.
+    """Replaces the column ``text`` by the columns ``results`` computed from it; ``keep`` keeps the text, too.
 
     ``start`` runs once in each task and returns the function that turns a list
     of texts (null read as empty) into one array for each result column. The
@@ -48,13 +49,14 @@ def map_texts(
     if clash:
         raise ValueError(f"columns {sorted(clash)} exist already")
     ordered = rows.select(*(f"`{field.name}`" for field in kept), f"`{text}`")
-    schema = StructType(kept + results.fields)
+    schema = StructType(kept + [rows.schema[text]] * keep + results.fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
             for part in slices(batch, len(kept)):
                 texts = [value or "" for value in part.column(len(kept)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *compute(texts)], names=schema.names)
+                passed = part.columns if keep else part.columns[:-1]
+                yield pa.RecordBatch.from_arrays([*passed, *compute(texts)], names=schema.names)
 
     return ordered.mapInArrow(run, schema)
