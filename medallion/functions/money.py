@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # Decimal form of a stored double: Spark converts through the shortest
 # decimal text of the double, so 1.005 becomes exactly 1.005.
 PRICE_DECIMAL = "decimal(20,8)"
-# Decimal form of a stored amount (up to 10^12 with 6 decimals).
-AMOUNT_DECIMAL = "decimal(18,6)"
+# Decimal form of a stored amount: up to 10^20 with 6 decimals, and sums of 10^10 of them.
+AMOUNT_DECIMAL = "decimal(26,6)"
 
 
 def as_decimal(col: Column | str, decimal_type: str = PRICE_DECIMAL) -> Column:
@@ -26,6 +26,12 @@ def as_decimal(col: Column | str, decimal_type: str = PRICE_DECIMAL) -> Column:
     return c.try_cast(decimal_type)
 
 
+def amount_decimal(col: str) -> Column:
+    """The decimal value of a stored amount. Null, NaN and infinity give null; an amount too large stops the job."""
+    c = F.col(col)
+    return F.when(F.abs(c) < float("inf"), c.cast(AMOUNT_DECIMAL))
+
+
 def decimal_literal(value: float | str | Decimal) -> Column:
     """A decimal literal written exactly as given (``0.10`` stays ``0.10``)."""
     return F.lit(Decimal(str(value)))
@@ -51,13 +57,12 @@ def line_amount(quantity: Column | str, unit_price: Column | str, scale: int = 2
 def mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
     """Exact ``total / count`` rounded half up to ``scale`` decimals, as a double.
 
-    ``total`` is a decimal sum with at most 6 decimals. The mean is formed in
-    integer units of 10^-6, so no intermediate rounding can move a value
+    ``total`` is a decimal sum with at most 6 decimals. Quotient and remainder
+    are whole-number divisions, so no intermediate rounding can move a value
     across a half-way point, however many rows the group holds.
     """
-    unit = 10 ** (6 - scale)
-    micro = (total * F.lit(1_000_000)).cast("decimal(38,0)")
-    denominator = count.cast("decimal(20,0)") * F.lit(unit)
-    quotient = (F.abs(micro) * F.lit(2) + denominator) / (denominator * F.lit(2))
-    units = F.floor(quotient)
-    return F.when(count > 0, (F.signum(micro) * units.cast("double")) / F.lit(10**scale))
+    size = count.cast("decimal(12,0)")
+    scaled = F.abs(total) * F.lit(Decimal(10**scale))
+    rest = scaled % size
+    units = ((scaled - rest) / size).cast("decimal(32,0)") + F.when(rest * 2 >= size, 1).otherwise(0)
+    return F.when(count > 0, F.signum(total) * units.cast("double") / F.lit(10**scale))

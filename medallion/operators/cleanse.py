@@ -102,14 +102,7 @@ def silver_updates(bronze: DataFrame, now: dt.datetime) -> DataFrame:
     return derive_order_fields(latest_order_version(bronze), now)
 
 
-# Updates are broadcast to the upsert join when at most this many rows
-# (a silver row is about 100 bytes); beyond it both sides are shuffled.
-BROADCAST_UPDATES_MAX = 1_000_000
-
-
-def merge_upsert(
-    target: DataFrame, updates: DataFrame, key: str = "order_id", updates_rows: int | None = None
-) -> DataFrame:
+def merge_upsert(target: DataFrame, updates: DataFrame, key: str = "order_id") -> DataFrame:
     """Target rows after an upsert on ``key``, as SQL MERGE with update-all and insert-all.
 
     Every target row whose key occurs in ``updates`` is replaced by that
@@ -118,17 +111,14 @@ def merge_upsert(
     never matches. ``updates`` must be unique by key.
 
     Replacements are a left join of the target with the updates: the target
-    streams through, adaptive execution can split a key the target holds
-    many copies of, and the updates are broadcast when ``updates_rows``
-    shows they are small. Inserts are an anti join of the updates with the
-    target's distinct keys, which collapses copies map-side.
+    streams through, and adaptive execution can split a key the target holds
+    many copies of, or broadcast the updates by their measured size. Inserts
+    are an anti join with the keys that the updates and the target share.
     """
     others = [c for c in target.columns if c != key]
     incoming = updates.select(
         F.col(key), *[F.col(c).alias(f"_new_{c}") for c in others], F.lit(True).alias("_matched")
     )
-    if updates_rows is not None and updates_rows <= BROADCAST_UPDATES_MAX:
-        incoming = F.broadcast(incoming)
     hit = F.coalesce(F.col("_matched"), F.lit(False))
     replaced = target.join(incoming, key, "left").select(
         *[
@@ -136,14 +126,6 @@ def merge_upsert(
             for c in target.columns
         ]
     )
-    existing = target.where(F.col(key).isNotNull()).select(key).distinct()
+    existing = target.select(key).join(updates.select(key), key, "left_semi").distinct()
     inserted = updates.join(existing, key, "left_anti").select(*target.columns)
     return replaced.unionByName(inserted)
-
-
-def touched_dates(
-    target: DataFrame, updates: DataFrame, key: str = "order_id", date_col: str = "order_date"
-) -> DataFrame:
-    """Partition dates an upsert changes: those of the updates and of the rows they replace."""
-    replaced = target.join(updates.select(key), key, "left_semi").select(date_col)
-    return replaced.unionByName(updates.select(date_col)).distinct()

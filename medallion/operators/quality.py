@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.functions.money import AMOUNT_DECIMAL, as_decimal
+from medallion.functions.money import amount_decimal
 from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
 from medallion.operators.sales import CANCELLED
@@ -98,7 +98,7 @@ def _silver_totals(silver: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("ids"),
         F.count_if(F.col("order_id").isNull() | F.col("customer_id").isNull()).alias("null_keys"),
         F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("negative"),
-        F.coalesce(F.sum(F.when(earning, as_decimal("amount", AMOUNT_DECIMAL))), F.lit(0)).alias("silver_revenue"),
+        F.coalesce(F.sum(F.when(earning, amount_decimal("amount"))), F.lit(0)).alias("silver_revenue"),
     )
 
 
@@ -152,7 +152,7 @@ def check_quarantine_ratio(
 def _gold_totals(gold: DataFrame) -> DataFrame:
     return gold.agg(
         F.count(F.lit(1)).alias("gold_rows"),
-        F.coalesce(F.sum(as_decimal("revenue", AMOUNT_DECIMAL)), F.lit(0)).alias("gold_revenue"),
+        F.coalesce(F.sum(amount_decimal("revenue")), F.lit(0)).alias("gold_revenue"),
     )
 
 
@@ -174,7 +174,7 @@ def check_reconciles(gold: DataFrame, silver: DataFrame, tolerance: float = RECO
     """Total gold revenue is within ``tolerance`` of non-cancelled silver amounts (strictly)."""
     earning = F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
     s = silver.agg(
-        F.coalesce(F.sum(F.when(earning, as_decimal("amount", AMOUNT_DECIMAL))), F.lit(0)).alias("silver_revenue")
+        F.coalesce(F.sum(F.when(earning, amount_decimal("amount"))), F.lit(0)).alias("silver_revenue")
     )
     return _rows(_gold_totals(gold).crossJoin(s), _gold_checks(tolerance)[1])
 

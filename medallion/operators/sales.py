@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.money import AMOUNT_DECIMAL, as_decimal, mean_half_up, round_half_up
+from medallion.functions.money import amount_decimal, mean_half_up, round_half_up
 from medallion.functions.time import timestamp_literal, utc_midnight
 
 CANCELLED = "CANCELLED"
@@ -24,7 +24,7 @@ def daily_product_sales(silver: DataFrame, now: dt.datetime) -> DataFrame:
     up, so the figures do not depend on partitioning. The aggregation is
     partial-then-final, so hot products are combined map-side.
     """
-    amount = as_decimal("amount", AMOUNT_DECIMAL)
+    amount = amount_decimal("amount")
     status = F.col("status")
     earning = status.isNotNull() & (status != F.lit(CANCELLED))
     grouped = silver.groupBy("order_date", "product_id").agg(

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.functions.time import as_date, epoch_micros, timestamp_literal
+from medallion.functions.time import as_date, timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
 from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
@@ -52,7 +52,7 @@ def land_bronze(wh: Warehouse, ds: dt.date, orders: DataFrame, now: dt.datetime,
     present = [ds] if rows.take(1) else []
     wh.overwrite_partitions(schemas.BRONZE_ORDERS, rows, partitions=[ds], present=present)
     landed = wh.scan_partition(schemas.BRONZE_ORDERS, ds).count()
-    log.warning("bronze rows for %s: %d", ds, landed)
+    log.info("load date %s holds %d bronze rows", ds, landed)
     return landed
 
 
@@ -80,88 +80,56 @@ def ingest_bronze(
     return land_bronze(wh, ds, generate_orders(wh.spark, ds, generated_rows), now, SYNTHETIC_SOURCE)
 
 
-# Update keys broadcast to the scan of silver when at most this many (about
-# 40 bytes each); beyond it the join shuffles both sides on order_id.
-BROADCAST_KEYS_MAX = 5_000_000
-
-MANIFEST_SCHEMA = "order_date date, keeps_rows boolean"
+PENDING_DATES_SCHEMA = "order_date date, keeps_rows boolean"
 
 
 @dataclass(frozen=True)
 class PendingUpsert:
-    """A computed upsert not yet swapped in: merged rows of the touched dates, and where its record is kept."""
+    """A computed upsert not yet swapped in: the merged rows of the touched dates, and which dates keep rows."""
 
     rows: DataFrame
     touched: list[dt.date]
     present: list[dt.date]
-    folder: str | None = None
-    attempt: int = 0
-    updates_rows: int | None = None
 
 
-APPLIED_SCHEMA = "attempt int"
+def _pending_path(wh: Warehouse, part: str) -> str:
+    return f"{wh.root}/_pending/{schemas.SILVER_ORDERS.name}/{part}"
+
 
+def _mark_pending(wh: Warehouse, dates: list[tuple[dt.date, bool]]) -> None:
+    marks = wh.spark.createDataFrame(dates, PENDING_DATES_SCHEMA)
+    marks.coalesce(1).write.mode("overwrite").parquet(_pending_path(wh, "dates"))
 
-def _read_or_none(wh: Warehouse, schema: str, path: str) -> list | None:
+
+def pending_upsert(wh: Warehouse) -> PendingUpsert | None:
+    """The upsert that an earlier run computed but did not finish swapping in, if any."""
     try:
-        return wh.spark.read.schema(schema).parquet(path).collect()
-    except AnalysisException:
+        dates = wh.spark.read.schema(PENDING_DATES_SCHEMA).parquet(_pending_path(wh, "dates")).collect()
+    except AnalysisException:  # no upsert so far
         return None
+    if not dates:
+        return None
+    rows = wh.spark.read.schema(schemas.SILVER).parquet(_pending_path(wh, "rows"))
+    return PendingUpsert(rows, sorted(r[0] for r in dates), sorted(r[0] for r in dates if r[1]))
 
 
-def prepare_upsert(wh: Warehouse, updates: DataFrame, run_key: str | None = None) -> PendingUpsert:
-    """Computes an upsert of silver rows (unique by order_id, normally staged).
-
-    One pass over silver's two key columns finds, per order date, whether an
-    update replaces any of its rows and whether any row stays; the update
-    keys are broadcast when their count is small enough, so silver is not
-    shuffled. Touched dates are those of the updates and of the rows they
-    replace, so an order that moved date leaves its old partition. Only the
-    touched partitions are read and merged.
+def prepare_upsert(wh: Warehouse, updates: DataFrame) -> PendingUpsert:
+    """Computes an upsert of silver rows (unique by order_id, normally staged) and keeps it in the warehouse.
 
-    With a ``run_key`` each attempt keeps its merged rows and a manifest of
-    the touched dates under the warehouse, and applied attempts are
-    recorded. An attempt that was prepared but never applied (the run
-    stopped while swapping partitions) is completed from that same result
-    instead of being recomputed from a half-rewritten table; otherwise a
-    fresh attempt is computed.
+    Touched dates are those of the updates and of the rows they replace, so an
+    order that moved date leaves its old partition. Only the touched partitions
+    are merged. The list of dates is written last: it marks the result as
+    complete. Each upsert reuses the folder of the one before it.
     """
-    base = f"{wh.root}/_pending/{schemas.SILVER_ORDERS.name}/{run_key}" if run_key else None
-    attempt = 0
-    if base:
-        attempt = len(_read_or_none(wh, APPLIED_SCHEMA, f"{base}/applied") or [])
-        manifest = _read_or_none(wh, MANIFEST_SCHEMA, f"{base}/{attempt}/manifest")
-        if manifest is not None:
-            rows = wh.spark.read.schema(schemas.SILVER).parquet(f"{base}/{attempt}/rows")
-            touched = sorted(r[0] for r in manifest)
-            present = sorted(r[0] for r in manifest if r[1])
-            return PendingUpsert(rows, touched, present, base, attempt)
     silver = wh.read(schemas.SILVER_ORDERS)
-    incoming_counts = updates.groupBy("order_date").count().collect()
-    updates_rows = sum(r[1] for r in incoming_counts)
-    keys = updates.select("order_id", F.lit(True).alias("_hit"))
-    if updates_rows <= BROADCAST_KEYS_MAX:
-        keys = F.broadcast(keys)
-    per_date = (
-        silver.select("order_id", "order_date")
-        .join(keys, "order_id", "left")
-        .groupBy("order_date")
-        .agg(F.max("_hit").alias("replaced"), F.count_if(F.col("_hit").isNull()).alias("kept"))
-        .collect()
-    )
-    incoming = {r[0] for r in incoming_counts if r[0] is not None}
-    touched = sorted(incoming | {r["order_date"] for r in per_date if r["replaced"]})
-    present = sorted(incoming | {r["order_date"] for r in per_date if r["kept"] and r["order_date"] in touched})
-    affected = silver.where(F.col("order_date").isin(touched))
-    merged = merge_upsert(affected, updates, updates_rows=updates_rows)
-    if not base:
-        return PendingUpsert(merged, touched, present, updates_rows=updates_rows)
-    folder = f"{base}/{attempt}"
-    merged.write.mode("overwrite").parquet(f"{folder}/rows")
-    marks = [(d, d in present) for d in touched]
-    wh.spark.createDataFrame(marks, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{folder}/manifest")
-    rows = wh.spark.read.schema(schemas.SILVER).parquet(f"{folder}/rows")
-    return PendingUpsert(rows, touched, present, base, attempt, updates_rows)
+    replaced = silver.join(updates.select("order_id"), "order_id", "left_semi")
+    touched = sorted({*_dates(updates, "order_date"), *_dates(replaced, "order_date")})
+    merged = merge_upsert(silver.where(F.col("order_date").isin(touched)), updates)
+    merged.write.mode("overwrite").parquet(_pending_path(wh, "rows"))
+    rows = wh.spark.read.schema(schemas.SILVER).parquet(_pending_path(wh, "rows"))
+    present = _dates(rows, "order_date")
+    _mark_pending(wh, [(day, day in present) for day in touched])
+    return PendingUpsert(rows, touched, present)
 
 
 def apply_upsert(wh: Warehouse, pending: PendingUpsert) -> list[dt.date]:
@@ -170,15 +138,20 @@ def apply_upsert(wh: Warehouse, pending: PendingUpsert) -> list[dt.date]:
         wh.overwrite_partitions(
             schemas.SILVER_ORDERS, pending.rows, partitions=pending.touched, present=pending.present
         )
-    if pending.folder:
-        done = wh.spark.createDataFrame([(pending.attempt,)], APPLIED_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(f"{pending.folder}/applied")
+    _mark_pending(wh, [])
     return pending.touched
 
 
-def upsert_silver(wh: Warehouse, updates: DataFrame, run_key: str | None = None) -> list[dt.date]:
-    """Upserts silver rows (unique by order_id) and returns every order date it touched."""
-    return apply_upsert(wh, prepare_upsert(wh, updates, run_key))
+def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
+    """Upserts silver rows (unique by order_id) and returns every order date it touched.
+
+    An upsert that an earlier run left half swapped in is finished first, from
+    its own result: computed anew from the half-rewritten table, a moved order
+    could be doubled or lost.
+    """
+    unfinished = pending_upsert(wh)
+    earlier = apply_upsert(wh, unfinished) if unfinished else []
+    return sorted({*earlier, *apply_upsert(wh, prepare_upsert(wh, updates))})
 
 
 def write_quarantine(
@@ -226,11 +199,9 @@ def build_silver_for(
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
     quarantined = write_quarantine(wh, bronze, ingest_dates, now, on_null)
     updates = stage(silver_updates(bronze, now), "silver-updates")
-    run_key = f"{ingest_dates[0].isoformat()}_{ingest_dates[-1].isoformat()}_{epoch_micros(now)}" if ingest_dates else None
-    pending = prepare_upsert(wh, updates, run_key)
-    touched = apply_upsert(wh, pending)
-    upserted = pending.updates_rows if pending.updates_rows is not None else updates.count()
-    log.warning("silver merged for %s; quarantined=%d", ingest_dates, quarantined)
+    touched = upsert_silver(wh, updates)
+    upserted = updates.count()
+    log.info("%d orders upserted on %d order dates, %d rows quarantined", upserted, len(touched), quarantined)
     return SilverBuild(quarantined=quarantined, upserted=upserted, touched_dates=touched)
 
 
@@ -251,11 +222,11 @@ def refresh_gold(wh: Warehouse, ds: dt.date, now: dt.datetime, also: Iterable[dt
     silver = wh.read(schemas.SILVER_ORDERS)
     dates = _dates(with_extra_dates(changed_order_dates(silver, ds), also), "order_date")
     if not dates:
-        log.warning("no silver changes for %s; nothing to aggregate", ds)
+        log.info("gold is up to date: no order date changed since %s", ds)
         return []
     rows = stage(daily_product_sales(silver.where(F.col("order_date").isin(dates)), now), "gold-refresh")
     wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, rows, partitions=dates)
-    log.warning("gold refreshed for %d date(s)", len(dates))
+    log.info("gold recomputed from %s to %s: %d order dates", dates[0], dates[-1], len(dates))
     return dates
 
 
@@ -301,50 +272,29 @@ def finished_dates(wh: Warehouse, run_name: str) -> list[dt.date]:
     return _dates(wh.spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(wh, run_name)), "ingest_ds")
 
 
-def plan_passes(row_counts: list[tuple[dt.date, int]], rows_per_pass: int | None) -> list[list[dt.date]]:
-    """Groups consecutive dates into passes of at most ``rows_per_pass`` rows (one date at least)."""
-    if not rows_per_pass:
-        return [[d for d, _ in row_counts]] if row_counts else []
-    passes: list[list[dt.date]] = []
-    current: list[dt.date] = []
-    size = 0
-    for day, rows in row_counts:
-        if current and size + rows > rows_per_pass:
-            passes.append(current)
-            current, size = [], 0
-        current.append(day)
-        size += rows
-    if current:
-        passes.append(current)
-    return passes
-
-
-# Bronze rows one backfill pass reads: about a week of a large daily load, and
-# the whole history of a small one.
-BACKFILL_ROWS_PER_PASS = 200_000_000
+# Load dates that one backfill pass takes. A restart repeats at most one pass.
+BACKFILL_DATES_PER_PASS = 31
 
 
 def backfill_silver(
-    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", rows_per_pass: int | None = BACKFILL_ROWS_PER_PASS
+    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", dates_per_pass: int = BACKFILL_DATES_PER_PASS
 ) -> list[dt.date]:
     """Applies the silver build to every bronze load date in ascending order; restartable.
 
-    Consecutive dates are grouped into passes of about ``rows_per_pass``
-    bronze rows (all dates in one pass when None); versions are ordered by
-    load date first, so a pass over several dates leaves silver as one
-    build per date would. Each finished pass is recorded in a progress
-    table, and a restart resumes after the last recorded date. Returns the
-    dates processed by this call.
+    A pass takes ``dates_per_pass`` dates; versions are ordered by load date
+    first, so it leaves silver as one build per date would. Each finished
+    pass is recorded in a progress table, and a restart goes on from the first
+    date not recorded there. Where that date landed late, the dates after it
+    are built again, so that newer versions still win. Returns the dates
+    processed by this call.
     """
     wh.ensure_all()
-    done = finished_dates(wh, run_name)
-    last_done = done[-1] if done else None
-    bronze = wh.read(schemas.BRONZE_ORDERS)
-    if last_done is not None:
-        bronze = bronze.where(F.col("ingest_ds") > F.lit(last_done))
-    counts = sorted((r[0], r[1]) for r in bronze.groupBy("ingest_ds").count().collect() if r[0] is not None)
-    pending = [d for d, _ in counts]
-    for chunk in plan_passes(counts, rows_per_pass):
+    done = set(finished_dates(wh, run_name))
+    landed = _dates(wh.read(schemas.BRONZE_ORDERS), "ingest_ds")
+    first = next((at for at, day in enumerate(landed) if day not in done), len(landed))
+    pending = landed[first:]
+    for start in range(0, len(pending), dates_per_pass):
+        chunk = pending[start : start + dates_per_pass]
         build_silver_for(wh, chunk, now)
         marks = wh.spark.createDataFrame([(d,) for d in chunk], "ingest_ds date").select(
             "ingest_ds", timestamp_literal(now).alias("finished_at")
@@ -354,17 +304,18 @@ def backfill_silver(
 
 
 def restate_history(
-    wh: Warehouse, now: dt.datetime, ds: dt.date | None = None, run_name: str | None = None
+    wh: Warehouse, now: dt.datetime, ds: dt.date | None = None
 ) -> list[tuple[str, float | None, bool]] | None:
-    """Rebuilds silver from empty and gold from silver out of all landed bronze, then gates.
+    """Replaces silver, quarantine and gold by what all landed bronze gives, then gates.
 
-    Returns the gate results when ``ds`` is given (raising if a check fails).
+    One pass over bronze finds the newest valid version of every order. No
+    earlier progress is used, so a stopped run is simply run again. Returns the
+    gate results when ``ds`` is given (raising if a check fails).
     """
-    spark = wh.spark
     wh.ensure_all()
-    wh.replace_all(schemas.SILVER_ORDERS, spark.createDataFrame([], schemas.SILVER))
-    wh.replace_all(schemas.QUARANTINE_ORDERS, spark.createDataFrame([], schemas.QUARANTINE))
-    backfill_silver(wh, now, run_name or f"restate-{now.strftime('%Y%m%dT%H%M%S')}")
+    bronze = wh.read(schemas.BRONZE_ORDERS)
+    wh.replace_all(schemas.QUARANTINE_ORDERS, quarantine_orders(bronze, now, ON_NULL_QUARANTINE))
+    wh.replace_all(schemas.SILVER_ORDERS, silver_updates(bronze, now))
     rebuild_gold(wh, now)
     return run_quality_gate(wh, ds) if ds is not None else None
 
@@ -391,7 +342,7 @@ def compact_table(
     """Rewrites partitions holding at least ``min_input_files`` small files into target-sized files.
 
     Rows are unchanged. Each chosen partition is rewritten into
-    ceil(small bytes / target) files: rows are spread over that many buckets
+    ceil(all its bytes / target) files: rows are spread over that many buckets
     by a hash of the whole row and the chosen partitions are replaced. Other
     partitions keep their files.
     """
@@ -401,9 +352,8 @@ def compact_table(
     if part not in files.columns:
         return []
     plan = (
-        files.where(F.col("length") < F.lit(target_bytes))
-        .groupBy(part)
-        .agg(F.count(F.lit(1)).alias("input_files"), F.sum("length").alias("input_bytes"))
+        files.groupBy(part)
+        .agg(F.count_if(F.col("length") < F.lit(target_bytes)).alias("input_files"), F.sum("length").alias("input_bytes"))
         .where(F.col("input_files") >= F.lit(min_input_files))
         .select(
             F.col(part).cast("date").alias(part),
@@ -491,17 +441,15 @@ def deliver_batches(routed: DataFrame, out_path: str) -> DataFrame:
     The high-value folder is the review queue: its rows carry needs_review.
     """
     routed.write.mode("overwrite").partitionBy("route").parquet(out_path)
-    return routed.sparkSession.read.parquet(out_path).select(*routed.columns)
+    return routed.sparkSession.read.schema(routed.schema).parquet(out_path).select(*routed.columns)
 
 
 def report_failed_batches(failures: DataFrame, out_path: str) -> int:
-    """Writes one row per failed batch (with a bad record id and a message) and returns the count."""
+    """Writes one row per failed batch (with a bad record id and a message), logs where, and returns the count."""
     failures.write.mode("overwrite").parquet(out_path)
-    written = failures.sparkSession.read.parquet(out_path)
-    count = written.count()
+    count = failures.sparkSession.read.schema(failures.schema).parquet(out_path).count()
     if count:
-        sample = [r["message"] for r in written.orderBy("batch_id").limit(5).collect()]
-        log.warning("%d batch(es) failed validation, e.g. %s", count, sample)
+        log.warning("rejected batches: %d, all listed in %s", count, out_path)
     return count
 
 

@@ -101,13 +101,6 @@ def test_upsert_replaces_every_matching_row_and_inserts_new_keys(spark):
     ]
 
 
-def test_touched_dates_include_dates_orders_leave(spark):
-    target = silver(spark, [silver_row("A", order_date="2025-01-01"), silver_row("B", order_date="2025-01-05")])
-    updates = silver(spark, [silver_row("A", order_date="2025-01-02")])
-    got = sorted(r["order_date"] for r in cleanse.touched_dates(target, updates).collect())
-    assert got == [day("2025-01-01"), day("2025-01-02")]
-
-
 def test_order_ids_are_compared_exactly(spark):
     rows = bronze(spark, [order("A"), order("A "), order("a")])
     assert cleanse.latest_order_version(rows).where(F.col("order_id").startswith("A")).count() == 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -104,15 +105,14 @@ def test_incremental_gold_equals_a_full_rebuild(spark, workdir, sf0001):
 def test_backfill_resumes_after_a_stop_with_the_same_result(spark, workdir, sf0001):
     path = f"{sf0001}/bronze_orders.parquet"
     full = Warehouse(spark, os.path.join(workdir, "full"), inputs={"bronze.orders": path})
-    jobs.backfill_silver(full, NOW, rows_per_pass=500)
+    jobs.backfill_silver(full, NOW, dates_per_pass=7)
     stopped = Warehouse(spark, os.path.join(workdir, "stopped"), inputs={"bronze.orders": path})
-    counts = sorted((r[0], r[1]) for r in spark.read.parquet(path).groupBy("ingest_ds").count().collect())
-    first = jobs.plan_passes(counts, 500)[0]
+    first = sorted(r[0] for r in spark.read.parquet(path).select("ingest_ds").distinct().collect())[1:8]
     jobs.build_silver_for(stopped, first, NOW)
     marks = spark.createDataFrame([(d,) for d in first], "ingest_ds date").withColumn("finished_at", F.lit(None).cast("timestamp"))
     marks.write.mode("append").parquet(jobs._progress_path(stopped, "silver-backfill"))
-    resumed = jobs.backfill_silver(stopped, NOW, rows_per_pass=500)
-    assert resumed[0] > first[-1]
+    resumed = jobs.backfill_silver(stopped, NOW, dates_per_pass=7)
+    assert resumed[0] < first[0]  # the date that landed late is built, and those after it again
     cols = schemas.column_names(schemas.SILVER)
     assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == rows_of(full.read(schemas.SILVER_ORDERS), *cols)
     assert stopped.read(schemas.QUARANTINE_ORDERS).count() == full.read(schemas.QUARANTINE_ORDERS).count()
@@ -169,14 +169,13 @@ def test_a_build_stopped_while_swapping_partitions_resumes_to_a_clean_result(spa
     stopped = seeded("stopped")
     bronze_day = stopped.scan_partition(schemas.BRONZE_ORDERS, D2)
     updates = jobs.stage(cleanse.silver_updates(bronze_day, NOW))
-    key = f"{D2.isoformat()}_{D2.isoformat()}_{jobs.epoch_micros(NOW)}"
-    pending = jobs.prepare_upsert(stopped, updates, key)
+    pending = jobs.prepare_upsert(stopped, updates)
     assert pending.touched == [D1, D2, D3]
     first = pending.rows.where(F.col("order_date") == F.lit(D1))
     stopped.overwrite_partitions(schemas.SILVER_ORDERS, first, partitions=[D1], present=[])
-    jobs.build_silver(stopped, D2, NOW)
+    jobs.build_silver(stopped, D2, NOW + dt.timedelta(hours=1))  # a real second run has a later clock
 
-    cols = schemas.column_names(schemas.SILVER)
+    cols = [name for name in schemas.column_names(schemas.SILVER) if name != "updated_at"]
     want = rows_of(clean.read(schemas.SILVER_ORDERS), *cols)
     assert [(r[0], r[3], r[8]) for r in want] == [("X", 5, D2), ("X", 5, D2), ("Y", 1, D3)]
     assert rows_of(stopped.read(schemas.SILVER_ORDERS), *cols) == want
@@ -193,3 +192,20 @@ def test_a_daily_run_that_passes_the_gate_maintains_the_tables(spark, workdir, s
     assert all(v == 1.0 for (step, _), v in report.items() if step == "quality")
     assert ("maintenance", "silver.orders partitions compacted") in report
     assert any(item.endswith("snapshots to expire") for step, item in report if step == "maintenance")
+
+
+def test_restating_twice_gives_the_same_tables(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    land(wh, D1, [order("A"), order("B")])
+    land(wh, D2, [order("A", ingest_ds="2025-01-02", quantity=5)])
+    results = []
+    for _ in range(2):
+        jobs.restate_history(wh, NOW)
+        results.append(rows_of(wh.read(schemas.SILVER_ORDERS), "order_id", "quantity"))
+    assert len(results[0]) == 2 and results[0] == results[1]
+    assert wh.read(schemas.GOLD_DAILY_PRODUCT_SALES).count() > 0
+
+
+def test_loads_without_a_passing_batch_are_empty(spark, workdir):
+    routed = spark.createDataFrame([], "batch_id long, total double, route string")
+    assert jobs.deliver_batches(routed, f"{workdir}/loaded").count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from medallion.functions.json import is_complete_json_object
 from medallion.operators import landing
 from medallion.sources.landing import parse_order_lines
 
@@ -65,3 +66,8 @@ def test_bad_lines(spark):
 def test_extra_fields_are_top_level_and_case_sensitive(spark):
     got = sorted((r["field_name"], r["lines"], r["files"]) for r in landing.landing_extra_fields(lines(spark)).collect())
     assert got == [("Order_id", 1, 1), ("channel", 1, 1), ("nested", 1, 1)]
+
+
+def test_an_object_after_a_tab_is_complete(spark):
+    lines = spark.createDataFrame([('\t{"order_id": "A"}',), ('\t["A"]',)], "line string")
+    assert [r[0] for r in lines.select(is_complete_json_object("line")).collect()] == [True, False]

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from medallion.functions.money import AMOUNT_DECIMAL, as_decimal, line_amount, mean_half_up
+from medallion.functions.money import amount_decimal, line_amount, mean_half_up
 
 CENT = Decimal("0.01")
 
@@ -33,7 +33,7 @@ amounts = st.decimals(min_value=Decimal("-5000"), max_value=Decimal("5000"), pla
 def test_mean_is_exact_and_half_up(spark, groups):
     rows = [(g, float(a)) for g, values in enumerate(groups) for a in values]
     df = spark.createDataFrame(rows, "g int, amount double")
-    dec = as_decimal("amount", AMOUNT_DECIMAL)
+    dec = amount_decimal("amount")
     got = dict(
         df.groupBy("g").agg(mean_half_up(F.sum(dec), F.count(dec)).alias("m")).select("g", "m").collect()
     )
@@ -45,3 +45,12 @@ def test_mean_is_exact_and_half_up(spark, groups):
 def test_ties_that_double_arithmetic_gets_wrong(spark):
     df = spark.createDataFrame([(1, 1.005), (3, 0.335), (1, 2.675)], "quantity int, unit_price double")
     assert [r[0] for r in df.select(line_amount("quantity", "unit_price")).collect()] == [1.01, 1.01, 2.68]
+
+
+def test_large_amounts_and_large_groups_stay_exact(spark):
+    df = spark.createDataFrame([(2e12,), (1e15,), (None,)], "amount double")
+    amount = amount_decimal("amount")
+    total, mean = df.agg(F.sum(amount).cast("double"), mean_half_up(F.sum(amount), F.count(amount))).first()
+    assert (total, mean) == (1.002e15, 5.01e14)
+    nearly_half_a_cent = spark.range(1).select(mean_half_up(F.lit(Decimal("10000.000000")), F.lit(2_000_001)))
+    assert nearly_half_a_cent.first()[0] == 0.0
