@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medallion.llm.components import connected_components
+from medallion.llm.scratch import Scratch
 from medallion.llm.text_batches import slices
 from medallion.llm.word_hashes import byte_table, hash_words, mix
 from medallion.sources.tables import stage
@@ -214,7 +215,8 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
         return [pa.array(_set_ids(sets)), pa.array(list(map(len, sets)), pa.int64()), sketches, _lists(sets)]
 
     signed_schema = _fields(**{key: key_type}, n_shingles=T.LongType(), set_id=T.LongType(), signatures=LONG_LIST)
-    rows = stage(_per_text(documents, key, text, signed_schema, sign), "signed-texts")
+    scratch = Scratch(documents.sparkSession, "similar-texts")
+    rows = scratch.keep(_per_text(documents, key, text, signed_schema, sign))
     signed = rows.select("set_id", F.explode("signatures").alias("signature"))
 
     # Many signatures have the very same texts; one of them stands for all.
@@ -228,7 +230,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     wanted = rows.join(_small(members.select("set_id").distinct()), "set_id").groupBy("set_id").agg(F.min(key).alias(key))
     texts = documents.select(key, text).join(_small(stage(wanted.select(key), "wanted-texts")), key)
     described = _fields(set_id=T.LongType(), n=T.LongType(), sketch=LONG_LIST, grams=LONG_LIST)
-    sets = stage(_per_text(texts, key, text, described, describe), "candidate-sets").dropDuplicates(["set_id"])
+    sets = scratch.keep(_per_text(texts, key, text, described, describe).dropDuplicates(["set_id"]))
 
     roots = link_sets(members, sets, percent).withColumnRenamed("node", "set_id")
     smallest = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("smallest"))
@@ -236,9 +238,12 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     groups = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))
     components = smallest.join(groups, "root").select("set_id", "component_id")
     found = rows.select(key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
-    return found.join(components, "set_id", "left").select(
+    grouped = found.join(components, "set_id", "left").select(
         key, "n_shingles", F.coalesce("component_id", key).alias("component_id")
     )
+    grouped = stage(grouped, "similar-groups")
+    scratch.remove()
+    return grouped
 
 
 def _small(ids: DataFrame) -> DataFrame:
