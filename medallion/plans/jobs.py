@@ -252,7 +252,7 @@ def run_quality_gate(wh: Warehouse, ds: dt.date) -> list[tuple[str, float | None
     ds = as_date(ds)
     rows = [(r["check_name"], r["observed"], bool(r["passed"])) for r in gate_report(wh, ds).collect()]
     for name, observed, ok in rows:
-        log.warning("DQ %-40s %s (%s)", name, "PASS" if ok else "FAIL", observed)
+        log.log(logging.INFO if ok else logging.ERROR, "%s: observed %s, which is %s", name, observed, "fine" if ok else "not allowed")
     failed = [name for name, _, ok in rows if not ok]
     if failed:
         raise quality.QualityGateFailed(failed, rows)
