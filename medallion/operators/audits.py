@@ -107,14 +107,21 @@ def dedupe_audit(bronze: DataFrame) -> DataFrame:
 
     ``exact_repeats`` counts valid rows identical in all ten columns (nulls
     matching) to another valid row of the date, beyond the first copy.
+
+    Equal rows are folded first, then the rows of an order, then the date, so
+    no row is copied for a distinct count and no task holds a whole date.
     """
-    valid = is_valid_order()
-    whole_row = F.struct(*[F.col(c) for c in BRONZE_COLUMNS])
-    counts = bronze.groupBy("ingest_ds").agg(
-        F.count(F.lit(1)).alias("landed"),
-        F.count_if(valid).alias("valid"),
-        F.count_distinct(F.when(valid, F.col("order_id"))).alias("kept"),
-        F.count_distinct(F.when(valid, whole_row)).alias("_distinct_valid_rows"),
+    rows = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    orders = rows.withColumn("_valid", is_valid_order()).groupBy("ingest_ds", "order_id").agg(
+        F.sum("_copies").alias("_landed"),
+        F.sum(F.when(F.col("_valid"), F.col("_copies")).otherwise(F.lit(0))).alias("_valid_rows"),
+        F.count_if("_valid").alias("_distinct_rows"),
+    )
+    counts = orders.groupBy("ingest_ds").agg(
+        F.sum("_landed").alias("landed"),
+        F.sum("_valid_rows").alias("valid"),
+        F.count_if(F.col("_valid_rows") > 0).alias("kept"),
+        F.sum("_distinct_rows").alias("_distinct_valid_rows"),
     )
     return counts.select(
         "ingest_ds",

@@ -113,6 +113,11 @@ def is_bad_amount(col: str = "amount") -> Column:
     return F.coalesce(F.col(col) <= 0, F.lit(True))
 
 
+def _needs_correction(record_id: Column) -> Column:
+    """What to tell whoever has to correct a record with a bad amount."""
+    return F.format_string("record %s needs an amount above zero", record_id)
+
+
 @dataclass(frozen=True)
 class BatchValidation:
     """Records of batches that passed, and one row per failed batch naming a bad record."""
@@ -138,7 +143,7 @@ def assert_positive_amounts(records: DataFrame, id_col: str = "record_id", by: s
             by,
             "bad_record_id",
             "bad_records",
-            F.format_string("Invalid amount for record %s", F.col("bad_record_id")).alias("message"),
+            _needs_correction(F.col("bad_record_id")).alias("message"),
         )
     )
     passed = records.join(failures.select(by), by, "left_anti").select(*records.columns, F.lit(True).alias("valid"))
@@ -151,8 +156,7 @@ def require_positive_amounts(records: DataFrame, id_col: str = "record_id") -> D
     The check sits in a filter rather than in an unused column, so Catalyst
     cannot prune it away when only a count is taken.
     """
-    message = F.format_string("Invalid amount for record %s", F.col(id_col))
-    guard = F.when(is_bad_amount(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+    guard = F.when(is_bad_amount(), F.raise_error(_needs_correction(F.col(id_col))).cast("boolean")).otherwise(F.lit(True))
     return records.where(guard).withColumn("valid", F.lit(True))
 
 
@@ -198,6 +202,6 @@ def validate_tax_summarise_route(records: DataFrame, threshold: float = SUMMARY_
         "batch_id",
         F.col("_bad_record_id").alias("bad_record_id"),
         F.col("_bad_records").alias("bad_records"),
-        F.format_string("Invalid amount for record %s", F.col("_bad_record_id")).alias("message"),
+        _needs_correction(F.col("_bad_record_id")).alias("message"),
     )
     return BatchValidation(passed=passed, failures=failures)

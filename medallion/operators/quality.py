@@ -7,6 +7,7 @@ Each check is a one-row DataFrame ``(check_name, observed, passed)``;
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
 from medallion.operators.sales import CANCELLED
 
+log = logging.getLogger("medallion")
+
 # Check names as reported by the gate.
 BRONZE_HAS_ROWS = "bronze has rows for ds"
 SILVER_UNIQUE = "silver order_id unique"
@@ -47,7 +50,7 @@ class QualityGateFailed(RuntimeError):
     """Raised after reporting, naming every failed check."""
 
     def __init__(self, failed: list[str], results: list[tuple[str, float | None, bool]] | None = None):
-        super().__init__(f"data quality failed: {failed}")
+        super().__init__(f"tables are not fit for use; checks not passed: {'; '.join(failed)}")
         self.failed = failed
         self.results = results or []
 
@@ -225,12 +228,13 @@ def quality_report(
 
 
 def enforce(report: DataFrame) -> list[tuple[str, float | None, bool]]:
-    """Collects the (seven-row) report, then raises naming every failed check.
+    """Collects and logs the (seven-row) report, then raises naming every failed check.
 
-    Every result is returned or raised with, so the caller can log all of
-    them before the run stops and maintenance is skipped.
+    Every result is returned, or raised with, so that a caller can pass them on.
     """
     rows = [(r["check_name"], r["observed"], bool(r["passed"])) for r in report.collect()]
+    for name, observed, ok in rows:
+        log.log(logging.INFO if ok else logging.ERROR, "%s: observed %s, which is %s", name, observed, "fine" if ok else "not allowed")
     failed = [name for name, _, ok in rows if not ok]
     if failed:
         raise QualityGateFailed(failed, rows)

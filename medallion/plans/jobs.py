@@ -249,14 +249,7 @@ def gate_report(wh: Warehouse, ds: dt.date) -> DataFrame:
 
 def run_quality_gate(wh: Warehouse, ds: dt.date) -> list[tuple[str, float | None, bool]]:
     """Reports all seven checks, then raises naming every failed one."""
-    ds = as_date(ds)
-    rows = [(r["check_name"], r["observed"], bool(r["passed"])) for r in gate_report(wh, ds).collect()]
-    for name, observed, ok in rows:
-        log.log(logging.INFO if ok else logging.ERROR, "%s: observed %s, which is %s", name, observed, "fine" if ok else "not allowed")
-    failed = [name for name, _, ok in rows if not ok]
-    if failed:
-        raise quality.QualityGateFailed(failed, rows)
-    return rows
+    return quality.enforce(gate_report(wh, as_date(ds)))
 
 
 PROGRESS_SCHEMA = "ingest_ds date, finished_at timestamp"

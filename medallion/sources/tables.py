@@ -69,6 +69,10 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Where a streaming file sink lists the files of its table.
+STREAM_LOG = "_spark_metadata"
+
+
 class Warehouse:
     """The lakehouse tables under one root folder."""
 
@@ -89,6 +93,11 @@ class Warehouse:
     def _writable(self, table: TableSpec) -> None:
         if table.name in self.inputs:
             raise PermissionError(f"{table.name} is read from {self.inputs[table.name]} and cannot be written")
+        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{STREAM_LOG}")
+        if log.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(log):
+            raise PermissionError(
+                f"{self.path(table)} is written by a stream, whose log names its files; replacing them would make it unreadable"
+            )
 
     def ensure(self, table: TableSpec) -> None:
         """Creates the table folder if absent. Existing rows are never touched.

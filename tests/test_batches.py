@@ -50,10 +50,10 @@ def test_failed_batches_are_dropped_even_when_only_counted(spark):
     df = records(spark, [(1, 1, "c", 10), (2, 1, "c", 0), (3, 2, "c", 5)])
     result = batches.assert_positive_amounts(df)
     assert result.passed.count() == 1
-    assert [r["message"] for r in result.failures.collect()] == ["Invalid amount for record 2"]
+    assert [r["message"] for r in result.failures.collect()] == ["record 2 needs an amount above zero"]
 
 
 def test_strict_check_raises_even_when_only_counted(spark):
     df = records(spark, [(1, 1, "c", 10), (2, 1, "c", 0)])
-    with pytest.raises(Exception, match="Invalid amount for record 2"):
+    with pytest.raises(Exception, match="record 2 needs an amount"):
         batches.require_positive_amounts(df).count()

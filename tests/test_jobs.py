@@ -6,10 +6,11 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.operators import cleanse, sales
+from medallion.operators import cleanse, quality, sales
 from medallion.plans import jobs
 from medallion.sources.tables import Warehouse
 from tests.helpers import NOW, bronze, day, order, ts
@@ -209,3 +210,22 @@ def test_restating_twice_gives_the_same_tables(spark, workdir):
 def test_loads_without_a_passing_batch_are_empty(spark, workdir):
     routed = spark.createDataFrame([], "batch_id long, total double, route string")
     assert jobs.deliver_batches(routed, f"{workdir}/loaded").count() == 0
+
+
+def test_a_failed_gate_names_its_checks_and_stops_maintenance(spark, workdir, monkeypatch):
+    compacted = []
+    monkeypatch.setattr(jobs, "compact_table", lambda wh, table: compacted.append(table.name) or [])
+    lines = spark.createDataFrame([('{"order_id": "A"}',)], "line string")  # made up: no quantity, price or time
+    with pytest.raises(quality.QualityGateFailed) as stopped:
+        jobs.daily_run(Warehouse(spark, workdir), D1, NOW, lines=lines)
+    assert stopped.value.failed == [quality.QUARANTINE_RATIO, quality.GOLD_NOT_EMPTY]
+    assert all(name in str(stopped.value) for name in stopped.value.failed)
+    assert len(stopped.value.results) == len(quality.GATE_CHECKS) and not compacted
+
+
+def test_a_table_written_by_a_stream_is_not_overwritten(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    land(wh, D1, [order("A")])
+    os.makedirs(f"{wh.path(schemas.BRONZE_ORDERS)}/_spark_metadata")
+    with pytest.raises(PermissionError, match="written by a stream"):
+        land(wh, D1, [order("B")])

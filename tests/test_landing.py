@@ -46,6 +46,12 @@ def test_fields_are_read_only_with_their_declared_json_type(spark):
     assert got[9].order_id == "F" and got[9].order_ts is None
 
 
+def test_a_repeated_name_costs_no_field(spark):
+    text = '{"order_id": "A", "quantity": 2, "order_id": "B", "unit_price": 9.5, "status": null}'
+    row = parse_order_lines(spark.createDataFrame([(text,)], "line string")).first()
+    assert (row.order_id, row.quantity, row.unit_price, row.status) == ("A", 2, 9.5, None)
+
+
 def test_times_are_utc(spark):
     df = parse_order_lines(lines(spark), keep=("line_id",)).selectExpr("line_id", "unix_micros(order_ts) AS us")
     got = {r["line_id"]: r["us"] for r in df.collect()}
