@@ -3,8 +3,9 @@
 The signatures follow PartEnum. Sets of similar size share a band. A band cuts
 the domain of n-grams into parts, and two similar sets can differ in only so many
 n-grams, hence in only so many parts. So if each set signs enough of its parts,
-taken in one common order, then similar sets have a signature in common. Pairs
-that share one are compared on the sets themselves.
+taken in one common order, then similar sets have a signature in common. Rare
+parts come first in that order, so that widely quoted passages make no
+candidates. Pairs that share a signature are compared on the sets themselves.
 
 Each text is handled by one row of its own; only signatures, and the sets that
 share one, travel.
@@ -30,6 +31,7 @@ from medallion.sources.tables import stage
 IN_WORD = byte_table(lambda value: value not in b" \t\n\v\f\r")
 BAND_RATIO = 2.0
 PARTS_PER_GRAM = 0.33  # of the largest small set of a band
+PART_CLASSES = 1 << 20
 SKETCH_WORDS = 16  # 64 bits each
 STAR_ROUNDS = 5
 BROADCAST_IDS = 4_000_000  # of 8 bytes; more are shuffled
@@ -66,35 +68,77 @@ class GramSets:
         """How many n-grams two similar sets of these sizes can have that the other lacks."""
         return (size + other) * (100 - self.percent) // (100 + self.percent)
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """The signatures of one set. Similar sets have at least one in common."""
-        size = len(grams)
-        if not size:
-            return grams
+    def bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """The bands a set of this size signs for, each with how many n-grams can tell it from a similar set."""
         band = int(math.log(size) / math.log(BAND_RATIO) + 1e-9)
-        largest = size * 100 // self.percent
-        signed = [self._sign(grams, band, self.most_apart(size, largest))]
+        yield band, self.most_apart(size, size * 100 // self.percent)
         # As the larger set of a pair whose smaller set is in the band below.
         while band > 0 and BAND_RATIO**band > size * self.percent / 100:
             band -= 1
-            signed.append(self._sign(grams, band, self.most_apart(size, size)))
-        return np.concatenate(signed)
+            yield band, self.most_apart(size, size)
 
-    def _sign(self, grams: np.ndarray, band: int, apart: int) -> np.ndarray:
+    def parts(self, grams: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of what the set holds of each part of the domain, and how many n-grams that is."""
         parts = max(1, round(PARTS_PER_GRAM * BAND_RATIO ** (band + 1)))
         part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # sorted, as the n-grams are
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        held = np.diff(np.append(first, len(grams)))
-        salt = mix(np.array([band * 2], np.uint64))
-        tokens = mix(np.add.reduceat(mix(grams ^ salt), first) + part[first])
+        return mix(np.add.reduceat(mix(grams ^ _salt(band)), first) + part[first]), np.diff(np.append(first, len(grams)))
+
+    def signatures(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The signatures of one set. Similar sets have at least one in common.
+
+        ``common`` (see ``common_parts``) puts rare parts first. Any order would
+        do, as long as all sets use the same.
+        """
+        if not len(grams):
+            return grams
+        return np.concatenate([self._sign(grams, band, apart, common) for band, apart in self.bands(len(grams))])
+
+    def _sign(self, grams: np.ndarray, band: int, apart: int, common: np.ndarray) -> np.ndarray:
+        tokens, held = self.parts(grams, band)
         if len(tokens) <= apart:
             # Only sets with so few filled parts can be similar without agreeing on one. They sign n-grams, too.
-            return np.concatenate([tokens, np.sort(mix(grams ^ (salt + np.uint64(1))))[: apart + 1]])
-        # The common order puts parts with many n-grams first, as they are shared by chance least.
-        order = (np.uint64(7) - np.minimum(held, 7).astype(np.uint64)) << np.uint64(61) | tokens >> np.uint64(3)
+            return np.concatenate([tokens, np.sort(mix(grams ^ (_salt(band) + np.uint64(1))))[: apart + 1]])
+        # Of parts equally rare, those with many n-grams come first, as they are shared by chance least.
+        rank = common[_part_class(tokens)].astype(np.uint64) << np.uint64(3) | (7 - np.minimum(held, 7)).astype(np.uint64)
+        order = rank << np.uint64(53) | tokens >> np.uint64(11)
         return tokens[np.argpartition(order, apart)[: apart + 1]]
 
 
+def _salt(band: int) -> np.ndarray:
+    return mix(np.array([band * 2], np.uint64))
+
+
+def _part_class(tokens: np.ndarray) -> np.ndarray:
+    return (tokens % np.uint64(PART_CLASSES)).astype(np.int64)
+
+
+def common_parts(texts: DataFrame, grams: GramSets) -> np.ndarray:
+    """How common parts are among all ``texts`` (one column), as a level from 0 to 255 for each hash class of parts.
+
+    A passage that many texts quote fills the same parts in all of them. Signed
+    late, such parts bring no unlike texts together. The table has
+    ``PART_CLASSES`` entries however many texts there are.
+    """
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PART_CLASSES, np.int64)
+        for batch in batches:
+            for part in slices(batch, 0):
+                sets = grams.sets([value or "" for value in part.column(0).to_pylist()])
+                for one in filter(len, sets):
+                    for band, _ in grams.bands(len(one)):
+                        np.add.at(counts, _part_class(grams.parts(one, band)[0]), 1)
+        classes = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int32()), pa.array(counts[classes])], names=["class", "n"])
+
+    totals = texts.mapInArrow(tally, "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    levels = totals.select("class", F.least(F.lit(255), F.floor(F.log2("n") * 4)).cast("int").alias("level")).toArrow()
+    common = np.zeros(PART_CLASSES, np.uint8)
+    common[levels["class"].to_numpy()] = levels["level"].to_numpy()
+    return common
+
+
 def sketch(grams: np.ndarray) -> np.ndarray:
     """A bit for each hash class, set where the class has an odd number of n-grams.
 
@@ -203,10 +247,11 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
         raise ValueError(f"the key column cannot be named {sorted(clash)}")
     grams = GramSets(n, percent)
     key_type = documents.schema[key].dataType
+    common = common_parts(documents.select(text), grams)
 
     def sign(keys: pa.Array, texts: list[str]) -> list[pa.Array]:
         sets = grams.sets(texts)
-        signed = _lists([grams.signatures(one) for one in sets])
+        signed = _lists([grams.signatures(one, common) for one in sets])
         return [keys, pa.array(list(map(len, sets)), pa.int64()), pa.array(_set_ids(sets)), signed]
 
     def describe(_: pa.Array, texts: list[str]) -> list[pa.Array]:

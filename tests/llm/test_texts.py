@@ -124,6 +124,7 @@ def test_no_similar_sets_are_without_a_common_signature():
     import numpy as np
 
     grams, draw, compared = jaccard_join.GramSets(), np.random.default_rng(1), 0
+    levels = draw.integers(0, 256, jaccard_join.PART_CLASSES).astype(np.uint8)
     for _ in range(5000):
         one = np.unique(draw.integers(0, 1 << 63, int(np.exp(draw.uniform(0, 6))), np.uint64))
         changed = int(draw.integers(0, len(one) // 4 + 1))
@@ -131,7 +132,7 @@ def test_no_similar_sets_are_without_a_common_signature():
         common = len(np.intersect1d(one, other))
         if common and 100 * common >= 80 * (len(one) + len(other) - common):
             compared += 1
-            assert len(np.intersect1d(grams.signatures(one), grams.signatures(other)))
+            assert len(np.intersect1d(grams.signatures(one, levels), grams.signatures(other, levels)))
     assert compared > 2000
 
 
