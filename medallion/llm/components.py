@@ -18,21 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     costs only tasks of the current round. ``root`` is one node of the component.
     """
     links = stage(links.where("a <> b").select("a", "b").distinct(), "links")
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    places = stage(nodes.select("node", F.col("node").alias("root")), "places")
+    places = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().select("node", F.col("node").alias("root"))
     turn = 0
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
-        priority = F.struct(F.xxhash64(F.lit(turn), "b"), "b")
-        own = F.struct(F.xxhash64(F.lit(turn), "a"), F.col("a").alias("b"))
-        moves = both.groupBy("a").agg(F.min(priority).alias("low")).select(
-            "a", F.least(F.col("low").cast("struct<h:long,b:long>"), own.cast("struct<h:long,b:long>"))["b"].alias("to")
-        )
+        priority = F.struct(F.xxhash64(F.lit(turn), "b").alias("order"), F.col("b").alias("to"))
+        own = F.struct(F.xxhash64(F.lit(turn), "a").alias("order"), F.col("a").alias("to"))
+        moves = both.groupBy("a").agg(F.min(priority).alias("low")).select("a", F.least("low", own)["to"].alias("to"))
         moves = stage(moves, "moves")
-        moved = moves.select(F.col("a").alias("root"), "to")
-        places = stage(places.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "places")
+        places = places.join(moves.withColumnRenamed("a", "root"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
         to_a, to_b = moves.withColumnRenamed("to", "new_a"), moves.select(F.col("a").alias("b"), F.col("to").alias("new_b"))
         joined = links.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
         links = stage(joined.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "links")
         turn += 1
-    return places
+    return stage(places, "places")

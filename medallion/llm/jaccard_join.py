@@ -183,42 +183,50 @@ def can_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (smaller * 100 >= larger * percent) & (bits * (100 + percent) <= both * (100 - percent))
 
 
-def links_between(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar. Only pairs that can be are given; ``sets`` has ``set_id``, ``grams``."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose sets ``a`` and ``b`` are similar. ``sets`` has ``set_id`` and ``grams``."""
     first = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
     second = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     either = F.size("grams_a") + F.size("grams_b") - common
-    return pairs.join(first, "a").join(second, "b").where(common * 100 >= either * percent).select("a", "b")
+    return pairs.join(first, "a").join(second, "b").where(common * 100 >= either * percent).select(*pairs.columns)
+
+
+def merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``set_id``, ``root``) after joining the groups whose roots ``links`` connects."""
+    merged = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    merged = merged.select(F.col("node").alias("root"), F.col("root").alias("to"))
+    return stage(roots.join(merged, "root", "left").select("set_id", F.coalesce("to", "root").alias("root")), "groups")
 
 
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components (``node``, ``root``) of the sets that share signatures.
+    """Groups (``set_id``, ``root``) of similar sets among those that share signatures.
 
     ``members`` has ``signature`` and ``set_id``. A large group of near copies
     has a great many links, of which few are needed. So in each of a few rounds,
     every signature names one of its sets at random, and each set is compared
-    with one such set of another component. Then, for signatures whose sets are
-    still in several components, all pairs of sets across them are compared.
+    with one such set of another group. Then, for signatures whose sets are
+    still in several groups, all pairs of sets across them are compared.
     """
     facts = sets.select("set_id", F.struct("n", "sketch").alias("facts"))
     described = stage(members.join(facts, "set_id"), "members")
-    roots = described.select("set_id", F.col("set_id").alias("root")).limit(0)
-    links = described.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    roots = sets.select("set_id", F.col("set_id").alias("root"))
     for turn in range(STAR_ROUNDS):
-        placed = described.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        placed = described.join(roots, "set_id")
         named = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "root", "facts")
         hubs = placed.groupBy("signature").agg(F.min(named).alias("hub"))
         possible = (F.col("root") != F.col("hub.root")) & can_be_similar(F.col("facts"), F.col("hub.facts"), percent)
-        stars = placed.join(hubs, "signature").where(possible).groupBy("set_id").agg(F.min(F.struct("hub.order", "hub.set_id")).alias("hub"))
-        pairs = stars.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
-        found = stage(links_between(pairs, sets, percent), "star-links")
+        nearest = F.min(F.struct("hub.order", "hub.set_id", "hub.root")).alias("hub")
+        stars = placed.join(hubs, "signature").where(possible).groupBy("set_id", "root").agg(nearest)
+        pairs = stars.select(
+            F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.col("root").alias("root_a"), F.col("hub.root").alias("root_b")
+        )
+        found = stage(similar_pairs(pairs, sets, percent).select("root_a", "root_b"), "star-links")
         if found.isEmpty():
             break
-        links = links.union(found)
-        roots = connected_components(links).withColumnRenamed("node", "set_id")
+        roots = merge_groups(roots, found)
 
-    placed = described.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = described.join(roots, "set_id")
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     open_members = stage(placed.join(several.where("low < high").select("signature"), "signature"), "open-members")
     one = open_members.select("signature", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("facts").alias("facts_a"))
@@ -230,8 +238,7 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         & (F.col("root_a") != F.col("root_b"))
         & can_be_similar(F.col("facts_a"), F.col("facts_b"), percent),
     )
-    more = links_between(across.select("a", "b").distinct(), sets, percent)
-    return connected_components(links.union(more))
+    return merge_groups(roots, similar_pairs(across.select("a", "b", "root_a", "root_b").distinct(), sets, percent))
 
 
 def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -277,7 +284,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     described = _fields(set_id=T.LongType(), n=T.LongType(), sketch=LONG_LIST, grams=LONG_LIST)
     sets = scratch.keep(_per_text(texts, key, text, described, describe).dropDuplicates(["set_id"]))
 
-    roots = link_sets(members, sets, percent).withColumnRenamed("node", "set_id")
+    roots = link_sets(members, sets, percent)
     smallest = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("smallest"))
     smallest = smallest.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     groups = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))
