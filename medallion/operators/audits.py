@@ -243,3 +243,39 @@ def order_date_moves(newest: DataFrame, silver: DataFrame) -> DataFrame:
         "order_id", "old_date", "new_date"
     )
 
+
+def orders_to_redeliver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Orders known only from rejected rows, with how many there are and which loads brought them.
+
+    The few rejected rows are grouped first; valid and silver orders then only
+    take keys away.
+    """
+    named = bronze.where(F.col("order_id").isNotNull())
+    rejected = named.where(~is_valid_order()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.min("ingest_ds").alias("first_ingest_ds"),
+        F.max("ingest_ds").alias("last_ingest_ds"),
+        F.sort_array(F.collect_set("_source")).alias("sources"),
+    )
+    delivered = named.where(is_valid_order()).select("order_id")
+    return rejected.join(delivered, "order_id", "left_anti").join(silver.select("order_id"), "order_id", "left_anti")
+
+
+def rejected_without_order(bronze: DataFrame) -> DataFrame:
+    """Per load date, the rows without an order id: they cannot be asked for by order."""
+    return partition_row_counts(bronze.where(F.col("order_id").isNull()), "ingest_ds")
+
+
+def backfill_progress(attempts: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per backfill run, the load dates finished, those pending, and where a restart resumes.
+
+    A date is finished once any attempt at it has finished. All lists are
+    bounded by the calendar.
+    """
+    landed = bronze.agg(F.collect_set("ingest_ds").alias("landed"))
+    finished = F.collect_set(F.when(F.col("finished_at").isNotNull(), F.col("ingest_ds")))
+    runs = attempts.groupBy("run_id").agg(F.sort_array(finished).alias("finished_dates"))
+    pending = F.sort_array(F.array_except("landed", "finished_dates")).alias("pending_dates")
+    return runs.crossJoin(F.broadcast(landed)).select("run_id", "finished_dates", pending).withColumn(
+        "resume_ds", F.get("pending_dates", F.lit(0))
+    )

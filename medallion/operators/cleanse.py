@@ -63,7 +63,7 @@ def quarantine_orders(
     )
 
 
-def latest_per_key(df: DataFrame, key: str, order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """One row per ``key``: the row greatest in ``order`` (each column descending, nulls last).
 
     A top-1 ``row_number`` filter. Spark plans it with a group limit on both

@@ -16,6 +16,7 @@ from medallion import schemas
 from medallion.functions.money import amount_decimal
 from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
+from medallion.operators.cleanse import latest_per_key
 from medallion.operators.sales import CANCELLED
 
 log = logging.getLogger("medallion")
@@ -239,3 +240,37 @@ def enforce(report: DataFrame) -> list[tuple[str, float | None, bool]]:
     if failed:
         raise QualityGateFailed(failed, rows)
     return rows
+
+
+# Which of several sound silver rows of one order a repair keeps: the greatest in this order.
+REPAIR_ORDER = (
+    "updated_at",
+    "order_ts",
+    "quantity",
+    "unit_price",
+    "status",
+    "product_id",
+    "customer_id",
+    "amount",
+    "order_date",
+)
+
+
+def repair_orders(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Silver with one sound row per order, and the removed rows with the ``check`` each failed.
+
+    Rows without an order or customer, or with a negative amount, go first, so
+    that they never hide a sound row. Only orders with several sound rows are
+    then ranked; all other rows pass through.
+    """
+    no_key = F.col("order_id").isNull() | F.col("customer_id").isNull()
+    negative = F.coalesce((F.col("amount") < 0) & ~F.isnan("amount"), F.lit(False))
+    failed = F.when(no_key, F.lit(SILVER_NO_NULL_KEYS)).when(negative, F.lit(SILVER_AMOUNT_NON_NEGATIVE))
+    sound = silver.where(failed.isNull())
+    several = sound.groupBy("order_id").count().where("count > 1").select("order_id")
+    repeated = sound.join(several, "order_id", "left_semi").select(*silver.columns)
+    newest = latest_per_key(repeated, "order_id", REPAIR_ORDER)
+    removed = silver.where(failed.isNotNull()).withColumn("check", failed).unionByName(
+        repeated.exceptAll(newest).withColumn("check", F.lit(SILVER_UNIQUE))
+    )
+    return sound.join(several, "order_id", "left_anti").select(*silver.columns).unionByName(newest), removed

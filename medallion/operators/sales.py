@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion.functions.money import amount_decimal, mean_half_up, round_half_up
-from medallion.functions.time import timestamp_literal, utc_midnight
+from medallion.functions.money import amount_decimal, line_amount, mean_half_up, round_half_up
+from medallion.functions.time import timestamp_literal, utc_date, utc_midnight
+from medallion.operators.cleanse import VERSION_ORDER, latest_per_key, valid_orders
 
 CANCELLED = "CANCELLED"
 
@@ -117,3 +118,47 @@ def gold_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
         .alias("revenue_change"),
         (F.col("cancelled_orders_after") - F.col("cancelled_orders_before")).cast("bigint").alias("cancelled_change"),
     )
+
+
+def sales_as_of_load(bronze: DataFrame) -> DataFrame:
+    """Orders, revenue and cancellations of every order date as they stood after each load date (``as_of``).
+
+    An order counts from the load that brought a version until the next load
+    that brought another. So each version adds to its order date at its load and
+    is taken off again at the next one. Summed per load and order date, these
+    changes are as many as the calendar allows, and only they are carried
+    forward over the loads.
+    """
+    per_load = latest_per_key(valid_orders(bronze), ["order_id", "ingest_ds"], VERSION_ORDER)
+    later = Window.partitionBy("order_id").orderBy("ingest_ds")
+    versions = per_load.select(
+        "ingest_ds",
+        F.lead("ingest_ds").over(later).alias("replaced_ds"),
+        utc_date("order_ts").alias("order_date"),
+        F.coalesce(F.col("status") == CANCELLED, F.lit(False)).alias("cancelled"),
+        F.col("status").isNotNull().alias("known"),
+        line_amount("quantity", "unit_price").alias("amount"),
+    )
+    begins = F.struct(F.col("ingest_ds").alias("since"), F.lit(1).alias("sign"))
+    ends = F.struct(F.col("replaced_ds").alias("since"), F.lit(-1).alias("sign"))
+    changes = versions.select("*", F.explode(F.array(begins, ends)).alias("change")).where("change.since is not null")
+    sign = F.col("change.sign")
+    earned = F.when(F.col("known") & ~F.col("cancelled"), amount_decimal("amount")).otherwise(F.lit(0))
+    daily = changes.groupBy("order_date", F.col("change.since").alias("since")).agg(
+        F.sum(sign).alias("orders"),
+        F.sum(F.when(sign > 0, earned).otherwise(-earned)).alias("revenue"),
+        F.sum(F.when(F.col("cancelled"), sign).otherwise(0)).alias("cancelled_orders"),
+    )
+    by_load = Window.partitionBy("order_date").orderBy("since")
+    so_far = by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = daily.select(
+        "order_date",
+        "since",
+        F.lead("since").over(by_load).alias("until"),
+        *[F.sum(name).over(so_far).alias(name) for name in ("orders", "revenue", "cancelled_orders")],
+    )
+    loads = bronze.select(F.col("ingest_ds").alias("as_of")).distinct()  # bounded by the calendar
+    holds = (F.col("as_of") >= F.col("since")) & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
+    return states.where("orders > 0").join(F.broadcast(loads), holds).select(
+        "as_of", "order_date", "orders", round_half_up(F.col("revenue")).alias("revenue"), "cancelled_orders"
+    )

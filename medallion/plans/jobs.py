@@ -22,7 +22,7 @@ from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
 from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
 from medallion.operators.sales import changed_order_dates, daily_product_sales, with_extra_dates
-from medallion.sources.generate import generate_orders
+from medallion.sources.generate import DEFAULT_ROWS, generate_orders, generate_orders_for
 from medallion.sources.landing import parse_order_lines, read_landing_files
 from medallion.sources.tables import Warehouse, stage
 
@@ -80,6 +80,24 @@ def ingest_bronze(
     return land_bronze(wh, ds, generate_orders(wh.spark, ds, generated_rows), now, SYNTHETIC_SOURCE)
 
 
+def regenerate_bronze(wh: Warehouse, now: dt.datetime, seed: int = 0, rows_per_date: int = DEFAULT_ROWS) -> list[dt.date]:
+    """Replaces every bronze date that was landed without a path by generated orders; returns these dates."""
+    wh.ensure_all()
+    landed = wh.read(schemas.BRONZE_ORDERS)
+    dates = _dates(landed.where(F.col("_source") == SYNTHETIC_SOURCE), "ingest_ds")
+    days = wh.spark.createDataFrame([(day,) for day in dates], "ingest_ds date")
+    orders = generate_orders_for(days, rows_per_date, seed).withColumns(
+        {"_ingested_at": timestamp_literal(now), "_source": F.lit(SYNTHETIC_SOURCE)}
+    )
+    wh.overwrite_partitions(
+        schemas.BRONZE_ORDERS, conform_to_schema(orders, schemas.BRONZE), partitions=dates, present=dates
+    )
+    landed = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(dates))
+    for day, rows in sorted(landed.groupBy("ingest_ds").count().collect()):
+        log.info("load date %s holds %d generated orders", day, rows)
+    return dates
+
+
 PENDING_DATES_SCHEMA = "order_date date, keeps_rows boolean"
 
 
@@ -313,6 +331,25 @@ def restate_history(
     return run_quality_gate(wh, ds) if ds is not None else None
 
 
+def repair_silver(wh: Warehouse, now: dt.datetime) -> DataFrame:
+    """Removes duplicate and unsound rows from silver, corrects gold, and returns the removed rows.
+
+    Only order dates that lose rows are rewritten. Gold is corrected first: if
+    the job stops before silver is swapped, the next run finds the same rows
+    again and repeats both. Run the quality gate afterwards.
+    """
+    wh.ensure_all()
+    repaired, removed = quality.repair_orders(wh.read(schemas.SILVER_ORDERS))
+    removed = stage(removed, "removed-orders")
+    dates = _dates(removed, "order_date")
+    if dates:
+        rows = stage(repaired.where(F.col("order_date").isin(dates)), "repaired-orders")
+        wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, stage(daily_product_sales(rows, now)), partitions=dates)
+        wh.overwrite_partitions(schemas.SILVER_ORDERS, rows, partitions=dates)
+    log.info("silver repaired on %d order dates", len(dates))
+    return removed
+
+
 def table_data_files(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet data files of a partitioned table: path, partition value, size, modification time.
 

@@ -12,6 +12,7 @@ under their names; the tests compare the two.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from medallion.operators import audits, batches, cleanse, landing, maintenance, quality, sales
 from medallion.sources.landing import parse_order_lines
 
+log = logging.getLogger("medallion")
+
 # Parameters of the scheduled run these functions stand for: the load date
 # a daily build processes, the date since which silver changes refresh gold,
 # the date table maintenance runs for, and the job's clock.
@@ -732,3 +735,55 @@ FROM t LEFT JOIN c ON t.table_name = c.table_name LEFT JOIN e ON t.table_name =
 
 
 GOLD_CORRECTIONS_SQL = _gold_corrections_sql()
+
+
+def sales_as_of_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order date's sales as they stood after every load."""
+    return sales.sales_as_of_load(read_input(spark, tables_dir, "bronze_orders"))
+
+
+SALES_AS_OF_LOAD_SQL = f"""WITH loads AS (SELECT DISTINCT ingest_ds AS as_of FROM bronze_orders),
+known AS (
+  SELECT as_of, status, {ORDER_DATE_SQL} AS order_date, CAST({AMOUNT_SQL} AS DECIMAL(30,2)) AS amount
+  FROM loads JOIN bronze_orders ON ingest_ds <= as_of WHERE {VALID_ORDER_SQL}
+  QUALIFY row_number() OVER (
+    PARTITION BY as_of, order_id
+    ORDER BY ingest_ds DESC, _ingested_at DESC, order_ts DESC, quantity DESC, unit_price DESC, status DESC NULLS LAST,
+             product_id DESC NULLS LAST, customer_id DESC, _source DESC) = 1)
+SELECT as_of, order_date, count(*) AS orders,
+  CAST(coalesce(sum(amount) FILTER (status <> 'CANCELLED'), 0) AS DOUBLE) AS revenue,
+  count(*) FILTER (status = 'CANCELLED') AS cancelled_orders
+FROM known GROUP BY as_of, order_date"""
+
+
+def orders_to_redeliver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that exist only as rejected rows; rejected rows without an order id are logged per load date."""
+    bronze = read_input(spark, tables_dir, "bronze_orders")
+    for day, rows in sorted(audits.rejected_without_order(bronze).collect()):
+        log.info("load date %s: %d rejected rows name no order", day, rows)
+    return audits.orders_to_redeliver(bronze, read_input(spark, tables_dir, "silver_state"))
+
+
+ORDERS_TO_REDELIVER_SQL = f"""SELECT order_id, count(*) AS rejected_rows, min(ingest_ds) AS first_ingest_ds,
+  max(ingest_ds) AS last_ingest_ds, list_sort(list(DISTINCT _source)) AS sources
+FROM bronze_orders WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_state WHERE order_id IS NOT NULL)
+GROUP BY order_id HAVING NOT bool_or({VALID_ORDER_SQL})"""
+
+
+def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished and pending load dates of every backfill run."""
+    return audits.backfill_progress(
+        read_input(spark, tables_dir, "backfill_log"), read_input(spark, tables_dir, "bronze_orders")
+    )
+
+
+BACKFILL_PROGRESS_SQL = """WITH finished AS (
+  SELECT DISTINCT run_id, ingest_ds FROM backfill_log WHERE finished_at IS NOT NULL),
+pending AS (
+  SELECT run_id, ingest_ds FROM (SELECT DISTINCT run_id FROM backfill_log), (SELECT DISTINCT ingest_ds FROM bronze_orders)
+  EXCEPT SELECT run_id, ingest_ds FROM finished)
+SELECT run_id,
+  coalesce((SELECT list(ingest_ds ORDER BY ingest_ds) FROM finished f WHERE f.run_id = r.run_id), []) AS finished_dates,
+  coalesce((SELECT list(ingest_ds ORDER BY ingest_ds) FROM pending p WHERE p.run_id = r.run_id), []) AS pending_dates,
+  (SELECT min(ingest_ds) FROM pending p WHERE p.run_id = r.run_id) AS resume_ds
+FROM (SELECT DISTINCT run_id FROM backfill_log) r"""

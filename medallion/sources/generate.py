@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.functions.time import timestamp_literal
+from medallion.functions.time import utc_midnight
 
 # Generated orders: the four statuses drawn uniformly, 10,000 orders per date,
 # customers 0-499, products 0-49, quantities 1-5, order times within the first
@@ -25,22 +25,28 @@ MAX_QUANTITY = 5
 SECONDS_PER_DAY = 86_399
 
 
-def _uniform(ds: dt.date, stream: int, seed: int) -> Column:
-    key = F.concat_ws(":", F.lit(str(seed)), F.lit(ds.isoformat()), F.lit(str(stream)), F.col("id").cast("string"))
+def _uniform(stream: int, seed: int) -> Column:
+    key = F.concat_ws(":", F.lit(str(seed)), F.col("ingest_ds").cast("string"), F.lit(str(stream)), F.col("id").cast("string"))
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
 
 
 def generate_orders(spark: SparkSession, ds: dt.date, n: int = DEFAULT_ROWS, seed: int = 0) -> DataFrame:
     """``n`` valid orders placed on ``ds``: ids ``yyyyMMdd-<i>``, customers 0-499, products 0-49."""
-    midnight = dt.datetime(ds.year, ds.month, ds.day, tzinfo=dt.timezone.utc)
+    return generate_orders_for(spark.range(1).select(F.lit(ds).alias("ingest_ds")), n, seed).drop("ingest_ds")
+
+
+def generate_orders_for(dates: DataFrame, n: int = DEFAULT_ROWS, seed: int = 0) -> DataFrame:
+    """``n`` valid orders for each date of ``dates`` (column ``ingest_ds``)."""
     statuses = F.array(*[F.lit(s) for s in STATUSES])
-    offset_micros = (_uniform(ds, 6, seed) * F.lit(SECONDS_PER_DAY * 1_000_000)).cast("bigint")
-    return spark.range(n).select(
-        F.concat(F.lit(ds.strftime("%Y%m%d") + "-"), F.col("id").cast("string")).alias("order_id"),
-        F.floor(_uniform(ds, 1, seed) * CUSTOMERS).cast("int").alias("customer_id"),
-        F.floor(_uniform(ds, 2, seed) * PRODUCTS).cast("int").alias("product_id"),
-        (F.floor(_uniform(ds, 3, seed) * MAX_QUANTITY) + 1).cast("int").alias("quantity"),
-        F.round(_uniform(ds, 4, seed) * 100 + 1, 2).alias("unit_price"),
-        F.element_at(statuses, (F.floor(_uniform(ds, 5, seed) * len(STATUSES)) + 1).cast("int")).alias("status"),
-        F.timestamp_micros(F.unix_micros(timestamp_literal(midnight)) + offset_micros).alias("order_ts"),
+    offset_micros = (_uniform(6, seed) * F.lit(SECONDS_PER_DAY * 1_000_000)).cast("bigint")
+    numbered = dates.select("ingest_ds", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("id"))
+    return numbered.select(
+        F.concat_ws("-", F.date_format("ingest_ds", "yyyyMMdd"), "id").alias("order_id"),
+        F.floor(_uniform(1, seed) * CUSTOMERS).cast("int").alias("customer_id"),
+        F.floor(_uniform(2, seed) * PRODUCTS).cast("int").alias("product_id"),
+        (F.floor(_uniform(3, seed) * MAX_QUANTITY) + 1).cast("int").alias("quantity"),
+        F.round(_uniform(4, seed) * 100 + 1, 2).alias("unit_price"),
+        F.element_at(statuses, (F.floor(_uniform(5, seed) * len(STATUSES)) + 1).cast("int")).alias("status"),
+        F.timestamp_micros(F.unix_micros(utc_midnight(F.col("ingest_ds"))) + offset_micros).alias("order_ts"),
+        "ingest_ds",
     )

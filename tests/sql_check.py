@@ -42,6 +42,8 @@ def _norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         d = v - EPOCH
         return ("ts", (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if hasattr(v, "as_tuple"):  # Decimal
         return round(float(v), 9)
     return v
