@@ -1,11 +1,10 @@
 """Finding and redacting personal data and credentials.
 
 Patterns with high recall propose spans of text. Well-formed addresses and
-numbers stand by themselves. Boosted trees judge the other proposals by their
-format and by what stands before them; only those above a calibrated threshold
-count. The trees learn from a bounded sample of the proposals, in which the
-well-formed ones and named credentials are the positive cases. All of it runs as
-built-in Spark functions.
+numbers stand by themselves, and so do proposals in a national format or after a
+word that names them. Boosted trees judge the others by how much they look like
+those; only scores above a calibrated threshold count. The trees learn from a
+bounded sample of the proposals. All of it runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -26,17 +25,36 @@ WELL_FORMED = {
     "card": (r"[0-9]", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# Written forms of phone numbers without a country code, and of national ids.
+NATIONAL = (
+    r"(?:(?:1[\x20.-])?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}"  # 212-555-0101
+    r"|0[1-9](?:[\x20.-][0-9]{2}){4}"  # 01 23 45 67 89
+    r"|(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})[\x20-]?[0-9]{3,4}[\x20-][0-9]{3,4}"  # 020 7946 0958
+    r"|(?:\(0[1-9][0-9]{1,3}\)|0[1-9][0-9]{1,3})[\x20-][0-9]{6,8}"  # 030 12345678
+    r"|(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"  # 123-45-6789
+    r"|[12]\x20[0-9]{2}\x20[0-9]{2}\x20[0-9]{2}\x20[0-9]{3}\x20[0-9]{3}(?:\x20[0-9]{2})?"  # 1 84 12 76 451 089 46
+    r"|[0-9]{8}-?[A-HJ-NP-TV-Z])"  # 12345678Z
+)
 PROPOSED = {
-    "number": (r"[0-9]", r"(?<![A-Za-z0-9+])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"),
+    "number": (
+        r"[0-9]",
+        rf"(?<![A-Za-z0-9+])(?:{NATIONAL}(?![A-Za-z0-9]|[.-][0-9])|\(?[0-9](?:[\x20().-]{{0,2}}[0-9]){{6,}}+(?![A-Za-z0-9]))",
+    ),
     "secret": (r"[0-9]", r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{10,}+"),
 }
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 NAMED = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential)[\x20\"']*[=:][\x20\"']*$"
+# Words before phone numbers and ids, in the languages of the texts.
+CONTACT = (
+    r"(?i)(?<!\p{L})(?:tel|telephone|phone|mobile|cell|fax|call|text|whatsapp|telefon|handy|mobil|t[ée]l[ée]phone|tel[ée]fono|m[óo]vil"
+    r"|ssn|social\x20security|passport|(?:national|tax|personal)\x20id|steuer-?id|ausweis|reisepass|passeport|pasaporte|dni|nif|nie)"
+    r"(?:\x20?(?:no|nr|number|nummer|num[ée]ro|n[úu]mero))?[\x20.:#=\"']*$"
+)
 ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"
 CONTEXT = 24  # characters before a span
 SAMPLE_SPANS = 20_000
 PRECISION = 0.95
-FEATURES = ["length", "digits", "upper", "switches", "separators", "assigned", "named", "quoted", "after_word"]
+FEATURES = ["length", "digits", "upper", "switches", "separators", "groups", "assigned", "quoted", "after_word", "number"]
 
 
 def _spans_in(text: Column, kind: str, test: str, pattern: str) -> Column:
@@ -70,7 +88,8 @@ def _well_formed(kind: Column, found: Column) -> Column:
 def propose_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     """All proposed spans of each distinct text: ``text_id``, ``kind``, ``start``, ``end``, ``found``, ``before``, ``base``.
 
-    Places count code points from 0, the end exclusive. ``base`` tells well-formed data.
+    Places count code points from 0, the end exclusive. ``base`` tells well-formed data;
+    proposals that overlap it are left out.
     """
     body = F.col(text)
     kinds = [_spans_in(body, kind, *patterns) for kind, patterns in (WELL_FORMED | PROPOSED).items()]
@@ -80,9 +99,22 @@ def propose_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     spans = spans.withColumn("end", F.sum(F.col("gap") + F.length("found")).over(upto))
     spans = spans.withColumn("start", F.col("end") - F.length("found"))
     spans = spans.withColumn("base", _well_formed(F.col("kind"), F.col("found")))
+    spans = spans.where(F.col("base") | F.col("kind").isin(*PROPOSED))  # malformed data is only proposed as other kinds
+    # A proposal overlaps well-formed data if any that starts before its end reaches past its start.
+    place = F.when(F.col("base"), F.col("start")).otherwise(F.col("end"))
+    earlier = Window.partitionBy("text_id").orderBy(place).rangeBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("reach", F.coalesce(F.max(F.when(F.col("base"), F.col("end"))).over(earlier), F.lit(0)))
+    spans = spans.where(F.col("base") | (F.col("reach") <= F.col("start")))
     return spans.select("text_id", "kind", "start", "end", "found", "before", "base")
 
 
+def _evident(kind: Column, found: Column, before: Column) -> Column:
+    """Whether the written form or a word before a proposal tells that it is personal data or a credential."""
+    return F.when(kind == "number", found.rlike(f"^{NATIONAL}$") | before.rlike(CONTACT)).otherwise(
+        before.rlike(NAMED) | found.rlike(ACCESS_KEY)
+    )
+
+
 def _features(spans: DataFrame) -> DataFrame:
     """The format of each span and its context, as numbers."""
     found, before = F.col("found"), F.col("before")
@@ -98,28 +130,31 @@ def _features(spans: DataFrame) -> DataFrame:
             "upper": share("[A-Z]"),
             "switches": share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"),
             "separators": share(r"[\x20().-]"),
+            "groups": F.regexp_count(found, F.lit(r"[0-9]+")).cast("double"),
             "assigned": before.rlike(r"[=:][\x20\"']*$").cast("double"),
-            "named": before.rlike(NAMED).cast("double"),
             "quoted": before.rlike("[\"']$").cast("double"),
             "after_word": before.rlike(r"[A-Za-z][\x20]$").cast("double"),
+            "number": (F.col("kind") == "number").cast("double"),
         }
     )
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(numbered).drop(*FEATURES)
 
 
 def judge_spans(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float = PRECISION) -> DataFrame:
-    """Keeps well-formed spans and the proposals that the trees accept.
+    """Keeps well-formed spans, evident proposals, and others that the trees accept.
 
-    The trees learn from ``sample`` spans in a fixed random order. The threshold is the lowest score
-    from which on at least ``precision`` of the sample is positive. Where the sample
-    lacks positive or negative cases, no proposal is accepted.
+    The trees learn from ``sample`` proposals in a fixed random order how evident ones
+    look. The threshold is the lowest score from which on at least ``precision`` of the
+    sample is evident. Where the sample lacks evident or other cases, no others are accepted.
     """
-    positive = F.col("base") | F.col("before").rlike(NAMED) | F.col("found").rlike(ACCESS_KEY)
+    spans = spans.withColumn("evident", ~F.col("base") & _evident(F.col("kind"), F.col("found"), F.col("before")))
+    columns = [name for name in spans.columns if name != "evident"]
+    sure = F.col("base") | F.col("evident")
     order = F.xxhash64("text_id", "kind", "start")
-    known = _features(spans.orderBy(order, "text_id", "kind", "start").limit(sample)).withColumn("label", positive.cast("double"))
-    known = stage(known.select("features", "label"), "known-spans")
+    known = _features(spans.where(~F.col("base")).orderBy(order, "text_id", "kind", "start").limit(sample))
+    known = stage(known.select("features", F.col("evident").cast("double").alias("label")), "known-spans")
     if known.select("label").distinct().count() < 2:
-        return spans.where("base")
+        return spans.where(sure).select(*columns)
     model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(known)
     score = vector_to_array("probability")[1]
     ranked = model.transform(known).groupBy(F.round(score, 3).alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
@@ -128,8 +163,7 @@ def judge_spans(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float =
     threshold = ranked.where(F.col("precision") >= precision).agg(F.min("score")).first()[0]
     scored = model.transform(_features(spans)).withColumn("score", F.round(score, 3))
     accepted = F.col("score") >= F.lit(threshold if threshold is not None else 2.0)
-    # A malformed card, address or phone number is not proposed again under its own kind.
-    return scored.where(F.col("base") | (F.col("kind").isin(*PROPOSED) & accepted)).select(*spans.columns)
+    return scored.where(sure | accepted).select(*columns)
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -141,18 +175,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     spans = judge_spans(stage(propose_spans(documents, text), "proposed-spans"))
     order = F.array_position(F.array(*(F.lit(kind) for kind in WELL_FORMED | PROPOSED)), F.col("kind"))
     parts = F.struct("start", order.alias("order"), "end", "kind", "base")
-    found = spans.groupBy("text_id").agg(F.array_sort(F.collect_list(parts)).alias("spans"))
-    return found.withColumn(
-        "spans",
-        F.filter(
-            "spans",
-            lambda one: one["base"]
-            | ~F.exists(
-                F.filter("spans", lambda other: other["base"]),
-                lambda other: (other["start"] < one["end"]) & (one["start"] < other["end"]),
-            ),
-        ),
-    )
+    return spans.groupBy("text_id").agg(F.array_sort(F.collect_list(parts)).alias("spans"))
 
 
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:

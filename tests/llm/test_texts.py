@@ -159,6 +159,21 @@ def test_named_credentials_are_learned(spark):
     assert kinds == {"email": 200, "secret": 200}
 
 
+def test_phone_numbers_and_ids_without_prefix_are_redacted(spark):
+    # Made-up phone numbers, ids and order numbers.
+    cases = {
+        "Ask at (212) 555-0101 today.": "Ask at [NUMBER] today.",
+        "Ask at 212-555-0101 2 times.": "Ask at [NUMBER] 2 times.",
+        "London 020 7946 0958, Paris 01 23 45 67 89.": "London [NUMBER], Paris [NUMBER].",
+        "Her id is 123-45-6789 or 12345678Z.": "Her id is [NUMBER] or [NUMBER].",
+        "phone: 5550101": "phone: [NUMBER]",
+    }
+    clean = ["On 01.02.2025 12:30 order 4111111111111112 left.", "Pi is 3.14159265, about 1000000000 people know."]
+    cards = [f"card 4111 1111 1111 1111 number {i}" for i in range(50)]
+    redacted = personal_data.redact(frame(spark, [*cases, *clean, *cards])).orderBy("doc_id").collect()
+    assert [row.text for row in redacted][: len(cases) + 2] == [*cases.values(), *clean]
+
+
 def test_sources_meet_their_targets(spark):
     draw = random.Random(6)
     texts = ["w " * draw.randint(0, 60) for _ in range(1500)] + [None]
