@@ -9,6 +9,9 @@ bounded sample of the proposals. All of it runs as built-in Spark functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -52,7 +55,7 @@ CONTACT = (
 )
 ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"
 CONTEXT = 24  # characters before a span
-SAMPLE_SPANS = 20_000
+SAMPLE_SPANS = 5_000  # of each kind, evident or not
 PRECISION = 0.95
 FEATURES = ["length", "digits", "upper", "switches", "separators", "groups", "assigned", "quoted", "after_word", "number"]
 
@@ -140,30 +143,52 @@ def _features(spans: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(numbered).drop(*FEATURES)
 
 
+def _threshold(levels: list[tuple[float, int, int]], precision: float) -> float | None:
+    """The lowest score from which on ``precision`` of the proposals are evident; none if there is no such score.
+
+    ``levels`` has for each score how many proposals are evident, and how many there are.
+    Neighbouring scores are merged until the share rises with the score (isotonic regression),
+    so many evident proposals with high scores do not make up for others with low ones.
+    """
+    merged: list[tuple[float, int, int]] = []
+    for score, hits, count in sorted(levels):
+        while merged and merged[-1][1] * count >= hits * merged[-1][2]:
+            score, more, others = merged.pop()
+            hits, count = hits + more, count + others
+        merged.append((score, hits, count))
+    return min((score for score, hits, count in merged if hits >= precision * count), default=None)
+
+
 def judge_spans(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float = PRECISION) -> DataFrame:
     """Keeps well-formed spans, evident proposals, and others that the trees accept.
 
-    The trees learn from ``sample`` proposals in a fixed random order how evident ones
-    look. The threshold is the lowest score from which on at least ``precision`` of the
-    sample is evident. Where the sample lacks evident or other cases, no others are accepted.
+    The trees learn how evident proposals look from about ``sample`` of each kind, and as many
+    others. The threshold of each kind comes from the scores of all its proposals. Where
+    evident or other cases are lacking, no others are accepted.
     """
+    columns = spans.columns
     spans = spans.withColumn("evident", ~F.col("base") & _evident(F.col("kind"), F.col("found"), F.col("before")))
-    columns = [name for name in spans.columns if name != "evident"]
-    sure = F.col("base") | F.col("evident")
-    order = F.xxhash64("text_id", "kind", "start")
-    known = _features(spans.where(~F.col("base")).orderBy(order, "text_id", "kind", "start").limit(sample))
-    known = stage(known.select("features", F.col("evident").cast("double").alias("label")), "known-spans")
-    if known.select("label").distinct().count() < 2:
-        return spans.where(sure).select(*columns)
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(known)
-    score = vector_to_array("probability")[1]
-    ranked = model.transform(known).groupBy(F.round(score, 3).alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
-    above = Window.orderBy(F.desc("score"))
-    ranked = ranked.withColumn("precision", F.sum("hits").over(above) / F.sum("n").over(above))
-    threshold = ranked.where(F.col("precision") >= precision).agg(F.min("score")).first()[0]
-    scored = model.transform(_features(spans)).withColumn("score", F.round(score, 3))
-    accepted = F.col("score") >= F.lit(threshold if threshold is not None else 2.0)
-    return scored.where(sure | accepted).select(*columns)
+    proposed = spans.where(~F.col("base"))
+    groups = proposed.groupBy("kind", "evident").count().collect()
+    if len({group.evident for group in groups}) < 2:
+        return spans.where(F.col("base") | F.col("evident")).select(*columns)
+    draw = F.pmod(F.xxhash64("text_id", "kind", "start"), F.lit(1 << 30))
+    drawn = [
+        (F.col("kind") == group.kind) & (F.col("evident") == group.evident) & (draw < int((1 << 30) * min(1, sample / group["count"])))
+        for group in groups
+    ]
+    known = _features(proposed.where(reduce(or_, drawn))).select("features", F.col("evident").cast("double").alias("label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(stage(known.repartition(len(groups)), "known-spans"))
+    score = F.round(vector_to_array("probability")[1], 3)
+    scored = stage(model.transform(_features(proposed)).select(*columns, "evident", score.alias("score")), "scored-spans")
+    levels: dict[str, list] = {}
+    for row in scored.groupBy("kind", "score").agg(F.count_if("evident").alias("hits"), F.count("*").alias("n")).collect():
+        levels.setdefault(row.kind, []).append((row.score, row.hits, row.n))
+    accepted = F.col("evident")
+    for kind, found in levels.items():
+        if (threshold := _threshold(found, precision)) is not None:
+            accepted |= (F.col("kind") == kind) & (F.col("score") >= threshold)
+    return spans.where("base").select(*columns).unionByName(scored.where(accepted).select(*columns))
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

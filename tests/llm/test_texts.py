@@ -174,6 +174,21 @@ def test_phone_numbers_and_ids_without_prefix_are_redacted(spark):
     assert [row.text for row in redacted][: len(cases) + 2] == [*cases.values(), *clean]
 
 
+def test_rare_credentials_are_learned_and_clean_numbers_kept(spark):
+    # Made-up credentials, addresses and order numbers.
+    secrets = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(60)]
+    texts = [f'{"AUTH" if i == 0 else "token"} = "{secret}"' for i, secret in enumerate(secrets)]
+    texts += [f"order {10**10 + i} of a{i}@b.example, (212) 555-{1000 + i}" for i in range(3000)]
+    spans = personal_data.judge_spans(personal_data.propose_spans(frame(spark, texts)), sample=100)
+    kinds = {row.kind: row["count"] for row in spans.groupBy("kind").count().collect()}
+    assert kinds == {"email": 3000, "number": 3000, "secret": 60}
+
+
+def test_many_evident_proposals_do_not_lower_the_threshold():
+    assert personal_data._threshold([(0.1, 0, 10), (0.8, 5, 10), (0.9, 990, 1000)], 0.95) == 0.9
+    assert personal_data._threshold([(0.1, 0, 10)], 0.95) is None
+
+
 def test_sources_meet_their_targets(spark):
     draw = random.Random(6)
     texts = ["w " * draw.randint(0, 60) for _ in range(1500)] + [None]
