@@ -37,6 +37,15 @@ def test_rules_are_mined_from_labels(spark):
     assert verdicts == {"http://new.test/casino/1": "block", "http://new.test/news/1": "allow"}
 
 
+def test_a_rare_host_with_only_blocked_urls_is_blocked(spark):
+    rows = [(f"http://h{i % 90}.test/{i}", False) for i in range(1500)]
+    rows += [(f"http://ads.bad.test/{i}", True) for i in range(6)] + [(f"http://few.test/{i}", True) for i in range(3)]
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    urls = spark.createDataFrame([("http://ads.bad.test/new",), ("http://few.test/new",), ("http://h1.test/new",), (None,)], "url string")
+    verdicts = {row.url: row.verdict for row in url_rules.judge_urls(urls, labelled, {"org/": "allow"}).collect()}
+    assert verdicts == {"http://ads.bad.test/new": "block", "http://few.test/new": "allow", "http://h1.test/new": "allow", None: "allow"}
+
+
 def test_top_products_equal_those_of_all_rows(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-9, 9, (700, 20)).astype(float)
