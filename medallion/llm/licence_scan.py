@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from medallion.llm.licence_texts import NOTICES, PHRASES
+from medallion.llm.licence_texts import NOTICES, PHRASES, VARIANTS, VERSIONS
 from medallion.llm.text_batches import map_texts
 from medallion.llm.word_hashes import byte_table, hash_words
 
@@ -27,6 +27,10 @@ IN_WORD = byte_table(lambda value: WORD.fullmatch(bytes([value])))
 UNKNOWN = -1
 
 
+def _written(words: Iterable[int]) -> str:
+    return f" {' '.join(map(str, words))} "
+
+
 class NoticeAutomaton:
     """A generalised suffix automaton over word numbers.
 
@@ -106,7 +110,8 @@ class LicenceScanner:
         words, and a notice is found when ``covered`` of its words are."""
         texts = [*phrases, *(text for _, text in notices)]
         split = [WORD.findall(text.encode().lower()) for text in texts]
-        words = sorted({word for found in split for word in found})
+        marks = [tuple(mark.encode().split()) for mark in (*VERSIONS, *VARIANTS)]
+        words = sorted({word for found in [*split, *marks] for word in found})
         hashes, _ = hash_words(words, IN_WORD)
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], order
@@ -116,8 +121,16 @@ class LicenceScanner:
         self.n_phrases = len(phrases)
         self.shortest = min(shortest, *self.sizes[: self.n_phrases])
         self.gap, self.covered = gap, covered
+        self.marks = [_written(number[word] for word in mark) for mark in marks]
+        self.marked = [self._marks_in(number[word] for word in found) for found in split]
         self.automaton = NoticeAutomaton([[number[word] for word in found] for found in split])
 
+    def _marks_in(self, words: Iterable[int]) -> tuple[set[int], set[int]]:
+        """Which versions and which variants some words name."""
+        text = _written(words)
+        found = {i for i, mark in enumerate(self.marks) if mark in text}
+        return {i for i in found if i < len(VERSIONS)}, {i for i in found if i >= len(VERSIONS)}
+
     def scan(self, texts: list[str]) -> list[tuple]:
         """For each text: words, phrase places, first and last of them, their labels, all labels, score."""
         hashes, counts = hash_words([text.encode("utf-8", "replace").lower() for text in texts], IN_WORD)
@@ -134,9 +147,9 @@ class LicenceScanner:
             if known[begin] and end - begin >= self.shortest:
                 text = int(text_of[begin])
                 runs.setdefault(text, []).append((int(begin - starts[text]), words[begin:end].tolist()))
-        return [(int(counts[i]), *self._judge(runs.get(i, []))) for i in range(len(texts))]
+        return [(int(counts[i]), *self._judge(runs.get(i, []), words[starts[i] : starts[i] + counts[i]])) for i in range(len(texts))]
 
-    def _judge(self, runs: list[tuple[int, list[int]]]) -> tuple:
+    def _judge(self, runs: list[tuple[int, list[int]]], text: np.ndarray) -> tuple:
         places: list[tuple[int, str]] = []
         stretches: dict[int, list[tuple[int, int, int]]] = {}  # notice -> (start in text, start in notice, length)
         for offset, words in runs:
@@ -156,12 +169,20 @@ class LicenceScanner:
                         if notice >= self.n_phrases:
                             start = offset + position - length + 1
                             stretches.setdefault(notice, []).append((start, last - length + 1, length))
-        best: dict[str, float] = {}
+        found_notices = []
         for notice, parts in stretches.items():
-            share = self._chain(parts) / self.sizes[notice]
+            versions, variants = self.marked[notice]
+            for covered, begin, end in self._chains(parts, self.covered * self.sizes[notice]):
+                named = self._marks_in(text[begin:end].tolist())
+                if versions <= named[0] and variants == named[1]:
+                    found_notices.append((-covered, -covered / self.sizes[notice], notice, begin, end))
+        best: dict[str, float] = {}
+        owner: dict[int, str] = {}  # each word belongs to the notice that covers most there
+        for _, share, notice, begin, end in sorted(found_notices):
             label = self.labels[notice]
-            if share >= self.covered:
-                best[label] = max(best.get(label, 0.0), share)
+            if all(owner.get(place, label) == label for place in range(begin, end)):
+                owner.update(dict.fromkeys(range(begin, end), label))
+                best[label] = max(best.get(label, 0.0), -share)
         starts = [start for start, _ in places]
         base = {label for _, label in places}
         score = 1.0 if base else max(best.values(), default=0.0)
@@ -174,21 +195,23 @@ class LicenceScanner:
             score,
         )
 
-    def _chain(self, parts: list[tuple[int, int, int]]) -> int:
-        """The most words of one notice that stretches cover in order, with short gaps between them."""
-        covered: list[tuple[int, int, int]] = []  # end in text, end in notice, words covered
-        best = 0
+    def _chains(self, parts: list[tuple[int, int, int]], least: float) -> list[tuple[int, int, int]]:
+        """Where stretches cover ``least`` words of one notice in order, with short gaps: words covered, start and end."""
+        covered: list[tuple[int, int, int, int]] = []  # end in text, end in notice, words covered, start in text
+        best: dict[int, tuple[int, int, int]] = {}  # by start
         for start, inner, length in sorted(parts):
-            total = length
-            for end, inner_end, words in reversed(covered):
+            total, begin = length, start
+            for end, inner_end, words, first in reversed(covered):
                 overlap = max(0, end - start, inner_end - inner)
                 if start - end > self.gap + self.longest:
                     break
                 if 0 <= start - end + overlap <= self.gap and 0 <= inner - inner_end + overlap <= self.gap:
-                    total = max(total, words + length - overlap)
-            covered.append((start + length, inner + length, total))
-            best = max(best, total)
-        return best
+                    if words + length - overlap > total:
+                        total, begin = words + length - overlap, first
+            covered.append((start + length, inner + length, total, begin))
+            if total >= least and total > best.get(begin, (0,))[0]:
+                best[begin] = (total, begin, start + length)
+        return list(best.values())
 
     @property
     def longest(self) -> int:

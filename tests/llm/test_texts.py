@@ -88,6 +88,24 @@ def test_a_changed_notice_is_still_recognised(spark):
     assert 0.75 <= rows[0].score < 1
 
 
+def test_versions_and_variants_of_a_licence_are_told_apart():
+    header = (
+        "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+        "License as published by the Free Software Foundation{} either version {} of the License, or any later version."
+    )
+    cases = {
+        header.format("program", ";", "", ";", "2"): "gpl-2",
+        header.format("program", ":", "", ",", "3"): "gpl-3",
+        header.format("library", ";", "Lesser ", ";", "2.1"): "lgpl-2.1",
+        header.format("program", ":", "Affero ", ",", "3"): "agpl-3",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "Licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    }
+    both = " and some other words that stand between the two of them ".join(list(cases)[:2])
+    found = licence_scan.LicenceScanner().scan([*cases, both])
+    assert [row[5] for row in found] == [*cases.values(), "gpl-2,gpl-3"]
+
+
 def similar_groups(texts: list[str | None]) -> list[int]:
     """Components by comparing all pairs."""
     sets = []
