@@ -15,8 +15,13 @@ from medallion.sources.tables import stage
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: those that are null, empty or have no letters."""
+    """Drops documents without a language: those that are null, empty or have no letters.
+
+    Where no document has a known language, all that have letters stay.
+    """
     model = language_mix.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_mix.identify_languages(docs, model, keep=True)
     return judged.where(F.col("lang_pred") != language_mix.UNDETERMINED).select(*docs.columns)
 

@@ -11,6 +11,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from medallion.llm import byte_bpe, jaccard_join, language_mix, licence_scan, personal_data, piece_counts, source_mix
 from medallion.llm.queries import tokenizer_file
 
@@ -241,3 +242,9 @@ def test_texts_without_letters_have_no_language(spark):
     assert [row.lang_pred for row in rows] == ["und", "und", "und", "en"]
     nothing = language_mix.learn_languages(labelled.limit(0))
     assert language_mix.identify_languages(frame(spark, ["the cat"]), nothing).first().lang_pred == "und"
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    documents = frame(spark, ["the cat", "12 !?", None, "é"], lang=[None] * 4)
+    kept = corpus_pipeline.keep_languages(spark, documents, "").orderBy("doc_id").collect()
+    assert [row.text for row in kept] == ["the cat", "é"]
