@@ -35,7 +35,7 @@ def _letters() -> np.ndarray:
 
 def gram_counts(texts: list[str]) -> np.ndarray:
     """How often each hashed group of three characters occurs in each text; anything but letters is a border."""
-    codes = np.frombuffer("\n\n".join([*texts, ""]).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer(("\n" + "\n\n".join([*texts, ""])).lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter((len(text.lower()) + 2 for text in texts), np.int64, len(texts))
     text = np.repeat(np.arange(len(texts)), sizes)
     letter = _letters()[codes]
@@ -43,7 +43,7 @@ def gram_counts(texts: list[str]) -> np.ndarray:
     mixed = codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1] * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:] * np.uint64(0x165667B19E3779F9)
     bucket = ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(52)).astype(np.int64)
     at = np.flatnonzero(letter[1:-1])
-    counts = np.bincount(text[at + 1] * BUCKETS + bucket[at], minlength=len(texts) * BUCKETS)
+    counts = np.bincount(text[at] * BUCKETS + bucket[at], minlength=len(texts) * BUCKETS)
     return counts.reshape(len(texts), BUCKETS)
 
 

@@ -248,3 +248,8 @@ def test_documents_stay_where_no_language_is_known(spark):
     documents = frame(spark, ["the cat", "12 !?", None, "é"], lang=[None] * 4)
     kept = corpus_pipeline.keep_languages(spark, documents, "").orderBy("doc_id").collect()
     assert [row.text for row in kept] == ["the cat", "é"]
+
+
+def test_a_single_letter_counts_wherever_its_text_stands():
+    first, _, last = language_mix.gram_counts(["A", "x = 12", "A"])
+    assert first.sum() == 1 and (first == last).all()
