@@ -23,7 +23,6 @@ from medallion.llm.text_batches import map_texts, slices
 BUCKETS = 4096
 TEXTS_AT_ONCE = 256
 STEPS = 8
-MOST_LANGUAGES = 3  # in one text
 PENALTY = 0.02  # for each further language, in nats for each n-gram
 UNDETERMINED = "und"
 
@@ -62,15 +61,19 @@ class LanguageModel:
         shares, _ = self._fit(counts, total, shares)
         order = np.argsort(-shares, axis=1, kind="stable")
         best, best_value = shares, np.full(len(counts), -np.inf)
-        for size in range(1, min(MOST_LANGUAGES, len(self.languages)) + 1):
+        rising = np.ones(len(counts), bool)  # texts whose value still rises with each further language
+        for size in range(1, len(self.languages) + 1):
             chosen = np.zeros_like(shares)
             np.put_along_axis(chosen, order[:, :size], 1, axis=1)
             start = chosen * np.maximum(shares, 1e-3)
             fitted, likelihood = self._fit(counts, total, start / start.sum(axis=1, keepdims=True), 1 if size == 1 else STEPS // 2)
             value = likelihood - PENALTY * size * total[:, 0]
-            better = value > best_value
+            better = rising & (value > best_value)
             best = np.where(better[:, None], fitted, best)
             best_value = np.where(better, value, best_value)
+            rising = better
+            if not rising.any():
+                break
         return best
 
     def _fit(self, counts: np.ndarray, total: np.ndarray, shares: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:

@@ -253,3 +253,11 @@ def test_documents_stay_where_no_language_is_known(spark):
 def test_a_single_letter_counts_wherever_its_text_stands():
     first, _, last = language_mix.gram_counts(["A", "x = 12", "A"])
     assert first.sum() == 1 and (first == last).all()
+
+
+def test_all_languages_of_a_text_are_selected():
+    words = ["the cat sat", "Ärger über Öl", "кот сидит", "η γάτα", "ねこがいる"]
+    chances = language_mix.gram_counts(words) + 0.001
+    model = language_mix.LanguageModel(tuple("abcde"), (chances / chances.sum(axis=1, keepdims=True)).astype("float32"))
+    shares = model.mixtures(language_mix.gram_counts([" ".join(words), words[0]]))
+    assert (shares > 0).sum(axis=1).tolist() == [5, 1]
