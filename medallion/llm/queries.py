@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm import byte_bpe, jaccard_join, language_mix, licence_scan, personal_data, piece_counts
-from medallion.llm import source_mix, topk_search, url_rules, vector_links
+from medallion.llm import byte_bpe, conversation_trie, fill_in_middle, jaccard_join, language_mix, licence_scan
+from medallion.llm import personal_data, piece_counts, source_mix, topk_search, url_rules, vector_links
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 URL_RULES = {
@@ -118,3 +118,19 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     documents = _table(spark, tables, "documents").withColumn("held_out", held_out)
     model = language_mix.learn_languages(documents.where(~held_out))
     return language_mix.identify_languages(documents.select("doc_id", "held_out", "text"), model)
+
+
+def fill_in_middle_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its middle moved to the end: where it was cut, and digests of the result and of the text rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text"))
+    output, form = F.col("output"), F.col("form")
+    digests = [F.sha2(output, 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(output, form), 256).alias("restored_sha256")]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def shared_conversation_prefixes(spark: SparkSession, tables: str) -> DataFrame:
+    """The prefixes that conversations share, where groups of twenty open with up to three turns of their first one."""
+    own = F.col("conv_id")
+    return conversation_trie.conversation_trie(
+        _table(spark, tables, "conversations"), opening_of=own - own % 20, opening_length=F.crc32(own.cast("string")) % 4
+    )
