@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.llm import byte_bpe, conversation_trie, fill_in_middle, jaccard_join, language_mix, licence_scan
-from medallion.llm import personal_data, piece_counts, source_mix, topk_search, url_rules, vector_links
+from medallion.llm import personal_data, piece_counts, secret_scan, source_mix, topk_search, url_rules, vector_links
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 URL_RULES = {
@@ -91,25 +92,33 @@ def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.similar_components(_table(spark, tables, "documents"), n=5, percent=80)
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+    return F.coalesce(F.array_join(written, ","), F.lit(""))
+
+
+def _span_columns(kinds: Iterable[str]) -> list[Column]:
+    """The number of base spans of each kind, a digest of them, and all spans."""
+    base = F.filter("spans", lambda span: span["base"])
+    counts = [
+        F.coalesce(F.size(F.filter(base, lambda span: span["kind"] == kind)), F.lit(0)).cast("long").alias(f"n_{kind}") for kind in kinds
+    ]
+    return [*counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")]
+
+
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document: counts, a digest of the well-formed spans, and all spans."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(documents)
+    ids = documents.select("doc_id", F.xxhash64("text").alias("text_id"))
+    return ids.join(found, "text_id", "left").select("doc_id", *_span_columns(personal_data.WELL_FORMED))
 
-    def listed(spans: Column) -> Column:
-        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
-        return F.coalesce(F.array_join(written, ","), F.lit(""))
 
-    base = F.filter("spans", lambda span: span["base"])
-    counts = {
-        f"n_{kind}": F.coalesce(F.size(F.filter(base, lambda span: span["kind"] == kind)), F.lit(0)).cast("long")
-        for kind in personal_data.WELL_FORMED
-    }
-    digests = {"base_sha256": F.sha2(listed(base), 256), "spans": listed(F.col("spans"))}
-    ids = documents.select("doc_id", F.xxhash64("text").alias("text_id"))
-    return ids.join(found, "text_id", "left").select(
-        "doc_id", *(column.alias(name) for name, column in (counts | digests).items())
-    )
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Credentials in every document: counts, a digest of the named ones, and all spans."""
+    found = secret_scan.find_secrets(_table(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_columns(secret_scan.NAMED))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
