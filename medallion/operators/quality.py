@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medallion import schemas
-from medallion.functions.money import amount_decimal
+from medallion.functions.money import DOUBLE_PRECISION, amount_sum, total
 from medallion.functions.time import as_date
 from medallion.functions.validity import is_valid_order
 from medallion.operators.cleanse import latest_per_key
@@ -102,7 +102,7 @@ def _silver_totals(silver: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("ids"),
         F.count_if(F.col("order_id").isNull() | F.col("customer_id").isNull()).alias("null_keys"),
         F.count_if(F.coalesce(F.col("amount") < 0, F.lit(False))).alias("negative"),
-        F.coalesce(F.sum(F.when(earning, amount_decimal("amount"))), F.lit(0)).alias("silver_revenue"),
+        amount_sum("amount", earning).alias("silver_revenue"),
     )
 
 
@@ -156,12 +156,18 @@ def check_quarantine_ratio(
 def _gold_totals(gold: DataFrame) -> DataFrame:
     return gold.agg(
         F.count(F.lit(1)).alias("gold_rows"),
-        F.coalesce(F.sum(amount_decimal("revenue")), F.lit(0)).alias("gold_revenue"),
+        amount_sum("revenue").alias("gold_revenue"),
     )
 
 
 def _gold_checks(tolerance: float) -> list[Column]:
-    gap = F.abs(F.col("gold_revenue") - F.col("silver_revenue")).cast("double")
+    gold, silver = F.col("gold_revenue"), F.col("silver_revenue")
+    exact = F.abs(F.coalesce(gold["exact"], F.lit(0)) - F.coalesce(silver["exact"], F.lit(0))).cast("double")
+    beyond = gold["beyond"].isNotNull() | silver["beyond"].isNotNull()
+    rounded = F.abs(total(gold) - total(silver))
+    # Doubles of this size are further apart than the tolerance.
+    rounded = F.when(rounded <= F.abs(total(silver)) * DOUBLE_PRECISION, 0.0).otherwise(rounded)
+    gap = F.when(beyond, rounded).otherwise(exact)
     return [
         _check(GOLD_NOT_EMPTY, F.col("gold_rows"), F.col("gold_rows") > 0),
         _check(GOLD_RECONCILES, gap, gap < F.lit(tolerance)),
@@ -177,9 +183,7 @@ def check_not_empty(gold: DataFrame) -> DataFrame:
 def check_reconciles(gold: DataFrame, silver: DataFrame, tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
     """Total gold revenue is within ``tolerance`` of non-cancelled silver amounts (strictly)."""
     earning = F.col("status").isNotNull() & (F.col("status") != F.lit(CANCELLED))
-    s = silver.agg(
-        F.coalesce(F.sum(F.when(earning, amount_decimal("amount"))), F.lit(0)).alias("silver_revenue")
-    )
+    s = silver.agg(amount_sum("amount", earning).alias("silver_revenue"))
     return _rows(_gold_totals(gold).crossJoin(s), _gold_checks(tolerance)[1])
 
 

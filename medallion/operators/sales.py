@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion.functions.money import amount_decimal, line_amount, mean_half_up, round_half_up
+from medallion.functions.money import amount_beyond, amount_decimal, amount_sum, line_amount, mean, total
 from medallion.functions.time import timestamp_literal, utc_date, utc_midnight
 from medallion.operators.cleanse import VERSION_ORDER, latest_per_key, valid_orders
 
@@ -25,15 +25,14 @@ def daily_product_sales(silver: DataFrame, now: dt.datetime) -> DataFrame:
     up, so the figures do not depend on partitioning. The aggregation is
     partial-then-final, so hot products are combined map-side.
     """
-    amount = amount_decimal("amount")
     status = F.col("status")
     earning = status.isNotNull() & (status != F.lit(CANCELLED))
     grouped = silver.groupBy("order_date", "product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        F.sum(F.when(earning, amount)).alias("_revenue"),
-        F.sum(amount).alias("_amount_total"),
-        F.count(amount).alias("_amount_count"),
+        amount_sum("amount", earning).alias("_revenue"),
+        amount_sum("amount").alias("_amounts"),
+        F.count_if(F.abs("amount") < float("inf")).alias("_amount_count"),
         F.count_if(F.coalesce(status == F.lit(CANCELLED), F.lit(False))).alias("cancelled_orders"),
     )
     return grouped.select(
@@ -41,8 +40,8 @@ def daily_product_sales(silver: DataFrame, now: dt.datetime) -> DataFrame:
         "product_id",
         "orders",
         "units",
-        F.coalesce(round_half_up(F.col("_revenue")), F.lit(0.0)).alias("revenue"),
-        mean_half_up(F.col("_amount_total"), F.col("_amount_count")).alias("avg_order_value"),
+        total(F.col("_revenue")).alias("revenue"),
+        mean(F.col("_amounts"), F.col("_amount_count")).alias("avg_order_value"),
         F.col("cancelled_orders").cast("bigint").alias("cancelled_orders"),
         timestamp_literal(now).alias("computed_at"),
     )
@@ -113,9 +112,10 @@ def gold_corrections(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("orders_after").cast("bigint").alias("orders_after"),
         F.col("revenue_before").cast("double").alias("revenue_before"),
         F.col("revenue_after").cast("double").alias("revenue_after"),
-        F.round(F.col("revenue_after").cast("decimal(20,2)") - F.col("revenue_before").cast("decimal(20,2)"), 2)
-        .cast("double")
-        .alias("revenue_change"),
+        F.coalesce(
+            (F.col("revenue_after").try_cast("decimal(30,2)") - F.col("revenue_before").try_cast("decimal(30,2)")).cast("double"),
+            F.col("revenue_after") - F.col("revenue_before"),
+        ).alias("revenue_change"),
         (F.col("cancelled_orders_after") - F.col("cancelled_orders_before")).cast("bigint").alias("cancelled_change"),
     )
 
@@ -143,10 +143,13 @@ def sales_as_of_load(bronze: DataFrame) -> DataFrame:
     ends = F.struct(F.col("replaced_ds").alias("since"), F.lit(-1).alias("sign"))
     changes = versions.select("*", F.explode(F.array(begins, ends)).alias("change")).where("change.since is not null")
     sign = F.col("change.sign")
-    earned = F.when(F.col("known") & ~F.col("cancelled"), amount_decimal("amount")).otherwise(F.lit(0))
+    earning = F.col("known") & ~F.col("cancelled")
+    earned = F.when(earning, F.coalesce(amount_decimal("amount"), F.lit(0))).otherwise(F.lit(0))
+    beyond = F.when(earning, amount_beyond("amount"))
     daily = changes.groupBy("order_date", F.col("change.since").alias("since")).agg(
         F.sum(sign).alias("orders"),
-        F.sum(F.when(sign > 0, earned).otherwise(-earned)).alias("revenue"),
+        F.sum(F.when(sign > 0, earned).otherwise(-earned)).alias("exact"),
+        F.sum(F.when(sign > 0, beyond).otherwise(-beyond)).alias("beyond"),
         F.sum(F.when(F.col("cancelled"), sign).otherwise(0)).alias("cancelled_orders"),
     )
     by_load = Window.partitionBy("order_date").orderBy("since")
@@ -155,10 +158,10 @@ def sales_as_of_load(bronze: DataFrame) -> DataFrame:
         "order_date",
         "since",
         F.lead("since").over(by_load).alias("until"),
-        *[F.sum(name).over(so_far).alias(name) for name in ("orders", "revenue", "cancelled_orders")],
+        *[F.sum(name).over(so_far).alias(name) for name in ("orders", "exact", "beyond", "cancelled_orders")],
     )
     loads = bronze.select(F.col("ingest_ds").alias("as_of")).distinct()  # bounded by the calendar
     holds = (F.col("as_of") >= F.col("since")) & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
     return states.where("orders > 0").join(F.broadcast(loads), holds).select(
-        "as_of", "order_date", "orders", round_half_up(F.col("revenue")).alias("revenue"), "cancelled_orders"
+        "as_of", "order_date", "orders", total(F.struct("exact", "beyond")).alias("revenue"), "cancelled_orders"
     )

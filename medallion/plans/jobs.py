@@ -12,7 +12,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -21,10 +21,12 @@ from medallion.functions.time import as_date, timestamp_literal
 from medallion.functions.validity import ON_NULL_QUARANTINE
 from medallion.operators import maintenance, quality
 from medallion.operators.cleanse import conform_to_schema, merge_upsert, quarantine_orders, silver_updates
-from medallion.operators.sales import changed_order_dates, daily_product_sales, with_extra_dates
+from medallion.operators.sales import changed_order_dates, daily_product_sales
 from medallion.sources.generate import DEFAULT_ROWS, generate_orders, generate_orders_for
 from medallion.sources.landing import parse_order_lines, read_landing_files
-from medallion.sources.tables import Warehouse, stage
+from medallion.sources.notes import Notes
+from medallion.sources.owed import OwedDates
+from medallion.sources.tables import Warehouse, WorkFolder
 
 log = logging.getLogger("medallion")
 
@@ -85,8 +87,7 @@ def regenerate_bronze(wh: Warehouse, now: dt.datetime, seed: int = 0, rows_per_d
     wh.ensure_all()
     landed = wh.read(schemas.BRONZE_ORDERS)
     dates = _dates(landed.where(F.col("_source") == SYNTHETIC_SOURCE), "ingest_ds")
-    days = wh.spark.createDataFrame([(day,) for day in dates], "ingest_ds date")
-    orders = generate_orders_for(days, rows_per_date, seed).withColumns(
+    orders = generate_orders_for(wh.spark, dates, rows_per_date, seed).withColumns(
         {"_ingested_at": timestamp_literal(now), "_source": F.lit(SYNTHETIC_SOURCE)}
     )
     wh.overwrite_partitions(
@@ -98,78 +99,112 @@ def regenerate_bronze(wh: Warehouse, now: dt.datetime, seed: int = 0, rows_per_d
     return dates
 
 
-PENDING_DATES_SCHEMA = "order_date date, keeps_rows boolean"
+# Order dates that are swapped in together; a restart repeats at most one such group.
+SWAPPED_TOGETHER = 366
 
 
 @dataclass(frozen=True)
-class PendingUpsert:
-    """A computed upsert not yet swapped in: the merged rows of the touched dates, and which dates keep rows."""
+class PendingSwap:
+    """New rows for some silver partitions, stored but not swapped in: which dates are left, and which of them keep rows."""
 
     rows: DataFrame
     touched: list[dt.date]
     present: list[dt.date]
 
 
-def _pending_path(wh: Warehouse, part: str) -> str:
-    return f"{wh.root}/_pending/{schemas.SILVER_ORDERS.name}/{part}"
+def _pending_rows(wh: Warehouse) -> str:
+    return f"{wh.root}/_pending/{schemas.SILVER_ORDERS.name}"
 
 
-def _mark_pending(wh: Warehouse, dates: list[tuple[dt.date, bool]]) -> None:
-    marks = wh.spark.createDataFrame(dates, PENDING_DATES_SCHEMA)
-    marks.coalesce(1).write.mode("overwrite").parquet(_pending_path(wh, "dates"))
+def _note_pending(wh: Warehouse, touched: list[dt.date], present: list[dt.date]) -> None:
+    dates = [[day.isoformat(), day in present] for day in touched]
+    Notes(wh.spark, f"{wh.root}/_pending").put(f"{schemas.SILVER_ORDERS.name}.dates", dates)
 
 
-def pending_upsert(wh: Warehouse) -> PendingUpsert | None:
-    """The upsert that an earlier run computed but did not finish swapping in, if any."""
-    try:
-        dates = wh.spark.read.schema(PENDING_DATES_SCHEMA).parquet(_pending_path(wh, "dates")).collect()
-    except AnalysisException:  # no upsert so far
-        return None
+def pending_swap(wh: Warehouse) -> PendingSwap | None:
+    """What an earlier run computed for silver but did not finish swapping in, if any."""
+    dates = [(dt.date.fromisoformat(day), keeps) for day, keeps in Notes(wh.spark, f"{wh.root}/_pending").get(f"{schemas.SILVER_ORDERS.name}.dates")]
     if not dates:
         return None
-    rows = wh.spark.read.schema(schemas.SILVER).parquet(_pending_path(wh, "rows"))
-    return PendingUpsert(rows, sorted(r[0] for r in dates), sorted(r[0] for r in dates if r[1]))
+    rows = wh.spark.read.schema(schemas.SILVER).parquet(_pending_rows(wh))
+    return PendingSwap(rows, [day for day, _ in dates], [day for day, keeps in dates if keeps])
 
 
-def prepare_upsert(wh: Warehouse, updates: DataFrame) -> PendingUpsert:
-    """Computes an upsert of silver rows (unique by order_id, normally staged) and keeps it in the warehouse.
+def prepare_swap(wh: Warehouse, rows: DataFrame, touched: list[dt.date]) -> PendingSwap:
+    """Stores ``rows`` as what the silver partitions ``touched`` shall hold.
 
-    Touched dates are those of the updates and of the rows they replace, so an
-    order that moved date leaves its old partition. Only the touched partitions
-    are merged. The list of dates is written last: it marks the result as
-    complete. Each upsert reuses the folder of the one before it.
+    The list of dates is noted last: it marks the result as complete. Each swap reuses the folder of
+    the one before it, so that one must be finished.
     """
-    silver = wh.read(schemas.SILVER_ORDERS)
-    replaced = silver.join(updates.select("order_id"), "order_id", "left_semi")
-    touched = sorted({*_dates(updates, "order_date"), *_dates(replaced, "order_date")})
-    merged = merge_upsert(silver.where(F.col("order_date").isin(touched)), updates)
-    merged.write.mode("overwrite").parquet(_pending_path(wh, "rows"))
-    rows = wh.spark.read.schema(schemas.SILVER).parquet(_pending_path(wh, "rows"))
-    present = _dates(rows, "order_date")
-    _mark_pending(wh, [(day, day in present) for day in touched])
-    return PendingUpsert(rows, touched, present)
+    rows.write.mode("overwrite").parquet(_pending_rows(wh))
+    stored = wh.spark.read.schema(schemas.SILVER).parquet(_pending_rows(wh))
+    present = _dates(stored, "order_date")
+    _note_pending(wh, touched, present)
+    return PendingSwap(stored, touched, present)
 
 
-def apply_upsert(wh: Warehouse, pending: PendingUpsert) -> list[dt.date]:
-    """Swaps the touched silver partitions for the merged rows; a date left without rows is cleared."""
-    if pending.touched:
-        wh.overwrite_partitions(
-            schemas.SILVER_ORDERS, pending.rows, partitions=pending.touched, present=pending.present
-        )
-    _mark_pending(wh, [])
+def apply_swap(wh: Warehouse, pending: PendingSwap) -> list[dt.date]:
+    """Swaps the touched silver partitions for the stored rows; a date left without rows is cleared.
+
+    Gold owes these dates from before the first of them changes.
+    """
+    OwedDates(wh, schemas.GOLD_DAILY_PRODUCT_SALES).add(pending.touched)
+    for start in range(0, len(pending.touched), SWAPPED_TOGETHER):
+        end = start + SWAPPED_TOGETHER
+        group = pending.touched[start:end]
+        present = [day for day in group if day in pending.present]
+        rows = pending.rows if len(group) == len(pending.touched) else pending.rows.where(F.col("order_date").isin(group))
+        wh.overwrite_partitions(schemas.SILVER_ORDERS, rows, partitions=group, present=present)
+        _note_pending(wh, pending.touched[end:], pending.present)
     return pending.touched
 
 
+def finish_swap(wh: Warehouse) -> list[dt.date]:
+    """Completes the swap that an earlier run left half done, from its own stored result.
+
+    Computed anew from the half-rewritten table, a moved order could be doubled or lost.
+    """
+    unfinished = pending_swap(wh)
+    return apply_swap(wh, unfinished) if unfinished else []
+
+
+# Groups of order ids whose ranges are looked up; more would cost more time than they save.
+ID_RANGES = 16
+
+
+def near_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leaves out most ``rows`` whose ``order_id`` cannot be among ``ids``, before any of them is read.
+
+    Ids of one day resemble each other. So the ids are grouped by their first characters, and the
+    smallest and largest of each group become filters on the scan. Parquet skips all row groups
+    outside these ranges, which are most days of a long history.
+    """
+    starts = [F.approx_count_distinct(F.substring("order_id", 1, length)) for length in range(1, 13)]
+    groups = ids.agg(*starts).first()
+    length = max((at for at, count in enumerate(groups, 1) if count <= ID_RANGES), default=0)
+    ranges = ids.groupBy(F.substring("order_id", 1, length)).agg(F.min("order_id").alias("low"), F.max("order_id").alias("high"))
+    within = F.lit(False)
+    for low, high in ranges.select("low", "high").where("low is not null").collect():
+        within |= F.col("order_id").between(low, high)
+    return rows.where(within)
+
+
 def upsert_silver(wh: Warehouse, updates: DataFrame) -> list[dt.date]:
-    """Upserts silver rows (unique by order_id) and returns every order date it touched.
+    """Upserts silver rows (unique by order_id, normally staged) and returns every order date it touched.
 
-    An upsert that an earlier run left half swapped in is finished first, from
-    its own result: computed anew from the half-rewritten table, a moved order
-    could be doubled or lost.
+    Touched dates are those of the updates and of the rows they replace, so an order that moved date
+    leaves its old partition. Only the touched partitions are merged.
     """
-    unfinished = pending_upsert(wh)
-    earlier = apply_upsert(wh, unfinished) if unfinished else []
-    return sorted({*earlier, *apply_upsert(wh, prepare_upsert(wh, updates))})
+    earlier = finish_swap(wh)
+    return sorted({*earlier, *apply_swap(wh, prepare_upsert(wh, updates))})
+
+
+def prepare_upsert(wh: Warehouse, updates: DataFrame) -> PendingSwap:
+    """Stores what silver's touched partitions hold after an upsert."""
+    silver, ids = wh.read(schemas.SILVER_ORDERS), updates.select("order_id")
+    replaced = near_ids(silver, ids).join(ids, "order_id", "left_semi")
+    touched = sorted({*_dates(updates, "order_date"), *_dates(replaced, "order_date")})
+    return prepare_swap(wh, merge_upsert(silver.where(F.col("order_date").isin(touched)), updates), touched)
 
 
 def write_quarantine(
@@ -180,11 +215,12 @@ def write_quarantine(
     A processed date without invalid rows is cleared. Returns the number of
     quarantined rows.
     """
-    bad = stage(quarantine_orders(bronze, now, on_null), "quarantine")
-    per_date = bad.groupBy("ingest_ds").count().collect()
-    wh.overwrite_partitions(
-        schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates, present=[r[0] for r in per_date]
-    )
+    with WorkFolder(wh.spark, "quarantine") as work:
+        bad = work.stage(quarantine_orders(bronze, now, on_null))
+        per_date = bad.groupBy("ingest_ds").count().collect()
+        wh.overwrite_partitions(
+            schemas.QUARANTINE_ORDERS, bad, partitions=ingest_dates, present=[r[0] for r in per_date]
+        )
     return sum(r[1] for r in per_date)
 
 
@@ -216,9 +252,10 @@ def build_silver_for(
     wh.ensure_all()
     bronze = wh.read(schemas.BRONZE_ORDERS).where(F.col("ingest_ds").isin(ingest_dates))
     quarantined = write_quarantine(wh, bronze, ingest_dates, now, on_null)
-    updates = stage(silver_updates(bronze, now), "silver-updates")
-    touched = upsert_silver(wh, updates)
-    upserted = updates.count()
+    with WorkFolder(wh.spark, "silver-updates") as work:
+        updates = work.stage(silver_updates(bronze, now))
+        touched = upsert_silver(wh, updates)
+        upserted = updates.count()
     log.info("%d orders upserted on %d order dates, %d rows quarantined", upserted, len(touched), quarantined)
     return SilverBuild(quarantined=quarantined, upserted=upserted, touched_dates=touched)
 
@@ -229,29 +266,39 @@ def build_silver(wh: Warehouse, ds: dt.date, now: dt.datetime, on_null: str = ON
     return build_silver_for(wh, [ds], now, on_null)
 
 
-def refresh_gold(wh: Warehouse, ds: dt.date, now: dt.datetime, also: Iterable[dt.date] = ()) -> list[dt.date]:
-    """Recomputes gold for order dates changed since ``ds`` (plus ``also``); no change, no write.
+def refresh_gold_dates(wh: Warehouse, dates: Iterable[dt.date], now: dt.datetime) -> list[dt.date]:
+    """Recomputes gold for ``dates`` and for all dates that it still owes from runs that stopped; returns them.
 
-    Each changed date is recomputed over all its silver rows, and a changed
-    date left without silver rows has its gold partition cleared.
+    Each date is recomputed over all its silver rows, and a date left without silver rows has its
+    gold partition cleared. Without dates, nothing is written.
     """
+    owed = OwedDates(wh, schemas.GOLD_DAILY_PRODUCT_SALES)
+    due = sorted({*dates, *owed.get()})
+    if due:
+        silver = wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(due))
+        with WorkFolder(wh.spark, "gold") as work:
+            rows = work.stage(daily_product_sales(silver, now))
+            wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, rows, partitions=due)
+        owed.settle(due)
+        log.info("gold recomputed from %s to %s: %d order dates", due[0], due[-1], len(due))
+    return due
+
+
+def refresh_gold(wh: Warehouse, ds: dt.date, now: dt.datetime, also: Iterable[dt.date] = ()) -> list[dt.date]:
+    """Recomputes gold for order dates changed since ``ds``, for ``also``, and for dates it owes; no change, no write."""
     ds = as_date(ds)
     wh.ensure_all()
-    silver = wh.read(schemas.SILVER_ORDERS)
-    dates = _dates(with_extra_dates(changed_order_dates(silver, ds), also), "order_date")
-    if not dates:
-        log.info("gold is up to date: no order date changed since %s", ds)
-        return []
-    rows = stage(daily_product_sales(silver.where(F.col("order_date").isin(dates)), now), "gold-refresh")
-    wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, rows, partitions=dates)
-    log.info("gold recomputed from %s to %s: %d order dates", dates[0], dates[-1], len(dates))
-    return dates
+    changed = changed_order_dates(wh.read(schemas.SILVER_ORDERS), ds)
+    return refresh_gold_dates(wh, [*_dates(changed, "order_date"), *also], now)
 
 
 def rebuild_gold(wh: Warehouse, now: dt.datetime) -> None:
     """Rewrites the whole gold table from all of silver."""
     wh.ensure_all()
+    owed = OwedDates(wh, schemas.GOLD_DAILY_PRODUCT_SALES)
+    dates = owed.get()
     wh.replace_all(schemas.GOLD_DAILY_PRODUCT_SALES, daily_product_sales(wh.read(schemas.SILVER_ORDERS), now))
+    owed.settle(dates)
 
 
 def gate_report(wh: Warehouse, ds: dt.date) -> DataFrame:
@@ -283,20 +330,16 @@ def finished_dates(wh: Warehouse, run_name: str) -> list[dt.date]:
     return _dates(wh.spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(wh, run_name)), "ingest_ds")
 
 
-# Load dates that one backfill pass takes. A restart repeats at most one pass.
-BACKFILL_DATES_PER_PASS = 31
-
-
 def backfill_silver(
-    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", dates_per_pass: int = BACKFILL_DATES_PER_PASS
+    wh: Warehouse, now: dt.datetime, run_name: str = "silver-backfill", dates_per_pass: int | None = None
 ) -> list[dt.date]:
     """Applies the silver build to every bronze load date in ascending order; restartable.
 
-    A pass takes ``dates_per_pass`` dates; versions are ordered by load date
-    first, so it leaves silver as one build per date would. Each finished
-    pass is recorded in a progress table, and a restart goes on from the first
-    date not recorded there. Where that date landed late, the dates after it
-    are built again, so that newer versions still win. Returns the dates
+    Versions are ordered by load date first, so one pass over all dates leaves silver as one build per
+    date would, and rewrites each silver partition once. ``dates_per_pass`` splits the work into
+    several passes, each recorded in a progress table when it is finished. A restart first completes the
+    partitions of the pass that stopped, then goes on from the first date not recorded. Where that date
+    landed late, the dates after it are built again, so that newer versions still win. Returns the dates
     processed by this call.
     """
     wh.ensure_all()
@@ -304,8 +347,9 @@ def backfill_silver(
     landed = _dates(wh.read(schemas.BRONZE_ORDERS), "ingest_ds")
     first = next((at for at, day in enumerate(landed) if day not in done), len(landed))
     pending = landed[first:]
-    for start in range(0, len(pending), dates_per_pass):
-        chunk = pending[start : start + dates_per_pass]
+    step = dates_per_pass or max(1, len(pending))
+    for start in range(0, len(pending), step):
+        chunk = pending[start : start + step]
         build_silver_for(wh, chunk, now)
         marks = wh.spark.createDataFrame([(d,) for d in chunk], "ingest_ds date").select(
             "ingest_ds", timestamp_literal(now).alias("finished_at")
@@ -331,36 +375,41 @@ def restate_history(
     return run_quality_gate(wh, ds) if ds is not None else None
 
 
-def repair_silver(wh: Warehouse, now: dt.datetime) -> DataFrame:
-    """Removes duplicate and unsound rows from silver, corrects gold, and returns the removed rows.
-
-    Only order dates that lose rows are rewritten. Gold is corrected first: if
-    the job stops before silver is swapped, the next run finds the same rows
-    again and repeats both. Run the quality gate afterwards.
-    """
-    wh.ensure_all()
-    repaired, removed = quality.repair_orders(wh.read(schemas.SILVER_ORDERS))
-    removed = stage(removed, "removed-orders")
-    dates = _dates(removed, "order_date")
-    if dates:
-        rows = stage(repaired.where(F.col("order_date").isin(dates)), "repaired-orders")
-        wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, stage(daily_product_sales(rows, now)), partitions=dates)
-        wh.overwrite_partitions(schemas.SILVER_ORDERS, rows, partitions=dates)
-    log.info("silver repaired on %d order dates", len(dates))
-    return removed
+def removed_orders(wh: Warehouse) -> DataFrame:
+    """All rows that repairs have removed from silver, with the ``check`` each failed and ``removed_at``."""
+    folder = f"{wh.root}/_removed/{schemas.SILVER_ORDERS.name}"
+    schema = schemas.T.StructType(
+        [*schemas.SILVER.fields, schemas.T.StructField("check", schemas.T.StringType()), schemas.T.StructField("removed_at", schemas.T.TimestampType())]
+    )
+    try:
+        return wh.spark.read.schema(schema).parquet(folder).select(*schema.names)
+    except AnalysisException:  # no repair so far
+        return wh.spark.createDataFrame([], schema)
 
 
-def table_data_files(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet data files of a partitioned table: path, partition value, size, modification time.
+def repair_silver(wh: Warehouse, now: dt.datetime, ds: dt.date | None = None) -> DataFrame:
+    """Removes duplicate and unsound rows from silver, corrects gold, and returns the rows removed by this call.
 
-    Listed with the binaryFile source without reading any file content.
+    The removed rows are recorded first (see ``removed_orders``), under a name made from the rows
+    themselves, so a repair that stopped and runs again records them once. Only order dates that lose
+    rows are rewritten. With ``ds``, the quality gate runs afterwards and raises if a check fails.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(path)
-        .drop("content")
-    )
+    wh.ensure_all()
+    finish_swap(wh)
+    with WorkFolder(wh.spark, "repair") as work:
+        repaired, removed = quality.repair_orders(wh.read(schemas.SILVER_ORDERS))
+        removed = work.stage(removed)
+        digest = removed.select(F.xxhash64(*removed.columns).cast("decimal(20,0)").alias("row")).agg(F.sum("row"), F.count("*")).first()
+        record = f"{wh.root}/_removed/{schemas.SILVER_ORDERS.name}/repair={digest[1]}_{digest[0]}"
+        if dates := _dates(removed, "order_date"):
+            removed.withColumn("removed_at", timestamp_literal(now)).write.mode("overwrite").parquet(record)
+            apply_swap(wh, prepare_swap(wh, repaired.where(F.col("order_date").isin(dates)), dates))
+    refresh_gold_dates(wh, [], now)
+    log.info("silver repaired on %d order dates", len(dates))
+    if ds is not None:
+        run_quality_gate(wh, ds)
+    recorded = removed_orders(wh)
+    return wh.spark.read.schema(recorded.schema).parquet(record).drop("removed_at") if dates else recorded.drop("removed_at").limit(0)
 
 
 def compact_table(
@@ -378,11 +427,8 @@ def compact_table(
     """
     spark = wh.spark
     part = table.partition_column
-    files = table_data_files(spark, wh.path(table))
-    if part not in files.columns:
-        return []
     plan = (
-        files.groupBy(part)
+        wh.data_files(table).groupBy(part)
         .agg(F.count_if(F.col("length") < F.lit(target_bytes)).alias("input_files"), F.sum("length").alias("input_bytes"))
         .where(F.col("input_files") >= F.lit(min_input_files))
         .select(

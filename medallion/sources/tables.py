@@ -69,6 +69,29 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkFolder:
+    """A new folder under the checkpoint root for staged data that one job writes and removes again.
+
+    Used as a context manager: at its end, the folder and all it holds are gone.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.path, self.tables = spark, new_work_dir(spark, purpose), 0
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` and reads it back, as ``stage`` does."""
+        path, self.tables = f"{self.path}/{self.tables}", self.tables + 1
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 # Where a streaming file sink lists the files of its table.
 STREAM_LOG = "_spark_metadata"
 
@@ -162,6 +185,13 @@ class Warehouse:
         for value in self.existing_partitions(table, missing):
             self.clear_partition(table, value)
 
+    def data_files(self, table: TableSpec) -> DataFrame:
+        """The Parquet files of the table: its partition column and ``length``. No file is read."""
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(table))
+        if table.partition_column not in listing.columns:  # no partition so far
+            return self.spark.createDataFrame([], f"{table.partition_column} date, length long")
+        return listing.select(table.partition_column, "length")
+
     def existing_partitions(self, table: TableSpec, values: Iterable[dt.date]) -> list[dt.date]:
         """Which of ``values`` have data files in the table.
 

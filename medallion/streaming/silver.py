@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medallion import schemas
 from medallion.functions.validity import is_quarantined, is_valid_order
 from medallion.operators.cleanse import QUARANTINE_REASON, VERSION_ORDER, derive_order_fields
-from medallion.operators.sales import daily_product_sales
-from medallion.sources.tables import Warehouse, stage
+from medallion.sources.tables import Warehouse, WorkFolder
 from medallion.streaming.sources import bronze_stream, with_trigger
 
 log = logging.getLogger("medallion")
@@ -50,16 +49,14 @@ def quarantined_rows(bronze: DataFrame) -> DataFrame:
 
 
 def _upsert_batch(wh: Warehouse, refresh_gold: bool):
-    from medallion.plans.jobs import upsert_silver
+    from medallion.plans.jobs import refresh_gold_dates, upsert_silver
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        updates = stage(derive_order_fields(batch, now), "stream-silver")
-        touched = upsert_silver(wh, updates)
-        if refresh_gold and touched:
-            silver = wh.read(schemas.SILVER_ORDERS).where(F.col("order_date").isin(touched))
-            gold = stage(daily_product_sales(silver, now), "stream-gold")
-            wh.overwrite_partitions(schemas.GOLD_DAILY_PRODUCT_SALES, gold, partitions=touched)
+        with WorkFolder(wh.spark, "stream-silver") as work:
+            touched = upsert_silver(wh, work.stage(derive_order_fields(batch, now)))
+        if refresh_gold:
+            refresh_gold_dates(wh, touched, now)
         log.warning("stream batch %d upserted; %d order date(s) touched", batch_id, len(touched))
 
     return apply

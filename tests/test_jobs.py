@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from medallion import schemas
 from medallion.operators import cleanse, quality, sales
 from medallion.plans import jobs
-from medallion.sources.tables import Warehouse
+from medallion.sources.tables import Warehouse, stage
 from tests.helpers import NOW, bronze, day, order, ts
 
 D1, D2, D3 = day("2025-01-01"), day("2025-01-02"), day("2025-01-03")
@@ -87,8 +87,10 @@ def test_no_silver_change_writes_no_gold(spark, workdir):
     wh = Warehouse(spark, workdir)
     land(wh, D1, [order("A")])
     jobs.build_silver(wh, D1, ts("2025-01-02 00:00:00"))
+    assert jobs.refresh_gold(wh, D3, NOW) == [D1]  # gold never had this date
+    files = glob.glob(os.path.join(wh.path(schemas.GOLD_DAILY_PRODUCT_SALES), "order_date=*", "*"))
     assert jobs.refresh_gold(wh, D3, NOW) == []
-    assert not glob.glob(os.path.join(wh.path(schemas.GOLD_DAILY_PRODUCT_SALES), "order_date=*"))
+    assert glob.glob(os.path.join(wh.path(schemas.GOLD_DAILY_PRODUCT_SALES), "order_date=*", "*")) == files
 
 
 def test_incremental_gold_equals_a_full_rebuild(spark, workdir, sf0001):
@@ -169,7 +171,7 @@ def test_a_build_stopped_while_swapping_partitions_resumes_to_a_clean_result(spa
 
     stopped = seeded("stopped")
     bronze_day = stopped.scan_partition(schemas.BRONZE_ORDERS, D2)
-    updates = jobs.stage(cleanse.silver_updates(bronze_day, NOW))
+    updates = stage(cleanse.silver_updates(bronze_day, NOW))
     pending = jobs.prepare_upsert(stopped, updates)
     assert pending.touched == [D1, D2, D3]
     first = pending.rows.where(F.col("order_date") == F.lit(D1))

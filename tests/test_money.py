@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from medallion.functions.money import amount_decimal, line_amount, mean_half_up
+from medallion.functions.money import amount_decimal, amount_sum, line_amount, mean, mean_half_up, total
 
 CENT = Decimal("0.01")
 
@@ -54,3 +54,19 @@ def test_large_amounts_and_large_groups_stay_exact(spark):
     assert (total, mean) == (1.002e15, 5.01e14)
     nearly_half_a_cent = spark.range(1).select(mean_half_up(F.lit(Decimal("10000.000000")), F.lit(2_000_001)))
     assert nearly_half_a_cent.first()[0] == 0.0
+
+
+def test_amounts_of_any_size_are_computed_from_the_written_price(spark):
+    prices = [999999999999.335, 1234567890123.4567, 9.999999999999999e18, 1.2345678901234567e19, 1e20, 1.1e300, 0.0]
+    df = spark.createDataFrame([(7, price) for price in prices], "quantity int, unit_price double")
+    got = [r[0] for r in df.select(line_amount("quantity", "unit_price")).collect()]
+    exact = [7 * Decimal(repr(price)) for price in prices]
+    assert got == [float(a.quantize(CENT, rounding=ROUND_HALF_UP)) if a < 10**20 else float(a) for a in exact]
+
+
+def test_an_enormous_amount_changes_only_its_own_group(spark):
+    rows = [(1, 0.1)] * 10 + [(2, 1e21), (2, 5.0), (3, float("nan")), (3, 1.5), (4, None)]
+    sums = spark.createDataFrame(rows, "g int, amount double").groupBy("g")
+    finite = F.count_if(F.abs("amount") < float("inf"))
+    found = sums.agg(total(amount_sum("amount")).alias("total"), mean(amount_sum("amount"), finite).alias("mean")).orderBy("g").collect()
+    assert [tuple(row) for row in found] == [(1, 1.0, 0.1), (2, 1e21, 5e20), (3, 1.5, 1.5), (4, 0.0, None)]

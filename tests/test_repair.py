@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from medallion import schemas
+from medallion.operators import quality
 from medallion.plans import jobs
 from medallion.sources.tables import Warehouse, new_work_dir
 
@@ -49,6 +52,32 @@ def test_repair_keeps_sound_rows_and_corrects_gold(spark):
     gold = wh.read(schemas.GOLD_DAILY_PRODUCT_SALES).orderBy("order_date").collect()
     assert [(row.order_date.day, row.revenue) for row in gold] == [(1, 10.0), (3, 70.0)]
     assert jobs.repair_silver(wh, NOW).isEmpty()
+    recorded = jobs.removed_orders(wh)
+    assert recorded.drop("removed_at").exceptAll(removed).isEmpty() and recorded.count() == 5
+
+
+def test_a_repair_that_stopped_records_removed_rows_once_and_ends_with_the_gate(spark, monkeypatch):
+    types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.SILVER.fields)
+    silver = spark.createDataFrame([_row("a", 1, 10.0, 1), _row("a", 1, 20.0, 2), _row(None, 1, 5.0, 3)], types)
+    wh = Warehouse(spark, new_work_dir(spark, "repair"))
+    wh.ensure_all()
+    wh.replace_all(schemas.SILVER_ORDERS, silver)
+    jobs.rebuild_gold(wh, NOW)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "apply_swap", stop)
+        with pytest.raises(RuntimeError):
+            jobs.repair_silver(wh, NOW)
+    assert jobs.removed_orders(wh).count() == 2
+    with pytest.raises(quality.QualityGateFailed) as gate:
+        jobs.repair_silver(wh, NOW, ds=dt.date(2025, 1, 1))
+    assert set(gate.value.failed) == {quality.BRONZE_HAS_ROWS, quality.QUARANTINE_RATIO}  # there is no bronze here
+    assert jobs.removed_orders(wh).count() == 2
+    assert wh.read(schemas.SILVER_ORDERS).count() == 1
+    assert wh.read(schemas.GOLD_DAILY_PRODUCT_SALES).select("revenue").collect() == [(20.0,)]
 
 
 def test_generated_orders_replace_only_dates_without_a_path(spark):
