@@ -306,8 +306,18 @@ def _small(ids: DataFrame) -> DataFrame:
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Keeps one text of each group of similar texts, the one with the smallest key, with all its columns.
 
-    Rows with a null key stay. Of rows that repeat a key and a text, one stays.
+    Rows are told apart by key and text, so rows that only repeat a key are judged each by its own text,
+    and a null key counts as the smallest. Of rows that repeat both, one stays. Whole texts are not
+    shuffled, but for those of such repeated rows.
     """
-    groups = similar_components(documents, key, text, **options)
-    gone = groups.where(F.col("component_id") != F.col(key)).select(key).distinct()
-    return documents.join(gone, key, "left_anti").dropDuplicates([key, text])
+    if "_row" in documents.columns:
+        raise ValueError("a column _row exists already")
+    rows = documents.withColumn("_row", F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+    groups = similar_components(rows.select("_row", text), "_row", text, **options)
+    gone = stage(groups.where(F.col("component_id") != F.col("_row")).select("_row").distinct(), "near-copies")
+    repeated = stage(groups.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    kept = rows.join(_small(gone), "_row", "left_anti")
+    if not repeated.isEmpty():
+        several = kept.join(_small(repeated), "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(_small(repeated), "_row", "left_anti").unionByName(several)
+    return kept.select(*documents.columns)

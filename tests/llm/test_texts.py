@@ -139,6 +139,16 @@ def test_similar_texts_are_grouped_as_by_comparing_all_pairs(spark):
     assert kept.count() == len(set(similar_groups(texts)))
 
 
+def test_rows_that_share_a_key_are_judged_by_their_own_texts(spark):
+    one, other = "one two three four five six seven eight", "a wholly different text of nine words in all"
+    rows = [(1, one, "x"), (5, one, "x"), (5, other, "x"), (7, other, "y"), (7, other, "y"), (None, "z", "n"), (None, None, "n"), (8, None, "n")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_shingles string")
+    kept = jaccard_join.without_near_copies(table)
+    assert kept.columns == table.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 5, 6, 7)], key=str)
+    assert jaccard_join.without_near_copies(table.limit(0)).count() == 0
+
+
 def test_no_similar_sets_are_without_a_common_signature():
     import numpy as np
 
