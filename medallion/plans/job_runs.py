@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medallion import schemas
 from medallion.operators import batches
-from medallion.plans import jobs
+from medallion.plans import corrections, jobs
 from medallion.plans import on_tables
 from medallion.plans.on_tables import CHANGES_SINCE, RUN_DATE, RUN_TIME, read_input
 from medallion.sources.tables import Warehouse, new_work_dir
@@ -149,3 +149,26 @@ def assert_positive_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ASSERT_POSITIVE_AMOUNTS_SQL = on_tables.ASSERT_POSITIVE_AMOUNTS_SQL
+
+
+def silver_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes what each load of bronze changed in silver; returns the whole feed."""
+    wh = fresh_warehouse(spark, tables_dir, "change-feed", bronze="bronze_orders")
+    corrections.write_change_feed(wh)
+    return wh.read(schemas.ORDER_CHANGES)
+
+
+SILVER_CHANGE_FEED_SQL = f"""WITH versions AS (
+  SELECT *, {on_tables.AMOUNT_SQL} AS amount, {on_tables.ORDER_DATE_SQL} AS order_date
+  FROM bronze_orders WHERE {on_tables.VALID_ORDER_SQL}
+  QUALIFY row_number() OVER (
+    PARTITION BY ingest_ds, order_id
+    ORDER BY _ingested_at DESC, order_ts DESC, quantity DESC, unit_price DESC, status DESC NULLS LAST,
+             product_id DESC NULLS LAST, customer_id DESC, _source DESC) = 1),
+compared AS (
+  SELECT *, row(customer_id, product_id, quantity, unit_price, amount, status, order_ts, order_date) AS now,
+    lag(now) OVER loads AS before, lag(order_date) OVER loads AS old_order_date, row_number() OVER loads AS load
+  FROM versions WINDOW loads AS (PARTITION BY order_id ORDER BY ingest_ds))
+SELECT ingest_ds, order_id, CASE WHEN load = 1 THEN 'insert' ELSE 'update' END AS change, customer_id, product_id, quantity,
+  unit_price, amount, status, order_ts, order_date, old_order_date
+FROM compared WHERE load = 1 OR before IS DISTINCT FROM now"""

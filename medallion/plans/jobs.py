@@ -375,14 +375,17 @@ def restate_history(
     return run_quality_gate(wh, ds) if ds is not None else None
 
 
+def removed_orders_path(wh: Warehouse) -> str:
+    return f"{wh.root}/_removed/{schemas.SILVER_ORDERS.name}"
+
+
 def removed_orders(wh: Warehouse) -> DataFrame:
     """All rows that repairs have removed from silver, with the ``check`` each failed and ``removed_at``."""
-    folder = f"{wh.root}/_removed/{schemas.SILVER_ORDERS.name}"
     schema = schemas.T.StructType(
         [*schemas.SILVER.fields, schemas.T.StructField("check", schemas.T.StringType()), schemas.T.StructField("removed_at", schemas.T.TimestampType())]
     )
     try:
-        return wh.spark.read.schema(schema).parquet(folder).select(*schema.names)
+        return wh.spark.read.schema(schema).parquet(removed_orders_path(wh)).select(*schema.names)
     except AnalysisException:  # no repair so far
         return wh.spark.createDataFrame([], schema)
 
@@ -400,7 +403,7 @@ def repair_silver(wh: Warehouse, now: dt.datetime, ds: dt.date | None = None) ->
         repaired, removed = quality.repair_orders(wh.read(schemas.SILVER_ORDERS))
         removed = work.stage(removed)
         digest = removed.select(F.xxhash64(*removed.columns).cast("decimal(20,0)").alias("row")).agg(F.sum("row"), F.count("*")).first()
-        record = f"{wh.root}/_removed/{schemas.SILVER_ORDERS.name}/repair={digest[1]}_{digest[0]}"
+        record = f"{removed_orders_path(wh)}/repair={digest[1]}_{digest[0]}"
         if dates := _dates(removed, "order_date"):
             removed.withColumn("removed_at", timestamp_literal(now)).write.mode("overwrite").parquet(record)
             apply_swap(wh, prepare_swap(wh, repaired.where(F.col("order_date").isin(dates)), dates))

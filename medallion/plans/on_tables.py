@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.operators import audits, batches, cleanse, landing, maintenance, quality, sales
+from medallion.operators import audits, batches, cleanse, customers, landing, maintenance, quality, sales
 from medallion.sources.landing import parse_order_lines
 
 log = logging.getLogger("medallion")
@@ -787,3 +787,18 @@ SELECT run_id,
   coalesce((SELECT list(ingest_ds ORDER BY ingest_ds) FROM pending p WHERE p.run_id = r.run_id), []) AS pending_dates,
   (SELECT min(ingest_ds) FROM pending p WHERE p.run_id = r.run_id) AS resume_ds
 FROM (SELECT DISTINCT run_id FROM backfill_log) r"""
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each week's newcomers buy again in later weeks, and what they spend."""
+    return customers.customer_retention(read_input(spark, tables_dir, "silver_state"))
+
+
+CUSTOMER_RETENTION_SQL = """WITH purchases AS (
+  SELECT customer_id, CAST(date_trunc('week', order_date) AS DATE) AS week, CAST(amount AS DECIMAL(18,6)) AS amount
+  FROM silver_state WHERE customer_id IS NOT NULL AND status IS NOT NULL AND status <> 'CANCELLED'),
+firsts AS (SELECT customer_id, min(week) AS cohort_week FROM purchases GROUP BY customer_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_customers FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, cohort_customers,
+  count(DISTINCT customer_id) AS active_customers, CAST(round(sum(amount), 2) AS DOUBLE) AS revenue
+FROM purchases JOIN firsts USING (customer_id) JOIN sizes USING (cohort_week) GROUP BY ALL"""

@@ -64,6 +64,16 @@ GOLD = T.StructType(
     ]
 )
 
+CHANGES = T.StructType(
+    [
+        T.StructField("ingest_ds", T.DateType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("change", T.StringType()),
+        *(field for field in SILVER.fields if field.name not in ("order_id", "updated_at")),
+        T.StructField("old_order_date", T.DateType()),
+    ]
+)
+
 CHECK_RESULT = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -95,6 +105,9 @@ SILVER_ORDERS = TableSpec("silver.orders", SILVER, "order_date")
 QUARANTINE_ORDERS = TableSpec("silver.orders_quarantine", QUARANTINE, "ingest_ds")
 GOLD_DAILY_PRODUCT_SALES = TableSpec("gold.daily_product_sales", GOLD, "order_date")
 
+# What each load changed in silver, for systems that keep a copy.
+ORDER_CHANGES = TableSpec("silver.order_changes", CHANGES, "ingest_ds")
+
 # The four tables of the lakehouse, in the order every job creates them.
 LAKEHOUSE_TABLES = (BRONZE_ORDERS, SILVER_ORDERS, QUARANTINE_ORDERS, GOLD_DAILY_PRODUCT_SALES)
 
