@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medallion import schemas
 from medallion.operators import batches
-from medallion.plans import corrections, jobs
+from medallion.plans import audited_loads, corrections, jobs
 from medallion.plans import on_tables
 from medallion.plans.on_tables import CHANGES_SINCE, RUN_DATE, RUN_TIME, read_input
 from medallion.sources.tables import Warehouse, new_work_dir
@@ -172,3 +172,14 @@ compared AS (
 SELECT ingest_ds, order_id, CASE WHEN load = 1 THEN 'insert' ELSE 'update' END AS change, customer_id, product_id, quantity,
   unit_price, amount, status, order_ts, order_date, old_order_date
 FROM compared WHERE load = 1 OR before IS DISTINCT FROM now"""
+
+
+def publish_audited_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver after publishing, from nothing, every load of bronze that passes its check."""
+    wh = fresh_warehouse(spark, tables_dir, "audited-loads", bronze="bronze_orders")
+    audited_loads.publish_audited_loads(wh, RUN_TIME)
+    return wh.read(schemas.SILVER_ORDERS)
+
+
+PUBLISH_AUDITED_LOADS_SQL = on_tables.derived_newest_sql(f"""ingest_ds IN (
+  SELECT ingest_ds FROM bronze_orders GROUP BY ingest_ds HAVING count(*) FILTER (NOT {on_tables.VALID_ORDER_SQL}) < 0.05 * count(*))""")

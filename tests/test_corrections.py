@@ -1,4 +1,4 @@
-"""Standard statuses, erased customers and the feed of changes, on small made-up rows."""
+"""Standard statuses, erased customers, the feed of changes and audited loads, on small made-up rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from medallion import schemas
 from medallion.functions.statuses import standard_status
 from medallion.operators import sales
-from medallion.plans import corrections, jobs
+from medallion.plans import audited_loads, corrections, jobs
 from medallion.sources.tables import Warehouse
 from tests.helpers import NOW, bronze, day, order, silver, silver_row
 
@@ -110,3 +110,28 @@ def test_a_load_written_again_replaces_its_own_changes(spark, workdir):
     assert feed() == wanted
     corrections.write_change_feed(wh, [D2])
     assert feed() == wanted
+
+
+def test_a_bad_load_is_held_back_whole_until_it_is_corrected(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.ensure_all()
+
+    def load(ds, *rows):
+        jobs.land_bronze(wh, ds, bronze(spark, rows).drop("ingest_ds", "_ingested_at", "_source"), NOW, "test")
+
+    def quantities():
+        return {row.order_id: row.quantity for row in wh.read(schemas.SILVER_ORDERS).collect()}
+
+    load(D1, order("A"), order("B"))
+    load(D2, order("A", quantity=5), *[order(f"N{i}") for i in range(18)], order("X", quantity=0))  # exactly one in twenty
+    assert audited_loads.publish_audited_loads(wh, NOW) == [D2]
+    assert quantities() == {"A": 1, "B": 1} and gold_is_right(wh)
+    assert wh.read(schemas.QUARANTINE_ORDERS).count() == 1
+    load(D3, order("B", quantity=3))
+    assert audited_loads.publish_audited_loads(wh, NOW) == []
+    load(D2, order("A", quantity=5), order("B", quantity=9))
+    audited_loads.reopen_load(wh, D2)
+    assert audited_loads.publish_audited_loads(wh, NOW) == []
+    assert quantities() == {"A": 5, "B": 3} and gold_is_right(wh)  # the later load of B still wins
+    assert [(row.ingest_ds, row.published) for row in audited_loads.load_decisions(wh).collect()] == [(D1, True), (D2, True), (D3, True)]
+    assert audited_loads.publish_audited_loads(wh, NOW) == []
