@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -91,3 +92,24 @@ def test_empty_tables_give_no_rows(spark):
     assert vector_links.link_vectors(vectors).isEmpty()
     whole = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     assert topk_search.top_inner_products(whole, whole, 5).isEmpty()
+
+
+def test_urls_that_share_many_words_are_mined_in_seconds(spark):
+    # Made-up urls: forty words in common, of which each url lacks a few.
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    draw = random.Random(1)
+    bad = ["http://a.example/" + "/".join(word for word in words if draw.random() < 0.9) + "/spam" for _ in range(60)]
+    good = [f"http://b.example/{'/'.join(draw.sample(words, 5))}" for _ in range(200)]
+    labelled = spark.createDataFrame([(url, True) for url in bad] + [(url, False) for url in good], "url string, blocked boolean")
+    begin = time.perf_counter()
+    rules = url_rules.mine_block_rules(labelled)
+    assert ["path:spam"] in [row.parts for row in rules.collect()]
+    assert time.perf_counter() - begin < 60
+    urls = spark.createDataFrame([("http://c.example/spam",), ("http://c.example/other",)], "url string")
+    assert [row.verdict for row in url_rules.judge_urls(urls, labelled, {"org/": "allow"}).orderBy("url").collect()] == ["allow", "block"]
+
+
+def test_two_parts_block_together_what_neither_does_alone(spark):
+    rows = [("http://a.example/x/y", True)] * 30 + [("http://a.example/x/z", False)] * 40 + [("http://a.example/q/y", False)] * 40
+    rules = url_rules.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean")).collect()
+    assert [(sorted(row.parts), row.confidence) for row in rules] == [(["path:x", "path:y"], 1.0)]
