@@ -23,7 +23,9 @@ ROWS = [
 def catalog(spark, workdir):
     """A warehouse of new catalog tables; the ones of earlier tests are forgotten, their files stay."""
     for table in schemas.LAKEHOUSE_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+        if spark.catalog.tableExists(table.name):
+            assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+            spark.sql(f"DROP TABLE {table.name}")
     return CatalogWarehouse(spark, workdir)
 
 
