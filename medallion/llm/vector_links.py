@@ -11,7 +11,7 @@ compared exactly, so no link below the threshold is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ from medallion.sources.tables import stage
 PROBES = 2
 HASHES = 2
 TILE_ROWS = 1024
+TILE = ["label", "bucket", "low", "high"]
+PAIRS_AT_ONCE = 1 << 17
 
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -65,51 +67,73 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _tile_links(tile: pd.DataFrame, cosine: float) -> pd.DataFrame:
-    """The links of one tile: how many vectors each one links to here for the first time, and a tree of links."""
-    low, high, bucket = int(tile["low"].iloc[0]), int(tile["high"].iloc[0]), int(tile["bucket"].iloc[0])
-    units, chunk = _unit(tile["vector"]), tile["chunk"].to_numpy()
-    one, other = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
-    i, j = np.nonzero(units[one] @ units[other].T >= cosine)
-    i, j = one[i], other[j]
-    if low == high:
-        i, j = i[i < j], j[i < j]
-    if not len(i):
-        return pd.DataFrame({"node": [], "links": [], "root": []}, dtype=np.int64)
-    codes, weight = np.stack(tile["codes"].to_numpy()), tile["weight"].to_numpy()
-    # A pair that shares several buckets counts in the first of them.
+def _close_pairs(rows: pd.DataFrame, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all linked pairs within tiles, as two arrays of about ``PAIRS_AT_ONCE`` at a time."""
+    units, tiles, first = _unit(rows["vector"]), rows[TILE].to_numpy(), (rows["chunk"] == rows["low"]).to_numpy()
+    starts = np.flatnonzero(np.append(True, (tiles[1:] != tiles[:-1]).any(axis=1)))
+    ends = np.append(starts[1:], len(rows))
+    middles = starts + np.add.reduceat(first.astype(np.int64), starts)
+    others = np.where(tiles[starts, 2] == tiles[starts, 3], starts, middles)  # a chunk with itself, or two chunks
+    found, count = [], 0
+    for start, middle, other, end in zip(starts.tolist(), middles.tolist(), others.tolist(), ends.tolist()):
+        i, j = np.nonzero(units[start:middle] @ units[other:end].T >= cosine)
+        i, j = i + start, j + other
+        found.append(np.stack([i, j])[:, i < j])
+        count += found[-1].shape[1]
+        if count >= PAIRS_AT_ONCE or end == len(rows):
+            if count:
+                yield tuple(np.concatenate(found, axis=1))
+            found, count = [], 0
+
+
+def _first_shared(codes: np.ndarray, bucket: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the bucket that brought each pair together is the first of those it shares."""
     new = np.ones(len(i), bool)
-    for place in range(codes.shape[1]):
-        earlier = codes[i, place] < bucket
-        new[earlier] &= ~(codes[j[earlier]] == codes[i[earlier], place][:, None]).any(axis=1)
-    links = np.bincount(i[new], weight[j[new]], len(tile)) + np.bincount(j[new], weight[i[new]], len(tile))
-    root = np.arange(len(tile))
-    while True:
-        before = root.copy()
-        lowest = np.minimum(root[i], root[j])
-        np.minimum.at(root, i, lowest)
-        np.minimum.at(root, j, lowest)
-        root = root[root]
-        if (root == before).all():
-            break
-    touched = np.unique(np.concatenate([i, j]))
-    nodes = tile["node"].to_numpy()
-    return pd.DataFrame({"node": nodes[touched], "links": links[touched].astype(np.int64), "root": nodes[root[touched]]})
-
-
-def _tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Splits sorted rows into whole tiles."""
+    for part in np.array_split(np.arange(len(i)), len(i) // PAIRS_AT_ONCE + 1):
+        for place in range(codes.shape[1]):
+            earlier = part[(codes[i[part], place] < bucket[i[part]]) & new[part]]
+            new[earlier] = ~(codes[j[earlier]] == codes[i[earlier], place][:, None]).any(axis=1)
+    return new
+
+
+def _tile_links(rows: pd.DataFrame, cosine: float) -> Iterator[pd.DataFrame]:
+    """The links in whole tiles of vectors of one length.
+
+    For each vector with links: how many it has here for the first time, and a vector that a tree of links leads to.
+    """
+    node, weight, bucket = (rows[name].to_numpy() for name in ("node", "weight", "bucket"))
+    codes = np.stack(rows["codes"].to_numpy())
+    for i, j in _close_pairs(rows, cosine):
+        new = _first_shared(codes, bucket, i, j)
+        nodes, places = np.unique(node[np.concatenate([i, j])], return_inverse=True)
+        weights = np.concatenate([weight[j] * new, weight[i] * new])
+        links = np.bincount(places, weights, len(nodes)).astype(np.int64)
+        a, b = places[: len(i)], places[len(i) :]
+        root = np.arange(len(nodes))
+        while True:
+            before = root.copy()
+            lowest = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, lowest)
+            np.minimum.at(root, b, lowest)
+            root = root[root]
+            if (root == before).all():
+                break
+        yield pd.DataFrame({"node": nodes, "links": links, "root": nodes[root]})
+
+
+def _whole_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Regroups sorted rows so that no tile is cut, with vectors of one length at a time."""
     rest = None
-    for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        keys = batch[["label", "bucket", "low", "high"]].to_numpy()
-        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
-        for start, end in zip(starts, starts[1:]):
-            if end - start > 1:
-                yield batch.iloc[start:end]
-        rest = batch.iloc[starts[-1] :]
-    if rest is not None and len(rest) > 1:
-        yield rest
+    for batch in chain(batches, [None]):
+        if batch is None:
+            whole = rest
+        else:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = np.flatnonzero((rows[TILE] != rows[TILE].iloc[-1]).any(axis=1).to_numpy())
+            cut = last[-1] + 1 if len(last) else 0
+            whole, rest = rows.iloc[:cut], rows.iloc[cut:]
+        if whole is not None and len(whole):
+            yield from (group for _, group in whole.groupby(whole["vector"].map(len)))
 
 
 def usable(vector: str) -> Column:
@@ -153,12 +177,11 @@ def link_vectors(
     placed = placed.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     placed = placed.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    tile = ["label", "bucket", "low", "high"]
-    in_tiles = placed.repartition(*tile).sortWithinPartitions(*tile)
+    in_tiles = placed.repartition(*TILE).sortWithinPartitions(*TILE, "chunk")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for one in _tiles(batches):
-            yield _tile_links(one, cosine)
+        for rows in _whole_tiles(batches):
+            yield from _tile_links(rows, cosine)
 
     found = stage(in_tiles.mapInPandas(compare, "node long, links long, root long"), "vector-links")
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
