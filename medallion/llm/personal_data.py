@@ -55,6 +55,7 @@ CONTACT = (
 )
 ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"
 CONTEXT = 24  # characters before a span
+BLOCK = 1024
 SAMPLE_SPANS = 5_000  # of each kind, evident or not
 PRECISION = 0.95
 FEATURES = ["length", "digits", "upper", "switches", "separators", "groups", "assigned", "quoted", "after_word", "number"]
@@ -191,35 +192,48 @@ def judge_spans(spans: DataFrame, sample: int = SAMPLE_SPANS, precision: float =
     return spans.where("base").select(*columns).unionByName(scored.where(accepted).select(*columns))
 
 
+def _judged(documents: DataFrame, text: str) -> DataFrame:
+    """The accepted spans of each distinct text, one row each. ``order`` ranks the kinds."""
+    order = F.array_position(F.array(*(F.lit(kind) for kind in WELL_FORMED | PROPOSED)), F.col("kind"))
+    return judge_spans(stage(propose_spans(documents, text), "proposed-spans")).withColumn("order", order)
+
+
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     """The personal data of each distinct text that has any: ``text_id`` and the array ``spans``.
 
     ``text_id`` is ``xxhash64`` of the text. Spans have ``start``, ``end``, ``kind`` and
     ``base`` and stand in the order of their start; proposals that overlap a well-formed span are left out.
     """
-    spans = judge_spans(stage(propose_spans(documents, text), "proposed-spans"))
-    order = F.array_position(F.array(*(F.lit(kind) for kind in WELL_FORMED | PROPOSED)), F.col("kind"))
-    parts = F.struct("start", order.alias("order"), "end", "kind", "base")
-    return spans.groupBy("text_id").agg(F.array_sort(F.collect_list(parts)).alias("spans"))
+    parts = F.struct("start", "order", "end", "kind", "base")
+    return _judged(documents, text).groupBy("text_id").agg(F.array_sort(F.collect_list(parts)).alias("spans"))
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text given in blocks of ``BLOCK`` characters; reads only theirs."""
+    first = F.floor(start / BLOCK)
+    held = F.slice(blocks, (first + 1).cast("int"), (F.ceil(end / BLOCK) - first).cast("int"))
+    piece = F.substring(F.array_join(held, ""), (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))
+    return F.when(end > start, piece).otherwise("")
 
 
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Replaces personal data in whole texts by its kind, as in ``[EMAIL]``. Rows and other columns stay."""
-    if clash := set(documents.columns) & {"text_id", "spans", "_pieces"}:
-        raise ValueError(f"columns {sorted(clash)} exist already")
-    found = find_personal_data(documents, text)
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
+    """Replaces personal data in whole texts by its kind, as in ``[EMAIL]``. Rows and other columns stay.
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(F.col(text), (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        mark = F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["start"] < done["end"], F.struct(F.greatest(done["end"], span["end"]).alias("end"), done["parts"].alias("parts"))).otherwise(
-            F.struct(span["end"].alias("end"), F.array_append(done["parts"], mark).alias("parts"))
-        )
+    Spans that overlap are replaced as one, by the kind of the first. The time grows with the length of
+    a text, however many spans it has.
+    """
+    if clash := set(documents.columns) & {"text_id", "cuts", "done"}:
+        raise ValueError(f"columns {sorted(clash)} exist already")
+    earlier = Window.partitionBy("text_id").orderBy("start", "order", "end").rowsBetween(Window.unboundedPreceding, -1)
+    spans = _judged(documents, text).withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    cut = F.when(F.col("start") >= F.col("after"), F.struct("start", "after", "kind"))
+    found = spans.groupBy("text_id").agg(F.array_sort(F.collect_list(cut)).alias("cuts"), F.max("end").alias("done"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substr(F.col(text), (done["end"] + 1).cast("int")))
+    def without_spans(blocks: Column) -> Column:
+        marked = F.transform("cuts", lambda cut: F.concat(_between(blocks, cut["after"], cut["start"]), F.lit("["), F.upper(cut["kind"]), F.lit("]")))
+        return F.concat(F.array_join(marked, ""), _between(blocks, F.col("done"), F.length(text)))
 
     joined = documents.withColumn("text_id", F.xxhash64(text)).join(found, "text_id", "left")
-    redacted = F.when(F.col("spans").isNull(), F.col(text)).otherwise(F.aggregate("spans", start, add, finish))
+    blocks = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    redacted = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(F.transform(F.array(blocks), without_spans)[0])
     return joined.withColumn(text, redacted).select(*documents.columns)
