@@ -34,6 +34,24 @@ REMEMBERED_PAIRS = 1 << 20  # a power of two
 NONE = -1
 
 
+def letters_unknown_to_tokenizer() -> dict[str, str]:
+    """The letters and the numbers of the ``regex`` module that are neither to the tokenizer library.
+
+    Its Unicode tables are older. The library itself tells which it knows: it encodes only what its pattern matches.
+    """
+    import regex
+    import tiktoken
+
+    every = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    single_bytes = {bytes([value]): value for value in range(256)}
+    unknown = {}
+    for kind in (r"\p{L}", r"\p{N}"):
+        library = tiktoken.Encoding("bytes", pat_str=kind + "+", mergeable_ranks=single_bytes, special_tokens={})
+        known = set(bytes(library.encode_ordinary(every)).decode())
+        unknown[kind] = "".join(one for one in regex.findall(kind, every) if one not in known)
+    return unknown
+
+
 class ByteBpe:
     """Encoder and decoder for a rank file: one base64 token and its rank on each line."""
 
@@ -41,6 +59,13 @@ class ByteBpe:
         import regex
 
         self.find_words = regex.compile(pattern).findall
+        # Words with letters that the tokenizer library doesn't know are found by a slower pattern without these.
+        unknown = letters_unknown_to_tokenizer()
+        self.unknown = frozenset("".join(unknown.values()))
+        narrower = pattern
+        for kind, letters in unknown.items():
+            narrower = narrower.replace(kind, f"[{kind}--[{letters}]]" if letters else kind)
+        self.find_words_there = regex.compile(narrower, regex.VERSION1).findall
         self.one_word = pattern == WORD_PATTERN  # which takes letters after at most one space as one match
         # White space and the characters up to the next white space. No match of the pattern
         # crosses from one such chunk to the next, so each distinct chunk is split only once.
@@ -213,16 +238,21 @@ class ByteBpe:
         """The token ids of byte strings, each taken as one match of the split pattern."""
         return self.tokens_of(*self.last_tokens(words))
 
+    def split(self, chunk: str) -> list[str]:
+        """The matches of the split pattern in a chunk, as the tokenizer library finds them."""
+        if not self.unknown.isdisjoint(chunk):
+            return self.find_words_there(chunk)
+        if self.one_word and (chunk[1:] if chunk[0] == " " else chunk).isalpha():
+            return [chunk]
+        return self.find_words(chunk)
+
     def encode(self, texts: Sequence[str]) -> list[list[int]]:
         """The token ids of each text; special strings are ordinary text."""
         split = [self.find_chunks(text) for text in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
         new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
-        words = [
-            [chunk] if self.one_word and (chunk[1:] if chunk[0] == " " else chunk).isalpha() else self.find_words(chunk)
-            for chunk in new
-        ]
+        words = list(map(self.split, new))
         distinct = list(set(chain.from_iterable(words)))
         ids = dict(zip(distinct, self.encode_words([word.encode("utf-8", "replace") for word in distinct])))
         self.known.update(

@@ -51,6 +51,10 @@ def test_byte_encoding_equals_the_library_and_decodes(spark):
     ids = encoder.encode(texts)
     assert ids == library.encode_ordinary_batch(texts)
     assert [encoder.decode(one).decode() for one in ids] == texts
+    # The newest letters and numbers of Unicode, which the library's own tables lack.
+    newest = sorted(encoder.unknown)
+    beside = [before + one + after for one in newest[:: len(newest) // 500 + 1] for before, after in [("a", "中"), (" ", "1"), ("\n", " ")]]
+    assert encoder.encode(beside) == library.encode_ordinary_batch(beside)
     row = byte_bpe.round_trip_digests(frame(spark, [None]), raw).first()
     assert row.n_tokens == 0 and row.ids_sha256 == row.decoded_sha256 == hashlib.sha256(b"").hexdigest()
 
@@ -271,3 +275,22 @@ def test_all_languages_of_a_text_are_selected():
     model = language_mix.LanguageModel(tuple("abcde"), (chances / chances.sum(axis=1, keepdims=True)).astype("float32"))
     shares = model.mixtures(language_mix.gram_counts([" ".join(words), words[0]]))
     assert (shares > 0).sum(axis=1).tolist() == [5, 1]
+
+
+def test_redacting_long_texts_replaces_exactly_the_spans_found(spark):
+    # Made-up addresses, around the borders of the blocks that long texts are read in.
+    filler = ["é" * 1019, "😀 " * 700, "", "word " * 900]
+    texts = [" ".join(f"{part} user{i}@site{i}.org +49 30 123456{i}" for i, part in enumerate(filler[turn:] + filler[:turn])) for turn in range(4)]
+    texts.append(" ".join(f"a{i}@b.org" for i in range(3000)))
+    documents = frame(spark, [*texts, None, ""])
+    found = documents.join(personal_data.find_personal_data(documents), F.xxhash64("text") == F.col("text_id"), "left")
+    expected = {}
+    for row in found.collect():
+        pieces, done = [], 0
+        for span in row.spans or []:
+            if span.start >= done:
+                pieces += [row.text[done : span.start], f"[{span.kind.upper()}]"]
+            done = max(done, span.end)
+        expected[row.doc_id] = row.text and "".join(pieces) + row.text[done:]
+    assert {row.doc_id: row.text for row in personal_data.redact(documents).collect()} == expected
+    assert expected[4] == " ".join(["[EMAIL]"] * 3000)
