@@ -10,27 +10,36 @@ from medallion import schemas
 LANDING_LINES = "line_id bigint, path string, dt date, line_no int, line string"
 
 
-def _limited(reader, max_files_per_trigger: int | None, pattern: str | None = None):
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
+def _limited(reader, max_files_per_trigger: int | None):
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader
 
 
+def _parquet(reader, path: str, pattern: str | None) -> DataFrame:
+    """Streams the Parquet files under ``path``, or those of its entries that match ``pattern``.
+
+    A table may be one file or a folder of files, so the pattern is part of the path:
+    a filter on names would see the names of the files inside the folder only.
+    """
+    if not pattern:
+        return reader.parquet(path)
+    return reader.option("basePath", path).parquet(f"{path.rstrip('/')}/{{{pattern}}}")  # braces: a single file is fine, too
+
+
 def bronze_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, pattern: str | None = None
 ) -> DataFrame:
-    """Bronze rows as Parquet files arrive in folder ``path`` (only names matching ``pattern``)."""
-    reader = _limited(spark.readStream.schema(schemas.BRONZE), max_files_per_trigger, pattern)
-    return reader.parquet(path).select(*schemas.column_names(schemas.BRONZE))
+    """Bronze rows as Parquet files arrive in folder ``path`` (only in files or folders there that match ``pattern``)."""
+    reader = _limited(spark.readStream.schema(schemas.BRONZE), max_files_per_trigger)
+    return _parquet(reader, path, pattern).select(*schemas.column_names(schemas.BRONZE))
 
 
 def landing_lines_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None, pattern: str | None = None
 ) -> DataFrame:
     """Landing lines (line_id, path, dt, line_no, line) as Parquet files arrive in folder ``path``."""
-    return _limited(spark.readStream.schema(LANDING_LINES), max_files_per_trigger, pattern).parquet(path)
+    return _parquet(_limited(spark.readStream.schema(LANDING_LINES), max_files_per_trigger), path, pattern)
 
 
 def landing_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

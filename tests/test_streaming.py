@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -96,3 +97,18 @@ def test_raw_json_files_land_with_their_folder_date_and_file(spark, workdir):
         for r in spark.read.parquet(os.path.join(workdir, "bronze")).collect()
     )
     assert got == [("", "2025-01-01", "dt=2025-01-01"), ("A", "2025-01-01", "dt=2025-01-01"), ("B", "2025-01-02", "dt=2025-01-02")]
+
+
+def test_a_table_among_others_is_streamed_as_a_file_or_a_folder(spark, workdir):
+    rows = bronze(spark, [order("A"), order("B", quantity=0), order("C", ingest_ds="2025-01-03")])
+    plain, dated, single = (os.path.join(workdir, name) for name in ("plain", "dated", "single"))
+    rows.repartition(2).write.parquet(f"{plain}/orders.parquet")
+    rows.write.partitionBy("ingest_ds").parquet(f"{dated}/orders.parquet")
+    rows.coalesce(1).write.parquet(f"{single}/written")
+    os.rename(glob.glob(f"{single}/written/*.parquet")[0], f"{single}/orders.parquet")
+    for tables in (plain, dated, single):
+        spark.range(1).write.parquet(f"{tables}/others.parquet")
+        stream = bronze_stream(spark, tables, pattern="orders.parquet")
+        monitor.start_monitor(stream, f"{tables}-rates", f"{tables}-checkpoint").awaitTermination()
+        found = monitor.read_monitor(spark, f"{tables}-rates").orderBy("ingest_ds").collect()
+        assert [(row.bronze_rows, row.quarantined_rows) for row in found] == [(2, 1), (1, 0)], tables
