@@ -11,6 +11,7 @@ import datetime as dt
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
@@ -442,18 +443,20 @@ def compact_table(
     chosen = plan.collect()
     if not chosen:
         return []
-    dates = sorted(r[0] for r in chosen)
-    sizes = spark.createDataFrame([(r[0], r[1]) for r in chosen], f"{part} date, _files int")
+    chosen = sorted((r[0], r[1]) for r in chosen)
+    dates = [day for day, _ in chosen]
+    firsts = list(accumulate((files for _, files in chosen), initial=0))
+    sizes = spark.createDataFrame(
+        [(day, files, first) for (day, files), first in zip(chosen, firsts)], f"{part} date, _files int, _first int"
+    )
     rows = wh.read(table).where(F.col(part).isin(dates))
     # ``sizes`` has one row per chosen partition, a calendar-bounded list.
-    bucketed = rows.join(F.broadcast(sizes), part).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in schemas.column_names(table.schema)]), F.col("_files"))
-    )
-    # Each (partition, bucket) key goes whole to one task, so every task
-    # writes one file per bucket it holds: a partition ends with about
-    # ``_files`` files. The write replaces only the chosen partitions and
-    # reads nothing it has already replaced (the commit happens at job end).
-    laid_out = bucketed.repartition(F.col(part), F.col("_bucket")).drop("_files", "_bucket")
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schemas.column_names(table.schema)]), F.col("_files")).cast("int")
+    bucketed = rows.join(F.broadcast(sizes), part).withColumn("_file", F.col("_first") + bucket)
+    # One task per new file, so that none reads more than a file's rows. The
+    # write replaces only the chosen partitions and reads nothing it has
+    # already replaced (the commit happens at job end).
+    laid_out = bucketed.repartitionById(firsts[-1], F.col("_file")).drop("_files", "_first", "_file")
     wh.overwrite_partitions(table, laid_out, rebalance=False)
     return dates
 
