@@ -1,10 +1,10 @@
 """Exact search for the highest inner products by columnar branch and bound.
 
-Vectors are packed into blocks that are stored dimension by dimension. For each
-query, a task adds up products over one group of dimensions at a time. After
-each group, candidates whose score could no longer reach the k-th best found so
-far are dropped: what the remaining dimensions can add is at most the product of
-the lengths that both vectors have left there.
+Vectors are packed into blocks that are stored dimension by dimension. A task adds
+up the products of a block of queries with a block of candidates over one group of
+dimensions at a time. What the remaining dimensions can add is at most the product
+of the lengths that both vectors have left there. Once few pairs can still reach
+the k-th best score that their query has found so far, only those are completed.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
 DIMENSIONS_AT_ONCE = 16
-EXACT_FLOAT = 2.0**53
+FEW_PAIRS = 0.01  # of a pair of blocks
+OPEN_BLOCKS = 1000  # of queries, whose best matches a task keeps at a time
+EXACT_FLOAT, EXACT_SHORT_FLOAT = 2.0**53, 2.0**24
 
 
 def pack_blocks(vectors: DataFrame, key: str, vector: str, rows: int) -> DataFrame:
-    """Packs vectors of equal length into blocks: ``size``, ``ids`` and ``data`` (dimension by dimension)."""
+    """Packs vectors of equal length into blocks: ``size``, ``ids`` and ``data`` (dimension by dimension).
+
+    Small whole numbers take two bytes each, others eight.
+    """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -31,6 +36,8 @@ def pack_blocks(vectors: DataFrame, key: str, vector: str, rows: int) -> DataFra
                 for start in range(0, len(group), rows):
                     part = group.iloc[start : start + rows]
                     columns = np.stack(part[vector].to_numpy()).astype(np.float64).T
+                    if np.abs(columns).max() < 2**15 and (columns == np.rint(columns)).all():
+                        columns = columns.astype(np.int16)
                     ids = part[key].to_numpy(np.int64)
                     yield pd.DataFrame({"size": [size], "ids": [ids.tobytes()], "data": [columns.tobytes()]})
 
@@ -42,30 +49,56 @@ class _Block:
 
     def __init__(self, size: int, ids: bytes, data: bytes):
         self.ids = np.frombuffer(ids, np.int64)
-        self.columns = np.frombuffer(data, np.float64).reshape(size, len(self.ids))
+        stored = np.int16 if len(data) == 2 * size * len(self.ids) else np.float64
+        self.columns = np.frombuffer(data, stored).reshape(size, len(self.ids)).astype(np.float64)
         squares = np.add.reduceat(self.columns**2, range(0, size, DIMENSIONS_AT_ONCE), axis=0)
         self.left = np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
 
-def best_matches(queries: _Block, rows: _Block, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, the ids and scores that can be among its ``k`` best in this block."""
-    size = len(rows.columns)
-    for number, query in enumerate(queries.ids):
-        alive = np.flatnonzero(rows.ids != query)
-        scores = np.zeros(len(alive))
-        for group, start in enumerate(range(0, size, DIMENSIONS_AT_ONCE)):
-            part = slice(start, start + DIMENSIONS_AT_ONCE)
-            scores += queries.columns[part, number] @ rows.columns[part, alive]
-            if group + 1 < len(rows.left) and len(alive) > k:
-                open_mass = queries.left[group + 1, number] * rows.left[group + 1, alive]
-                floor = np.partition(scores - open_mass, -k)[-k]
-                able = scores + open_mass >= floor - 1e-9 * (1 + abs(floor))
-                alive, scores = alive[able], scores[able]
-        if len(alive) > k:
-            able = scores >= np.partition(scores, -k)[-k]
-            alive, scores = alive[able], scores[able]
-        best = np.lexsort((rows.ids[alive], -scores))[:k]
-        yield int(query), rows.ids[alive[best]], scores[best]
+class BestMatches:
+    """The ``k`` best candidates of each query in one block, among the blocks of candidates met so far."""
+
+    def __init__(self, queries: _Block, k: int):
+        self.ids, self.k = queries.ids, k
+        self.query, self.row, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.floor = np.full(len(queries.ids), -np.inf)  # the k-th best score, once there are k
+
+    def meet(self, queries: _Block, rows: _Block) -> None:
+        """Takes in what a further block of candidates has to offer."""
+        longest = queries.left[0].max() * rows.left[0].max()
+        if longest >= EXACT_FLOAT:
+            raise ValueError("scores of 2^53 or more are not exact")
+        number = np.float32 if longest < EXACT_SHORT_FLOAT else np.float64
+        asked, offered = queries.columns.T.astype(number), rows.columns.astype(number)
+        scores = np.zeros((len(queries.ids), len(rows.ids)), number)
+        slack = 1e-6 * (1 + longest)
+        for group, start in enumerate(range(0, len(offered), DIMENSIONS_AT_ONCE), start=1):
+            end = start + DIMENSIONS_AT_ONCE
+            scores += asked[:, start:end] @ offered[start:end]
+            if group < len(rows.left):
+                least = self.floor - queries.left[group] * rows.left[group].max() - slack
+                able = scores >= least.astype(number)[:, None]
+                if np.count_nonzero(able) <= FEW_PAIRS * able.size:
+                    query, row = np.nonzero(able)
+                    rest = np.einsum("pd,dp->p", asked[query, end:], offered[end:, row])
+                    return self._add(query, rows.ids[row], scores[query, row] + rest)
+        scores[queries.ids[:, None] == rows.ids] = -np.inf
+        floor = self.floor.astype(number)
+        if len(rows.ids) > self.k and np.isinf(floor).any():
+            floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        query, row = np.nonzero(scores >= floor[:, None])
+        self._add(query, rows.ids[row], scores[query, row])
+
+    def _add(self, query: np.ndarray, row: np.ndarray, score: np.ndarray) -> None:
+        fits = (score >= self.floor[query]) & (score > -np.inf) & (self.ids[query] != row)
+        query, row = np.append(self.query, query[fits]), np.append(self.row, row[fits])
+        score = np.append(self.score, score[fits].astype(np.float64))
+        order = np.lexsort((row, -score, query))
+        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        best = order[place < self.k]
+        self.query, self.row, self.score = query[best], row[best], score[best]
+        last = order[place == self.k - 1]
+        self.floor[query[last]] = score[last]
 
 
 def top_inner_products(
@@ -90,21 +123,24 @@ def top_inner_products(
     row_blocks = pack_blocks(usable(rows), key, vector, BLOCK_ROWS)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        met: dict[tuple[int, bytes], BestMatches] = {}
+
+        def found() -> Iterator[pd.DataFrame]:
+            for best in met.values():
+                yield pd.DataFrame({"query_id": best.ids[best.query], key: best.row, "score": best.score.astype(np.int64)})
+            met.clear()
+
         for batch in batches:
             for pair in batch.itertuples(index=False):
-                asked, found = _Block(pair.size, pair.query_ids, pair.query_data), _Block(pair.size, pair.ids, pair.data)
-                if asked.left[0].max() * found.left[0].max() >= EXACT_FLOAT:
-                    raise ValueError("scores of 2^53 or more are not exact")
-                matches = list(best_matches(asked, found, k))
-                yield pd.DataFrame(
-                    {
-                        "query_id": np.repeat([query for query, _, _ in matches], [len(ids) for _, ids, _ in matches]),
-                        key: np.concatenate([ids for _, ids, _ in matches]),
-                        "score": np.concatenate([scores for _, _, scores in matches]).astype(np.int64),
-                    }
-                )
+                asked, offered = _Block(pair.size, pair.query_ids, pair.query_data), _Block(pair.size, pair.ids, pair.data)
+                block = (pair.size, pair.query_ids)
+                if block not in met and len(met) >= OPEN_BLOCKS:
+                    yield from found()
+                met.setdefault(block, BestMatches(asked, k)).meet(asked, offered)
+        yield from found()
 
     # The set of queries meets all rows block by block. Rows stay in one lane each; queries visit all lanes.
+    # Little data makes much work here, so the number of tasks is set and not left to the size of the data.
     lanes = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = query_blocks.select(
         "size",
@@ -113,7 +149,7 @@ def top_inner_products(
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
     )
     in_lanes = row_blocks.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    pairs = in_lanes.join(asked, ["size", "lane"])
+    pairs = in_lanes.repartition(lanes, "size", "lane").join(asked.repartition(lanes, "size", "lane"), ["size", "lane"])
     found = pairs.mapInPandas(search, f"query_id long, {key} long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -63,6 +63,29 @@ def test_top_products_equal_those_of_all_rows(spark):
     assert {tuple(row) for row in found} == expected
 
 
+def test_blocks_of_vectors_are_searched_in_little_time_and_exactly():
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(20_480, 64))
+    vectors = np.floor(vectors / np.linalg.norm(vectors, axis=1)[:, None] * 256)
+    vectors[9000:9100] = vectors[3]  # ties
+
+    def block(first, last):
+        return topk_search._Block(64, np.arange(first, last).tobytes(), np.ascontiguousarray(vectors[first:last].T).tobytes())
+
+    queries = block(0, 512)
+    begin = time.process_time()
+    best = topk_search.BestMatches(queries, 5)
+    for first in range(0, 20_480, 4096):
+        best.meet(queries, block(first, first + 4096))
+    assert time.process_time() - begin < 2.5
+    for query in range(0, 512, 3):
+        scores = vectors @ vectors[query]
+        expected = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != query][:5]
+        mine = best.query == query
+        assert best.row[mine].tolist() == expected
+        assert best.score[mine].tolist() == scores[expected].tolist()
+
+
 @pytest.mark.parametrize("tile", [1024, 16])
 def test_vector_links_equal_those_of_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(vector_links, "TILE_ROWS", tile)
