@@ -1,9 +1,9 @@
 """Judging urls by given rules and by rules mined from labelled urls.
 
 Given rules name a host, with its subdomains, and the start of a path. Urls that
-none of them fits are judged by association rules: FP-growth finds combinations
-of url parts that go along with a label, and a join from url parts to rules tells
-which rules a url meets. All of it runs as built-in Spark functions.
+none of them fits are judged by association rules: combinations of url parts that
+go along with a label are found size by size, and a join from url parts to rules
+tells which rules a url meets. All of it runs as built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +18,6 @@ from medallion.sources.tables import stage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-BLOCK_ITEM = "label:block"
-COMBINED_PARTS = 10  # of each url
 Z = 1.96  # standard deviations on either side of a 95% interval
 
 
@@ -65,63 +62,55 @@ def url_parts(url: Column) -> Column:
     return F.array_distinct(tagged)
 
 
-def mine_block_rules(
-    labelled: DataFrame, url: str = "url", blocked: str = "blocked", confidence: float = 0.5, combined_parts: int = COMBINED_PARTS
-) -> DataFrame:
+def mine_block_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked", confidence: float = 0.5) -> DataFrame:
     """Combinations of url parts that go along with blocked urls: ``rule``, ``parts``, ``anchor``, ``confidence``.
 
     The share of blocked ones among the urls with these parts must be at least
     ``confidence`` beyond doubt: the lower end of its 95% interval counts, so a few
-    urls prove nothing. Parts in fewer blocked urls than any such rule needs are not looked at.
-
-    A url has as many combinations as subsets of its parts. So of parts that always occur together only
-    one is combined with others, and each url combines the ``combined_parts`` parts that go along with
-    blocked urls most. Every part can be a rule by itself, and all shares are counted over all urls.
-
-    A rule that a part of it implies with the same confidence or more is dropped. ``anchor`` is the
-    rarest part of a rule. Rows with a null label are left out; without labels there are no rules.
+    urls prove nothing. A rule that a part of it implies with the same confidence or
+    more is left out. ``anchor`` is the rarest part of a rule. Rows with a null label
+    are left out; without labels there are no rules.
+
+    All parts of all urls are combined, with one more part in each round. A combination
+    grows no further where no larger one can be a rule of its own: if it is in too few
+    blocked urls, if all urls that have it are blocked, or if it is in the same urls as
+    a part of it. The time depends on how many combinations are left.
     """
-    rows = labelled.where(F.col(blocked).isNotNull()).select(
-        F.monotonically_increasing_id().alias("id"), F.col(blocked).alias("blocked"), url_parts(F.col(url)).alias("url_parts")
-    )
-    rows = stage(rows, "labelled-urls")
-    held = rows.select("id", "blocked", F.explode("url_parts").alias("part"))
+    parts = url_parts(F.col(url)).alias("url_parts")
+    urls = labelled.where(F.col(blocked).isNotNull()).groupBy(parts).agg(F.count("*").alias("seen"), F.count_if(blocked).alias("hits"))
+    urls = stage(urls.withColumn("id", F.monotonically_increasing_id()), "labelled-urls")
     least_urls = math.ceil(Z**2 * confidence / (1 - confidence))  # if all of them are blocked
-    owner = F.xxhash64("id")
-    owners = [F.sum(owner.bitwiseAND(0xFFFFFFFF)).alias("low"), F.sum(F.shiftrightunsigned(owner, 32)).alias("high")]
-    known = held.groupBy("part").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("hits"), *owners)
-    known = stage(known.where(F.col("hits") >= least_urls), "url-parts")
-    single = known.select(F.array("part").alias("parts"), F.col("part").alias("anchor"), "seen", "hits")
-
-    different = known.groupBy("seen", "low", "high").agg(F.min("part").alias("part"), F.max("hits").alias("hits"))
-    telling = F.struct((-F.col("hits") / F.col("seen")).alias("share"), "seen", "part")
-    items = held.join(different.select("part", "seen", "hits"), "part").groupBy("id", "blocked").agg(F.array_sort(F.collect_list(telling)).alias("all"))
-    chosen = F.slice("all", 1, combined_parts)["part"]
-    items = items.select(F.when(F.col("blocked"), F.array_append(chosen, F.lit(BLOCK_ITEM))).otherwise(chosen).alias("items"))
-    items = stage(items, "url-items")
-    support = min(1.0, (least_urls - 0.5) / max(1, items.count()))  # rounded up to whole urls
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(items).freqItemsets
-    found = found.where(F.array_contains("items", BLOCK_ITEM) & (F.size("items") > 2))
-    found = found.select(F.array_sort(F.array_remove("items", BLOCK_ITEM)).alias("parts"))
-    rarest = F.min_by("part", F.struct("seen", "part")).alias("anchor")
-    found = found.select("parts", F.explode("parts").alias("part")).join(known.select("part", "seen"), "part").groupBy("parts").agg(rarest)
-    met = held.withColumnRenamed("part", "anchor").join(stage(found, "combined-parts"), "anchor").join(rows.select("id", "url_parts"), "id")
-    met = met.where(F.size(F.array_except("parts", "url_parts")) == 0)
-    combined = met.groupBy("parts", "anchor").agg(F.count("*").alias("seen"), F.count_if("blocked").alias("hits"))
+    totals = [F.sum("seen").alias("seen"), F.sum("hits").alias("hits")]
 
     share, doubt = F.col("hits") / F.col("seen"), Z**2 / F.col("seen")  # of Wilson's interval
     least = (share + doubt / 2 - F.sqrt(doubt * (share * (1 - share) + doubt / 4))) / (1 + doubt)
-    rules = single.unionByName(combined).where(least >= confidence)
-    rules = stage(rules.select(F.xxhash64("parts").alias("rule"), "parts", share.alias("confidence"), "anchor"), "url-rules")
-    shorter = rules.select(F.col("parts").alias("_parts"), F.col("confidence").alias("_confidence"), F.col("anchor").alias("_part"))
-    implied = (
-        rules.select("rule", "parts", "confidence", F.explode("parts").alias("_part"))
-        .join(shorter, "_part")
-        .where((F.size("_parts") < F.size("parts")) & (F.col("_confidence") >= F.col("confidence")))
-        .where(F.size(F.array_except("_parts", "parts")) == 0)
-        .select("rule")
-    )
-    return rules.join(implied, "rule", "left_anti")
+    is_rule = (least >= confidence) & (share > F.col("implied"))
+
+    def judged(counted: DataFrame) -> DataFrame:
+        """Tells rules from other combinations; ``implied`` is the highest confidence of a rule within each."""
+        implied = F.when(is_rule, share).otherwise(F.col("implied")).alias("implied")
+        return stage(counted.select("parts", "anchor", "seen", "hits", share.alias("confidence"), is_rule.alias("is_rule"), implied), "url-rules")
+
+    held = urls.select("id", "seen", "hits", F.explode("url_parts").alias("part"))
+    single = held.groupBy("part").agg(*totals).where(F.col("hits") >= least_urls)
+    found = judged(single.select(F.array("part").alias("parts"), F.struct("seen", "part").alias("anchor"), "seen", "hits", F.lit(0.0).alias("implied")))
+    rules, inside = found.where("is_rule"), held.select("id", "seen", "hits", F.array("part").alias("parts"))
+    while not (growing := found.where("hits < seen")).isEmpty():
+        # Two combinations in a url that differ in their last part only make a larger one.
+        inside = inside.select("id", "seen", "hits", "parts").join(growing.select("parts", "anchor"), "parts")
+        head = F.slice("parts", 1, F.size("parts") - 1).alias("head")
+        inside = stage(inside.select("id", "seen", "hits", "anchor", head, F.element_at("parts", -1).alias("last")), "url-combinations")
+        other = inside.select("id", "head", F.col("last").alias("next"), F.col("anchor").alias("next_anchor"))
+        inside = inside.join(other, ["id", "head"]).where("last < next")
+        inside = inside.select("id", "seen", "hits", F.concat("head", F.array("last", "next")).alias("parts"), F.least("anchor", "next_anchor").alias("anchor"))
+        counted = inside.groupBy("parts").agg(*totals, F.min("anchor").alias("anchor")).where(F.col("hits") >= least_urls)
+        smaller = F.explode(F.transform("parts", lambda part: F.array_remove("parts", part))).alias("smaller")
+        within = growing.select(F.col("parts").alias("smaller"), F.col("seen").alias("seen_within"), "implied")
+        checked = counted.select("*", smaller).join(within, "smaller").groupBy("parts", "anchor", "seen", "hits")
+        checked = checked.agg(F.count("*").alias("n"), F.min("seen_within").alias("seen_within"), F.max("implied").alias("implied"))
+        found = judged(checked.where((F.col("n") == F.size("parts")) & (F.col("seen") < F.col("seen_within"))))
+        rules = rules.unionByName(found.where("is_rule"))
+    return rules.select(F.xxhash64("parts").alias("rule"), "parts", F.col("anchor.part").alias("anchor"), "confidence")
 
 
 def blocked_by_rules(urls: DataFrame, rules: DataFrame, url: str = "url", result: str = "rule_confidence") -> DataFrame:
