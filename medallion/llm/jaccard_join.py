@@ -7,13 +7,14 @@ taken in one common order, then similar sets have a signature in common. Rare
 parts come first in that order, so that widely quoted passages make no
 candidates. Pairs that share a signature are compared on the sets themselves.
 
-Each text is handled by one row of its own; only signatures, and the sets that
-share one, travel.
+Each text is handled by one row of its own. Signatures travel, and sketches of
+the sets that share one; texts do only for pairs whose sketches are close.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,8 +33,10 @@ IN_WORD = byte_table(lambda value: value not in b" \t\n\v\f\r")
 BAND_RATIO = 2.0
 PARTS_PER_GRAM = 0.33  # of the largest small set of a band
 PART_CLASSES = 1 << 20
+CLASSES_A_ROW = 1 << 10
 SKETCH_WORDS = 16  # 64 bits each
 STAR_ROUNDS = 5
+FEW_SETS = 8  # sharing a signature, of which all pairs can be looked at
 BROADCAST_IDS = 4_000_000  # of 8 bytes; more are shuffled
 
 
@@ -129,10 +132,20 @@ def common_parts(texts: DataFrame, grams: GramSets) -> np.ndarray:
                 for one in filter(len, sets):
                     for band, _ in grams.bands(len(one)):
                         np.add.at(counts, _part_class(grams.parts(one, band)[0]), 1)
+        packed = [zlib.compress(block.astype(np.int32).tobytes(), 1) for block in counts.reshape(-1, CLASSES_A_ROW)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())], names=["block", "counts"])
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((PART_CLASSES // CLASSES_A_ROW, CLASSES_A_ROW), np.int64)
+        for batch in batches:
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                counts[block] += np.frombuffer(zlib.decompress(packed), np.int32)
         classes = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int32()), pa.array(counts[classes])], names=["class", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(classes, pa.int32()), pa.array(counts.ravel()[classes])], names=["class", "n"])
 
-    totals = texts.mapInArrow(tally, "class int, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    # Packed blocks of counts take far less room in a shuffle than a row for each class.
+    blocks = texts.mapInArrow(tally, "block int, counts binary").repartition("block")
+    totals = blocks.mapInArrow(add_up, "class int, n long")
     levels = totals.select("class", F.least(F.lit(255), F.floor(F.log2("n") * 4)).cast("int").alias("level")).toArrow()
     common = np.zeros(PART_CLASSES, np.uint8)
     common[levels["class"].to_numpy()] = levels["level"].to_numpy()
@@ -183,13 +196,29 @@ def can_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (smaller * 100 >= larger * percent) & (bits * (100 + percent) <= both * (100 - percent))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose sets ``a`` and ``b`` are similar. ``sets`` has ``set_id`` and ``grams``."""
-    first = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - common
-    return pairs.join(first, "a").join(second, "b").where(common * 100 >= either * percent).select(*pairs.columns)
+def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, grams: GramSets) -> DataFrame:
+    """The groups ``root_a`` and ``root_b`` of those ``pairs`` whose sets ``a`` and ``b`` are similar.
+
+    ``sets`` has the ``row`` that stands for each ``set_id``, and ``texts`` the ``text`` of each ``row``.
+    Only texts of sets in ``pairs`` are shuffled.
+    """
+    pairs = stage(pairs.select("a", "b", "root_a", "root_b"), "pairs")
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    needed = stage(sets.select("set_id", "row").join(_small(needed), "set_id"), "compared-rows")
+    held = texts.join(_small(needed), "row").select("set_id", "text").dropDuplicates(["set_id"])
+    first = held.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
+    second = held.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2):
+                ones, others = (grams.sets(part.column(i).to_pylist()) for i in (2, 3))
+                common = np.array([len(np.intersect1d(*two, assume_unique=True)) for two in zip(ones, others, strict=True)])
+                either = np.array([len(one) + len(other) for one, other in zip(ones, others, strict=True)]) - common
+                yield part.select(["root_a", "root_b"]).filter(pa.array(common * 100 >= either * grams.percent))
+
+    both = pairs.join(first, "a").join(second, "b").select("root_a", "root_b", "text_a", "text_b")
+    return stage(both.mapInArrow(compare, "root_a long, root_b long").distinct(), "similar-pairs")
 
 
 def merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -199,36 +228,41 @@ def merge_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
     return stage(roots.join(merged, "root", "left").select("set_id", F.coalesce("to", "root").alias("root")), "groups")
 
 
-def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(members: DataFrame, sets: DataFrame, texts: DataFrame, grams: GramSets) -> DataFrame:
     """Groups (``set_id``, ``root``) of similar sets among those that share signatures.
 
-    ``members`` has ``signature`` and ``set_id``. A large group of near copies
-    has a great many links, of which few are needed. So in each of a few rounds,
-    every signature names one of its sets at random, and each set is compared
+    ``members`` has ``signature`` and ``set_id``; for ``sets`` and ``texts`` see
+    ``similar_pairs``. A large group of near copies has a great many links, of
+    which few are needed. So in each of a few rounds, every signature of more
+    than ``FEW_SETS`` sets names one of them at random, and each set is compared
     with one such set of another group. Then, for signatures whose sets are
-    still in several groups, all pairs of sets across them are compared.
+    still in several groups, all pairs of sets across them are compared: first
+    one pair for each set, and then those that are still apart.
     """
     facts = sets.select("set_id", F.struct("n", "sketch").alias("facts"))
-    described = stage(members.join(facts, "set_id"), "members")
+    sharing = stage(members.groupBy("signature").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared-by-several")
+    described = stage(members.join(_small(sharing), "signature").join(facts, "set_id"), "members")
     roots = sets.select("set_id", F.col("set_id").alias("root"))
-    for turn in range(STAR_ROUNDS):
-        placed = described.join(roots, "set_id")
+    crowded = described.where(F.col("sharing") > FEW_SETS)
+    for turn in range(0 if crowded.isEmpty() else STAR_ROUNDS):
+        placed = crowded.join(_small(roots), "set_id")
         named = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "root", "facts")
         hubs = placed.groupBy("signature").agg(F.min(named).alias("hub"))
-        possible = (F.col("root") != F.col("hub.root")) & can_be_similar(F.col("facts"), F.col("hub.facts"), percent)
+        possible = (F.col("root") != F.col("hub.root")) & can_be_similar(F.col("facts"), F.col("hub.facts"), grams.percent)
         nearest = F.min(F.struct("hub.order", "hub.set_id", "hub.root")).alias("hub")
         stars = placed.join(hubs, "signature").where(possible).groupBy("set_id", "root").agg(nearest)
         pairs = stars.select(
             F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.col("root").alias("root_a"), F.col("hub.root").alias("root_b")
         )
-        found = stage(similar_pairs(pairs, sets, percent).select("root_a", "root_b"), "star-links")
+        found = similar_pairs(pairs, sets, texts, grams)
         if found.isEmpty():
             break
         roots = merge_groups(roots, found)
 
-    placed = described.join(roots, "set_id")
+    placed = described.join(_small(roots), "set_id")
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    open_members = stage(placed.join(several.where("low < high").select("signature"), "signature"), "open-members")
+    several = stage(several.where("low < high").select("signature"), "open-signatures")
+    open_members = placed.join(_small(several), "signature")
     one = open_members.select("signature", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("facts").alias("facts_a"))
     other = open_members.select("signature", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("facts").alias("facts_b"))
     across = one.join(
@@ -236,9 +270,15 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         (one["signature"] == other["signature"])
         & (F.col("a") < F.col("b"))
         & (F.col("root_a") != F.col("root_b"))
-        & can_be_similar(F.col("facts_a"), F.col("facts_b"), percent),
+        & can_be_similar(F.col("facts_a"), F.col("facts_b"), grams.percent),
     )
-    return merge_groups(roots, similar_pairs(across.select("a", "b", "root_a", "root_b").distinct(), sets, percent))
+    across = stage(across.select("a", "b").distinct(), "pairs-across")
+    nearest = stage(across.groupBy("a").agg(F.min("b").alias("b")), "nearest-pairs")
+    for pairs in (nearest, across.join(nearest, ["a", "b"], "left_anti")):
+        root_a, root_b = (roots.select(F.col("set_id").alias(end), F.col("root").alias(f"root_{end}")) for end in "ab")
+        apart = pairs.join(root_a, "a").join(root_b, "b").where("root_a <> root_b")
+        roots = merge_groups(roots, similar_pairs(apart, sets, texts, grams))
+    return roots
 
 
 def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
@@ -253,23 +293,19 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     if clash := {key} & {"n_shingles", "component_id", "set_id", "signatures"}:
         raise ValueError(f"the key column cannot be named {sorted(clash)}")
     grams = GramSets(n, percent)
-    key_type = documents.schema[key].dataType
-    common = common_parts(documents.select(text), grams)
-
-    def sign(keys: pa.Array, texts: list[str]) -> list[pa.Array]:
-        sets = grams.sets(texts)
-        signed = _lists([grams.signatures(one, common) for one in sets])
-        return [keys, pa.array(list(map(len, sets)), pa.int64()), pa.array(_set_ids(sets)), signed]
+    texts = documents.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("row"), F.col(text).alias("text"))
+    common = common_parts(texts.select("text"), grams)
 
-    def describe(_: pa.Array, texts: list[str]) -> list[pa.Array]:
+    def sign(rows: pa.Array, texts: list[str]) -> list[pa.Array]:
         sets = grams.sets(texts)
-        sketches = _lists([sketch(one) for one in sets])
-        return [pa.array(_set_ids(sets)), pa.array(list(map(len, sets)), pa.int64()), sketches, _lists(sets)]
+        sizes, sketches = pa.array(list(map(len, sets)), pa.int64()), _lists([sketch(one) for one in sets])
+        return [rows, sizes, pa.array(_set_ids(sets)), sketches, _lists([grams.signatures(one, common) for one in sets])]
 
-    signed_schema = _fields(**{key: key_type}, n_shingles=T.LongType(), set_id=T.LongType(), signatures=LONG_LIST)
+    signed_schema = _fields(row=texts.schema["row"].dataType, n=T.LongType(), set_id=T.LongType(), sketch=LONG_LIST, signatures=LONG_LIST)
     scratch = Scratch(documents.sparkSession, "similar-texts")
-    rows = scratch.keep(_per_text(documents, key, text, signed_schema, sign))
-    signed = rows.select("set_id", F.explode("signatures").alias("signature"))
+    signed_rows = scratch.keep(_per_text(texts, "row", "text", signed_schema, sign))
+    rows = signed_rows.select(F.col("row.key").alias(key), F.col("n").alias("n_shingles"), "set_id")
+    signed = signed_rows.select("set_id", F.explode("signatures").alias("signature"))
 
     # Many signatures have the very same texts; one of them stands for all.
     owner = F.xxhash64("set_id")
@@ -279,12 +315,10 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     kept = stage(kept.select("signature"), "shared-signatures")
     members = stage(signed.join(_small(kept), "signature").distinct(), "shared-by")
 
-    wanted = rows.join(_small(members.select("set_id").distinct()), "set_id").groupBy("set_id").agg(F.min(key).alias(key))
-    texts = documents.select(key, text).join(_small(stage(wanted.select(key), "wanted-texts")), key)
-    described = _fields(set_id=T.LongType(), n=T.LongType(), sketch=LONG_LIST, grams=LONG_LIST)
-    sets = scratch.keep(_per_text(texts, key, text, described, describe).dropDuplicates(["set_id"]))
-
-    roots = link_sets(members, sets, percent)
+    # One row stands for all that have the same set.
+    wanted = signed_rows.join(_small(members.select("set_id").distinct()), "set_id")
+    sets = wanted.groupBy("set_id").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    roots = link_sets(members, scratch.keep(sets), texts, grams)
     smallest = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("smallest"))
     smallest = smallest.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     groups = smallest.groupBy("root").agg(F.min("smallest").alias("component_id"))

@@ -18,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Each source's order is cut into this many parts whose sums are known first, so that
 # no task has to read a whole source. At 10 billion documents in one source, a part has 2.4 million.
 PART_BITS = 12
+BROADCAST_PARTS = 500_000  # of about 60 bytes
 WORK_COLUMNS = ("_size", "_order", "_part", "_source", "_source_size", "_target", "_before", "_part_before", "_copies")
 
 
@@ -85,6 +86,8 @@ def queue_documents(
     )
     targets = source_targets(totals, weights, budget, most)
     starts = starts.join(targets, F.col("_s").eqNullSafe(F.col("_source"))).drop("_source")
+    if parts.count() <= BROADCAST_PARTS:
+        starts = F.broadcast(starts)  # else all texts would be shuffled once more
 
     within = Window.partitionBy("_source", "_part").orderBy("_order", key, "_size")
     placed = sized.join(starts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))

@@ -143,6 +143,24 @@ def test_similar_texts_are_grouped_as_by_comparing_all_pairs(spark):
     assert kept.count() == len(set(similar_groups(texts)))
 
 
+def test_texts_are_fetched_once_for_each_close_pair(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(12))
+    texts = [f"{passage} " + " ".join(f"t{i}w{j}" for j in range(30)) for i in range(40)]
+    texts += [f"{texts[0]} end", f"{texts[1]} end"]
+    # Long texts that share three quarters of their word sequences: their sketches cannot tell them apart.
+    texts += [" ".join(f"{'x' if i % 35 == 0 else 'l'}{i}" for i in range(6000)), " ".join(f"l{i}" for i in range(6000))]
+    compared, compare = [], jaccard_join.similar_pairs
+
+    def counted(pairs, *others):
+        compared.extend(frozenset((row.a, row.b)) for row in pairs.select("a", "b").collect())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", counted)
+    found = jaccard_join.similar_components(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [*range(40), 0, 1, 42, 43]
+    assert len(compared) == len(set(compared)) == 3
+
+
 def test_rows_that_share_a_key_are_judged_by_their_own_texts(spark):
     one, other = "one two three four five six seven eight", "a wholly different text of nine words in all"
     rows = [(1, one, "x"), (5, one, "x"), (5, other, "x"), (7, other, "y"), (7, other, "y"), (None, "z", "n"), (None, None, "n"), (8, None, "n")]
