@@ -7,8 +7,10 @@ taken in one common order, then similar sets have a signature in common. Rare
 parts come first in that order, so that widely quoted passages make no
 candidates. Pairs that share a signature are compared on the sets themselves.
 
-Each text is handled by one row of its own. Signatures travel, and sketches of
-the sets that share one; texts do only for pairs whose sketches are close.
+Each text is handled by one row of its own. Signatures travel, and short sketches
+of the sets that share one. Pairs of large sets, which short sketches cannot tell
+apart, are checked by sketches as long as the sets need. Texts travel only for
+pairs whose sketches are close.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from medallion.llm.components import connected_components
-from medallion.llm.scratch import Scratch
+from medallion.llm.scratch import Scratch, small
 from medallion.llm.text_batches import slices
 from medallion.llm.word_hashes import byte_table, hash_words, mix
 from medallion.sources.tables import stage
@@ -34,10 +36,9 @@ BAND_RATIO = 2.0
 PARTS_PER_GRAM = 0.33  # of the largest small set of a band
 PART_CLASSES = 1 << 20
 CLASSES_A_ROW = 1 << 10
-SKETCH_WORDS = 16  # 64 bits each
+SKETCH_WORDS = 8  # 64 bits each; larger sets have a longer sketch, too
 STAR_ROUNDS = 5
 FEW_SETS = 8  # sharing a signature, of which all pairs can be looked at
-BROADCAST_IDS = 4_000_000  # of 8 bytes; more are shuffled
 
 
 class GramSets:
@@ -152,15 +153,30 @@ def common_parts(texts: DataFrame, grams: GramSets) -> np.ndarray:
     return common
 
 
-def sketch(grams: np.ndarray) -> np.ndarray:
+def sketch(grams: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """A bit for each hash class, set where the class has an odd number of n-grams.
 
     Two sets differ in at least as many n-grams as their sketches differ in bits.
+    ``words`` is a power of two.
     """
-    bits = np.bincount((grams & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    bits = np.bincount((grams & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(grams: np.ndarray) -> np.ndarray:
+    """A sketch with at least one bit for each n-gram; empty if the short one has as many."""
+    words = 1 << max(0, math.ceil(len(grams) / 64) - 1).bit_length()
+    return sketch(grams, words) if words > SKETCH_WORDS else np.zeros(0, np.int64)
+
+
+def differing_bits(one: np.ndarray, other: np.ndarray) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    while len(one) != len(other):
+        one, other = sorted((one, other), key=len)
+        other = np.bitwise_xor(*other.reshape(2, -1))
+    return int(np.bitwise_count((one ^ other).view(np.uint64)).sum())
+
+
 def _per_text(documents: DataFrame, key: str, text: str, schema: T.StructType, compute) -> DataFrame:
     """Runs ``compute(keys, texts)`` on slices of the rows; it returns the arrays of ``schema``."""
 
@@ -196,16 +212,43 @@ def can_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (smaller * 100 >= larger * percent) & (bits * (100 + percent) <= both * (100 - percent))
 
 
+def _ids_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+
+
+def close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` that long sketches cannot tell apart; pairs with a set too small to have one stay."""
+    columns, large = pairs.columns, sets.where(F.size("long_sketch") > 0)
+    first = large.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("long_sketch").alias("sketch_a"))
+    second = large.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("long_sketch").alias("sketch_b"))
+
+    def close(n_a: int | None, n_b: int | None, one: pa.ListScalar, other: pa.ListScalar) -> bool:
+        if n_a is None or n_b is None:
+            return True
+        bits = differing_bits(one.values.to_numpy(), other.values.to_numpy())
+        return bits * (100 + percent) <= (n_a + n_b) * (100 - percent)
+
+    def filtered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_a, n_b, one, other = batch.columns[-4:]
+            kept = list(map(close, n_a.to_pylist(), n_b.to_pylist(), one, other))
+            yield batch.select(columns).filter(pa.array(kept, pa.bool_()))
+
+    both = pairs.join(first, "a", "left").join(second, "b", "left")
+    return both.select(*columns, "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(filtered, pairs.schema)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, grams: GramSets) -> DataFrame:
     """The groups ``root_a`` and ``root_b`` of those ``pairs`` whose sets ``a`` and ``b`` are similar.
 
     ``sets`` has the ``row`` that stands for each ``set_id``, and ``texts`` the ``text`` of each ``row``.
-    Only texts of sets in ``pairs`` are shuffled.
+    Only texts of sets in ``pairs`` with close sketches are shuffled.
     """
     pairs = stage(pairs.select("a", "b", "root_a", "root_b"), "pairs")
-    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    needed = stage(sets.select("set_id", "row").join(_small(needed), "set_id"), "compared-rows")
-    held = texts.join(_small(needed), "row").select("set_id", "text").dropDuplicates(["set_id"])
+    compared = stage(sets.select("set_id", "row", "n", "long_sketch").join(small(_ids_in(pairs)), "set_id"), "compared-sets")
+    pairs = stage(close_pairs(pairs, compared, grams.percent), "close-pairs")
+    needed = stage(compared.select("set_id", "row").join(small(_ids_in(pairs)), "set_id"), "compared-rows")
+    held = texts.join(small(needed), "row").select("set_id", "text").dropDuplicates(["set_id"])
     first = held.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
     second = held.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
 
@@ -241,11 +284,11 @@ def link_sets(members: DataFrame, sets: DataFrame, texts: DataFrame, grams: Gram
     """
     facts = sets.select("set_id", F.struct("n", "sketch").alias("facts"))
     sharing = stage(members.groupBy("signature").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared-by-several")
-    described = stage(members.join(_small(sharing), "signature").join(facts, "set_id"), "members")
+    described = stage(members.join(small(sharing), "signature").join(facts, "set_id"), "members")
     roots = sets.select("set_id", F.col("set_id").alias("root"))
     crowded = described.where(F.col("sharing") > FEW_SETS)
     for turn in range(0 if crowded.isEmpty() else STAR_ROUNDS):
-        placed = crowded.join(_small(roots), "set_id")
+        placed = crowded.join(small(roots), "set_id")
         named = F.struct(F.xxhash64(F.lit(turn), "set_id").alias("order"), "set_id", "root", "facts")
         hubs = placed.groupBy("signature").agg(F.min(named).alias("hub"))
         possible = (F.col("root") != F.col("hub.root")) & can_be_similar(F.col("facts"), F.col("hub.facts"), grams.percent)
@@ -259,10 +302,10 @@ def link_sets(members: DataFrame, sets: DataFrame, texts: DataFrame, grams: Gram
             break
         roots = merge_groups(roots, found)
 
-    placed = described.join(_small(roots), "set_id")
+    placed = described.join(small(roots), "set_id")
     several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     several = stage(several.where("low < high").select("signature"), "open-signatures")
-    open_members = placed.join(_small(several), "signature")
+    open_members = placed.join(small(several), "signature")
     one = open_members.select("signature", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("facts").alias("facts_a"))
     other = open_members.select("signature", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("facts").alias("facts_b"))
     across = one.join(
@@ -298,10 +341,11 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     def sign(rows: pa.Array, texts: list[str]) -> list[pa.Array]:
         sets = grams.sets(texts)
-        sizes, sketches = pa.array(list(map(len, sets)), pa.int64()), _lists([sketch(one) for one in sets])
-        return [rows, sizes, pa.array(_set_ids(sets)), sketches, _lists([grams.signatures(one, common) for one in sets])]
+        lists = [[of(one) for one in sets] for of in (sketch, long_sketch, lambda one: grams.signatures(one, common))]
+        return [rows, pa.array(list(map(len, sets)), pa.int64()), pa.array(_set_ids(sets)), *map(_lists, lists)]
 
-    signed_schema = _fields(row=texts.schema["row"].dataType, n=T.LongType(), set_id=T.LongType(), sketch=LONG_LIST, signatures=LONG_LIST)
+    lists = dict.fromkeys(("sketch", "long_sketch", "signatures"), LONG_LIST)
+    signed_schema = _fields(row=texts.schema["row"].dataType, n=T.LongType(), set_id=T.LongType(), **lists)
     scratch = Scratch(documents.sparkSession, "similar-texts")
     signed_rows = scratch.keep(_per_text(texts, "row", "text", signed_schema, sign))
     rows = signed_rows.select(F.col("row.key").alias(key), F.col("n").alias("n_shingles"), "set_id")
@@ -313,11 +357,11 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     shared = signed.groupBy("signature").agg(F.count("*").alias("n"), owners[0].alias("low"), owners[1].alias("high"))
     kept = shared.where("n > 1").groupBy("n", "low", "high").agg(F.min("signature").alias("signature"))
     kept = stage(kept.select("signature"), "shared-signatures")
-    members = stage(signed.join(_small(kept), "signature").distinct(), "shared-by")
+    members = stage(signed.join(small(kept), "signature").distinct(), "shared-by")
 
     # One row stands for all that have the same set.
-    wanted = signed_rows.join(_small(members.select("set_id").distinct()), "set_id")
-    sets = wanted.groupBy("set_id").agg(F.min("row").alias("row"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    wanted = signed_rows.join(small(members.select("set_id").distinct()), "set_id")
+    sets = wanted.groupBy("set_id").agg(F.min("row").alias("row"), *(F.first(fact).alias(fact) for fact in ("n", "sketch", "long_sketch")))
     roots = link_sets(members, scratch.keep(sets), texts, grams)
     smallest = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("smallest"))
     smallest = smallest.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -332,11 +376,6 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     return grouped
 
 
-def _small(ids: DataFrame) -> DataFrame:
-    """Marks a written table of ids for broadcast where a count proves it small; larger ones are shuffled."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Keeps one text of each group of similar texts, the one with the smallest key, with all its columns.
 
@@ -350,8 +389,8 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     groups = similar_components(rows.select("_row", text), "_row", text, **options)
     gone = stage(groups.where(F.col("component_id") != F.col("_row")).select("_row").distinct(), "near-copies")
     repeated = stage(groups.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
-    kept = rows.join(_small(gone), "_row", "left_anti")
+    kept = rows.join(small(gone), "_row", "left_anti")
     if not repeated.isEmpty():
-        several = kept.join(_small(repeated), "_row", "left_semi").dropDuplicates(["_row"])
-        kept = kept.join(_small(repeated), "_row", "left_anti").unionByName(several)
+        several = kept.join(small(repeated), "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(small(repeated), "_row", "left_anti").unionByName(several)
     return kept.select(*documents.columns)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medallion.sources.tables import new_work_dir
 
+BROADCAST_IDS = 4_000_000  # of 8 bytes; more are shuffled
+
 
 class Scratch:
     """A new folder under the checkpoint root for the large intermediate tables of one call."""
@@ -23,3 +26,8 @@ class Scratch:
         """Deletes the folder; frames that read from it can no longer be used."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def small(ids: DataFrame) -> DataFrame:
+    """Marks a written table of ids for broadcast where a count proves it small; larger ones are shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

@@ -161,6 +161,38 @@ def test_texts_are_fetched_once_for_each_close_pair(spark, monkeypatch):
     assert len(compared) == len(set(compared)) == 3
 
 
+def test_long_texts_that_only_share_a_passage_are_not_fetched(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(1500))
+    texts = [f"{passage} " + " ".join(f"t{i}w{j}" for j in range(2500)) for i in range(3)]
+    texts.append(f"{texts[1]} end")
+    fetched, write = [], jaccard_join.stage
+
+    def counted(rows, purpose):
+        written = write(rows, purpose)
+        fetched.extend(row.row.key for row in written.collect() if purpose == "compared-rows")
+        return written
+
+    monkeypatch.setattr(jaccard_join, "stage", counted)
+    found = jaccard_join.similar_components(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0, 1, 2, 1]
+    assert sorted(fetched) == [1, 3]
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_word_sequences():
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    for size in (3, 500, 1030, 2040, 5000):
+        one = np.unique(draw.integers(0, 1 << 63, size, np.uint64))
+        other = np.unique(np.concatenate([one[size // 10 :], draw.integers(0, 1 << 63, size // 8, np.uint64)]))
+        for of in (jaccard_join.sketch, jaccard_join.long_sketch):
+            first, second = of(one), of(other)
+            if len(first) and len(second):
+                assert jaccard_join.differing_bits(first, second) <= len(np.setxor1d(one, other))
+                assert jaccard_join.differing_bits(second, first) == jaccard_join.differing_bits(first, second)
+    assert len(jaccard_join.long_sketch(one)) * 64 >= len(one)
+
+
 def test_rows_that_share_a_key_are_judged_by_their_own_texts(spark):
     one, other = "one two three four five six seven eight", "a wholly different text of nine words in all"
     rows = [(1, one, "x"), (5, one, "x"), (5, other, "x"), (7, other, "y"), (7, other, "y"), (None, "z", "n"), (None, None, "n"), (8, None, "n")]
