@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medallion.llm.scratch import small
 from medallion.sources.tables import stage
 
 # Kind, a cheap test that texts without the kind fail, and the pattern. Possessive repeats and
@@ -220,20 +221,21 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replaces personal data in whole texts by its kind, as in ``[EMAIL]``. Rows and other columns stay.
 
     Spans that overlap are replaced as one, by the kind of the first. The time grows with the length of
-    a text, however many spans it has.
+    a text, however many spans it has. Only texts that have any are shuffled.
     """
     if clash := set(documents.columns) & {"text_id", "cuts", "done"}:
         raise ValueError(f"columns {sorted(clash)} exist already")
     earlier = Window.partitionBy("text_id").orderBy("start", "order", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = _judged(documents, text).withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     cut = F.when(F.col("start") >= F.col("after"), F.struct("start", "after", "kind"))
-    found = spans.groupBy("text_id").agg(F.array_sort(F.collect_list(cut)).alias("cuts"), F.max("end").alias("done"))
+    found = stage(spans.groupBy("text_id").agg(F.array_sort(F.collect_list(cut)).alias("cuts"), F.max("end").alias("done")), "cuts")
 
     def without_spans(blocks: Column) -> Column:
         marked = F.transform("cuts", lambda cut: F.concat(_between(blocks, cut["after"], cut["start"]), F.lit("["), F.upper(cut["kind"]), F.lit("]")))
         return F.concat(F.array_join(marked, ""), _between(blocks, F.col("done"), F.length(text)))
 
-    joined = documents.withColumn("text_id", F.xxhash64(text)).join(found, "text_id", "left")
+    marked, ids = documents.withColumn("text_id", F.xxhash64(text)), small(found.select("text_id"))
+    clean = marked.join(ids, "text_id", "left_anti").select(*documents.columns)
     blocks = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    redacted = F.when(F.col("cuts").isNull(), F.col(text)).otherwise(F.transform(F.array(blocks), without_spans)[0])
-    return joined.withColumn(text, redacted).select(*documents.columns)
+    redacted = marked.join(ids, "text_id", "left_semi").join(found, "text_id").withColumn(text, F.transform(F.array(blocks), without_spans)[0])
+    return clean.unionByName(redacted.select(*documents.columns))

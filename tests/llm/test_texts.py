@@ -233,6 +233,21 @@ def test_personal_data_is_found_and_redacted(spark):
     assert rows[2:] == texts[2:]
 
 
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    # Made-up addresses.
+    address = F.when(F.col("id") % 10 == 3, F.concat(F.lit(" ann"), "id", F.lit("@mail.example.com"))).otherwise("")
+    documents = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id", address).alias("text"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for more spans than can be broadcast
+    try:
+        rows = personal_data.redact(documents).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {row.doc_id: row.text for row in rows} == {i: f"text {i}" + " [EMAIL]" * (i % 10 == 3) for i in range(40)}
+    assert len(rows) == 40
+    assert all(row.part == row.doc_id // 10 for row in rows if row.doc_id % 10 != 3)
+
+
 def test_named_credentials_are_learned(spark):
     # Made-up credentials and reference numbers.
     texts = [f"text password={hashlib.md5(str(i).encode()).hexdigest()[:18]} text a{i}@b.example" for i in range(200)]
